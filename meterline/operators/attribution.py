@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from meterline.operators.workspaces import workspace_lookup
 
-EMPTY = F.array().cast("array<string>")
+def _empty() -> Column:
+    return F.array().cast("array<string>")
 
 RULE_KEY = "key"
 RULE_URI = "uri"
@@ -49,14 +50,14 @@ def uri_candidates(uri: Column, lengths: list[int], strict: bool = False) -> Col
         return F.transform(F.filter(_lengths(lengths), fits), lambda n: F.substring(tail, F.lit(1), n))
 
     found = F.array_distinct(F.flatten(F.transform(tails, names)))
-    return F.when(F.instr(uri, "prefix=") > 0, found).otherwise(EMPTY)
+    return F.when(F.instr(uri, "prefix=") > 0, found).otherwise(_empty())
 
 
 def _matches(key: Column, uri: Column, lengths: list[int], strict: bool) -> Column:
     """Per row: the distinct candidate names with the rules that propose them."""
     by_key = key_candidate(key)
     by_uri = uri_candidates(uri, lengths, strict)
-    names = F.array_distinct(F.concat(F.when(by_key.isNotNull(), F.array(by_key)).otherwise(EMPTY), by_uri))
+    names = F.array_distinct(F.concat(F.when(by_key.isNotNull(), F.array(by_key)).otherwise(_empty()), by_uri))
     return F.transform(names, lambda c: F.struct(
         c.alias("workspace"),
         c.eqNullSafe(by_key).alias("by_key"),
@@ -115,7 +116,7 @@ def object_candidates(key: Column, lengths: list[int], strict: bool = False) ->
     ``strict`` only the folder before the first ``/``.
     """
     if strict:
-        return F.when(F.instr(key, "/") > 0, F.array(F.substring_index(key, "/", 1))).otherwise(EMPTY)
+        return F.when(F.instr(key, "/") > 0, F.array(F.substring_index(key, "/", 1))).otherwise(_empty())
 
     def fits(n: Column) -> Column:
         head = F.substring(key, F.lit(1), n)

@@ -11,7 +11,8 @@ from meterline.functions.units import bytes_to_gib
 from meterline.schemas import BILLING_EVENT_COLUMNS, STORAGE_SAMPLE_COLUMNS
 from meterline.settings import SKU_STORAGE
 
-NO_USER = F.lit(None).cast("string")
+def _no_user() -> Column:
+    return F.lit(None).cast("string")
 
 
 def format_billing_events(usage: DataFrame) -> DataFrame:
@@ -26,7 +27,7 @@ def format_billing_events(usage: DataFrame) -> DataFrame:
         start.alias("event_start"),
         iso_utc(F.col("interval_end")).alias("event_end"),
         F.col("sku"),
-        NO_USER.alias("user"),
+        _no_user().alias("user"),
         F.col("workspace"),
         F.col("quantity").cast("double").alias("quantity"),
     )
@@ -40,7 +41,7 @@ def format_storage_samples(totals: DataFrame, sample_time: Column) -> DataFrame:
         event_id(F.col("workspace"), F.lit(SKU_STORAGE), when).alias("uuid"),
         when.alias("sample_time"),
         F.lit(SKU_STORAGE).alias("sku"),
-        NO_USER.alias("user"),
+        _no_user().alias("user"),
         F.col("workspace"),
         bytes_to_gib(F.col("bytes")).alias("rate"),
     )

@@ -87,3 +87,8 @@ def zero_fill_usage(calls: DataFrame, grid: DataFrame) -> DataFrame:
     zeros = grid.select(*PERIOD_KEY, F.lit(0).cast("long").alias("total_api_calls"))
     return calls.select(*PERIOD_KEY, "total_api_calls").unionByName(zeros).groupBy(*PERIOD_KEY).agg(
         F.sum("total_api_calls").cast("long").alias("total_api_calls"))
+
+
+def count_calls(metered: DataFrame, strict: bool = False) -> DataFrame:
+    """Calls per workspace and period for pairs with at least one credited row."""
+    return metered.groupBy(*PERIOD_KEY).agg(F.sum(call_weight(strict)).cast("long").alias("total_api_calls"))

@@ -36,6 +36,8 @@ _SPLIT_REPLACEMENT = _SEP.join(f"${i}" for i in range(1, _N_FIELDS + 1))
 _URI_INDEX = ACCESS_LOG_COLUMNS.index("request_uri") + 1
 
 LINE_KEY = ["file_name", "line_no"]
+# Columns of a parsed log record, in order.
+PARSED_COLUMNS = LINE_KEY + ACCESS_LOG_COLUMNS + ["log_date", "request_ts"]
 
 
 def _field_parts(line: Column) -> Column:
