@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from meterline.operators import checks_sql as _sql
 from meterline.operators.workspaces import workspace_lookup
 
 def _empty() -> Column:
@@ -129,3 +130,24 @@ def attribute_objects(objects: DataFrame, workspaces: DataFrame, lengths: list[i
     """One row per (object, workspace it is stored under); an object may count for several."""
     exploded = objects.select("*", F.explode(object_candidates(F.col("key"), lengths, strict)).alias("workspace"))
     return exploded.join(workspace_lookup(workspaces), "workspace")
+
+# What attribute_by_key returns, in DuckDB SQL.
+ATTRIBUTE_BY_KEY_SQL = _sql.with_ctes(_sql.ACCESS_POINTS_CTE, _sql.STORES_CTE, _sql.WORKSPACES_CTE, _sql.LOGS_CTE) + (
+    "SELECT w.workspace, l.requestid, l.requestdatetime, l.key, l.remoteip, l.bytessent, l.log_date "
+    "FROM logs l JOIN workspaces w ON starts_with(l.key, w.workspace || '/')")
+
+# What attribute_list_calls returns, in DuckDB SQL.
+ATTRIBUTE_LIST_CALLS_SQL = _sql.with_ctes(
+    _sql.ACCESS_POINTS_CTE, _sql.STORES_CTE, _sql.WORKSPACES_CTE, _sql.LOGS_CTE, _sql.CREDITS_CTE) + (
+    "SELECT workspace, requestid, requestdatetime, request_uri, log_date FROM uri_credits")
+
+# What assign_periods returns, in DuckDB SQL.
+ASSIGN_PERIODS_SQL = _sql.BILLING_CTES + (
+    "SELECT workspace, rule, requestid, request_ts, remoteip, bytessent, log_date, interval_start, interval_end "
+    "FROM placed")
+
+# What attribute_objects returns, in DuckDB SQL.
+ATTRIBUTE_OBJECTS_SQL = _sql.with_ctes(_sql.ACCESS_POINTS_CTE, _sql.STORES_CTE, _sql.WORKSPACES_CTE) + (
+    "SELECT DISTINCT w.workspace, o.key, o.size FROM (SELECT DISTINCT * FROM object_inventory "
+    "WHERE bucket = 'tenant-stores-prod' AND snapshot_time = (SELECT max(snapshot_time) FROM object_inventory)) o "
+    "JOIN workspaces w ON starts_with(o.key, w.workspace)")

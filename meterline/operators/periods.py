@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterline.functions.timefmt import MICROS_PER_SECOND, micros
+from meterline.operators import checks_sql as _sql
 from meterline.settings import GRID_ORIGIN, MeteringSettings, utc
 
 
@@ -127,3 +128,8 @@ def assign_periods(rows: DataFrame, periods: Periods, ts: str = "request_ts", lo
     exploded = rows.select("*", F.explode(nums).alias("__k"))
     return exploded.withColumn("interval_start", periods.start_col(F.col("__k"))).withColumn(
         "interval_end", periods.start_col(F.col("__k") + 1)).drop("__k")
+
+# What billing_grid returns for the daily periods, in DuckDB SQL.
+BILLING_GRID_SQL = _sql.with_ctes(_sql.ACCESS_POINTS_CTE, _sql.STORES_CTE, _sql.WORKSPACES_CTE, _sql.PERIODS_CTE) + (
+    "SELECT w.workspace, 'tenant-stores-prod' AS bucket_name, p.interval_start, p.interval_end "
+    "FROM workspaces w, periods p")

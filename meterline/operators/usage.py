@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterline.functions.units import bytes_to_gib
+from meterline.operators import checks_sql as _sql
 from meterline.settings import SKU_API_CALLS, TRANSFER_SKUS
 
 PERIOD_KEY = ["workspace", "interval_start", "interval_end"]
@@ -92,3 +93,28 @@ def zero_fill_usage(calls: DataFrame, grid: DataFrame) -> DataFrame:
 def count_calls(metered: DataFrame, strict: bool = False) -> DataFrame:
     """Calls per workspace and period for pairs with at least one credited row."""
     return metered.groupBy(*PERIOD_KEY).agg(F.sum(call_weight(strict)).cast("long").alias("total_api_calls"))
+
+# What api_call_counts returns, in DuckDB SQL.
+API_CALL_COUNTS_SQL = _sql.BILLING_CTES + (
+    "SELECT workspace, interval_start, interval_end, CAST(count(*) AS BIGINT) AS total_api_calls "
+    "FROM placed GROUP BY ALL")
+
+# What zero_fill_usage returns, in DuckDB SQL.
+ZERO_FILL_USAGE_SQL = _sql.BILLING_CTES + (
+    ", counts AS (SELECT workspace, interval_start, count(*) AS n FROM placed GROUP BY ALL) "
+    "SELECT w.workspace, p.interval_start, p.interval_end, CAST(coalesce(c.n, 0) AS BIGINT) AS total_api_calls "
+    "FROM workspaces w CROSS JOIN periods p LEFT JOIN counts c "
+    "ON c.workspace = w.workspace AND c.interval_start = p.interval_start")
+
+# What transfer_by_ip returns, in DuckDB SQL.
+TRANSFER_BY_IP_SQL = _sql.BILLING_CTES + (
+    "SELECT workspace, interval_start, interval_end, remoteip, "
+    "CAST(coalesce(sum(bytessent), 0) AS BIGINT) AS bytes, "
+    "coalesce(sum(bytessent), 0) / 1073741824.0 AS total_gb_transferred "
+    "FROM placed WHERE rule = 'key' GROUP BY ALL")
+
+# What cdn_excluded_transfer returns, in DuckDB SQL.
+CDN_EXCLUDED_TRANSFER_SQL = _sql.BILLING_CTES + (
+    "SELECT workspace, interval_start, CAST(count(*) AS BIGINT) AS n_requests, "
+    "CAST(coalesce(sum(bytessent), 0) AS BIGINT) AS bytes "
+    "FROM placed WHERE rule = 'key' AND remoteip = '-' GROUP BY ALL")

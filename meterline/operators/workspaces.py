@@ -7,6 +7,7 @@ import string
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meterline.operators import checks_sql as _sql
 from meterline.session import broadcast_if_small
 
 
@@ -88,3 +89,6 @@ def colliding_workspace_names(access_points: DataFrame, bucket: str, name_prefix
     return (named.groupBy("workspace")
             .agg(F.count("*").alias("n_access_points"), F.sort_array(F.collect_list("name")).alias("access_point_names"))
             .where(F.col("n_access_points") >= 2))
+
+# What workspace_names returns, in DuckDB SQL.
+WORKSPACE_NAMES_SQL = _sql.with_ctes(_sql.ACCESS_POINTS_CTE, _sql.STORES_CTE) + "SELECT name, bucket, workspace FROM stores"

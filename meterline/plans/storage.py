@@ -7,6 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from meterline.operators import checks_sql as _sql
 from meterline.operators.events import format_storage_samples
 from meterline.schemas import STORAGE_SAMPLE_SCHEMA
 from meterline.operators.storage import (
@@ -56,3 +57,25 @@ def storage_growth(inventory: DataFrame, workspaces: DataFrame, bucket: str) ->
     totals = stored_bytes(inventory, workspaces, bucket, snapshot_times(inventory))
     previous = F.lag("bytes").over(Window.partitionBy("workspace").orderBy("snapshot_time"))
     return totals.select("workspace", "snapshot_time", "bytes", (F.col("bytes") - previous).alias("delta_bytes"))
+
+_STORED_CTES = _sql.with_ctes(
+    _sql.ACCESS_POINTS_CTE, _sql.STORES_CTE, _sql.WORKSPACES_CTE,
+    "objects AS (SELECT DISTINCT * FROM object_inventory WHERE bucket = 'tenant-stores-prod' "
+    "AND snapshot_time = (SELECT max(snapshot_time) FROM object_inventory))",
+    "held AS (SELECT w.workspace, CAST(sum(coalesce(o.size, 0)) AS BIGINT) AS bytes "
+    "FROM objects o JOIN workspaces w ON starts_with(o.key, w.workspace) GROUP BY ALL)")
+
+# What storage_by_workspace returns, in DuckDB SQL.
+STORAGE_BY_WORKSPACE_SQL = _STORED_CTES + (
+    "SELECT workspace, bytes, round_even(CAST(bytes AS DOUBLE) / 1073741824, 6) AS gib FROM held")
+
+_SAMPLE_UUID = _sql.uuid5_dns_sql("w.workspace || '-AWS-S3-STORAGE-' || s.t")
+
+# What storage_samples returns, in DuckDB SQL.
+STORAGE_SAMPLES_SQL = _STORED_CTES + (
+    ", stamp AS (SELECT strftime(max(timezone('UTC', snapshot_time)), '%Y-%m-%dT%H:%M:%S+00:00') AS t "
+    "FROM object_inventory) "
+    f"SELECT {_SAMPLE_UUID} AS uuid, s.t AS sample_time, "
+    "'AWS-S3-STORAGE' AS sku, CAST(NULL AS VARCHAR) AS user, w.workspace, "
+    "round_even(CAST(coalesce(h.bytes, 0) AS DOUBLE) / 1073741824, 6) AS rate "
+    "FROM workspaces w CROSS JOIN stamp s LEFT JOIN held h ON h.workspace = w.workspace")
