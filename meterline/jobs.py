@@ -493,3 +493,4 @@ def metering_cycle(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return cycle.metering_cycle(t.log_lines, t.access_point_pages, t.ip_ranges, t.object_inventory, t.settings,
                                 fresh_dir(spark, "billing-events"), fresh_dir(spark, "storage-samples"))
+

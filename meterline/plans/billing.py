@@ -70,6 +70,13 @@ class Usage:
     usage: DataFrame
 
 
+def usage_from_totals(totals: DataFrame, classifier: EgressClassifier) -> Usage:
+    """Calls and transfer per SKU from per-address totals that already hold the grid's zeros."""
+    calls = api_call_counts(totals)
+    transfer = transfer_by_sku(billable_transfers(transfer_by_ip(totals), classifier))
+    return Usage(totals, calls, transfer, usage_by_sku(calls, transfer))
+
+
 def usage_from_logs(logs: DataFrame, workspaces: DataFrame, ip_ranges: DataFrame, periods: Periods,
                     settings: MeteringSettings, rules: BillingRules = BillingRules()) -> Usage:
     metered = metered_requests(logs, workspaces, periods, rules)
@@ -78,10 +85,7 @@ def usage_from_logs(logs: DataFrame, workspaces: DataFrame, ip_ranges: DataFrame
     # so the logs are scanned once and a lost executor does not rescan them.
     shared_dir(logs.sparkSession)
     totals = usage_totals(metered, grid, strict=rules.strict).checkpoint()
-    calls = api_call_counts(totals)
-    classifier = EgressClassifier(ip_ranges, settings.home_region)
-    transfer = transfer_by_sku(billable_transfers(transfer_by_ip(totals), classifier))
-    return Usage(totals, calls, transfer, usage_by_sku(calls, transfer))
+    return usage_from_totals(totals, EgressClassifier(ip_ranges, settings.home_region))
 
 
 def billing_events_from_logs(logs: DataFrame, workspaces: DataFrame, ip_ranges: DataFrame, periods: Periods,
