@@ -28,8 +28,14 @@ def read_sink(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 
 
 def _append_new(rows: DataFrame, path: str, schema: StructType, partition: str) -> DataFrame:
+    """Append rows whose uuid the sink lacks.
+
+    A uuid fixes its event or sample time, hence its day, so only the day
+    partitions being written are read to check for copies.
+    """
     spark = rows.sparkSession
-    existing = read_sink(spark, path, schema)
+    days = [r[0] for r in rows.select(partition).distinct().collect()]
+    existing = read_sink(spark, path, schema).where(F.col(partition).isin(*days))
     fresh = rows.dropDuplicates(["uuid"]).join(existing.select("uuid"), "uuid", "left_anti")
     fresh.select(*schema.fieldNames()).write.mode("append").partitionBy(partition).parquet(path)
     return read_sink(spark, path, schema)
