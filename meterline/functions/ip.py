@@ -16,6 +16,8 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from meterline.functions.columns import pinned
+
 IPV4 = "ipv4"
 IPV6 = "ipv6"
 
@@ -25,18 +27,6 @@ _OCTET = r"(25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
 IPV4_PATTERN = rf"^{_OCTET}\.{_OCTET}\.{_OCTET}\.{_OCTET}$"
 
 
-def pinned(df: DataFrame, keep: list[str], columns: dict[str, Column]) -> DataFrame:
-    """Select ``keep`` plus derived ``columns`` computed behind a one-row ``explode``.
-
-    Filters and join keys on the derived columns then stay above the
-    generator instead of being pushed down with their whole expressions
-    inlined, so each value is computed once per row.
-    """
-    packed = F.struct(*[expr.alias(name) for name, expr in columns.items()])
-    out = df.select(*keep, F.explode(F.array(packed)).alias("__pinned"))
-    return out.select(*keep, *[F.col(f"__pinned.{name}").alias(name) for name in columns])
-
-
 def dec(value: int) -> Column:
     return F.lit(Decimal(value)).cast(POSITION_TYPE)
 

@@ -22,7 +22,7 @@ from meterline.operators.storage import bucket_objects, latest_snapshot_time
 from meterline.operators.storage import read_object_inventory as dedupe_inventory
 from meterline.plans import audits, billing, cycle, ledger, reports, storage
 from meterline.plans.billing import BillingRules
-from meterline.session import fresh_dir, shared_dir, use_utc
+from meterline.session import fresh_dir, shared_dir, spread_small_input, use_utc
 from meterline.settings import (
     SKU_API_CALLS, SKU_TRANSFER_INTERNET, SKU_TRANSFER_INTERREGION, SKU_TRANSFER_REGION, MeteringSettings, utc,
 )
@@ -45,13 +45,18 @@ CATCH_UP_FIRST_AS_OF = datetime(2025, 2, 22, 4, tzinfo=timezone.utc)
 CATCH_UP_CYCLES = 8
 
 
+# Tables that grow with usage; the others are small dimensions.
+FACT_TABLES = {"log_lines", "access_logs", "object_inventory", "billing_ledger"}
+
+
 class Tables:
     def __init__(self, spark: SparkSession, folder: str, settings: MeteringSettings = SETTINGS):
         use_utc(spark)
         self.spark, self.folder, self.settings = spark, folder, settings
 
     def __getattr__(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.folder, name)
+        table = read_table(self.spark, self.folder, name)
+        return spread_small_input(table) if name in FACT_TABLES else table
 
     def access_points(self) -> DataFrame:
         return ws_op.read_access_points(self.access_point_pages)

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from meterline.functions.columns import pinned
 from meterline.operators import checks_sql as _sql
 from meterline.operators.workspaces import workspace_lookup
 
@@ -54,10 +55,8 @@ def uri_candidates(uri: Column, lengths: list[int], strict: bool = False) -> Col
     return F.when(F.instr(uri, "prefix=") > 0, found).otherwise(_empty())
 
 
-def _matches(key: Column, uri: Column, lengths: list[int], strict: bool) -> Column:
+def _matches(by_key: Column, by_uri: Column) -> Column:
     """Per row: the distinct candidate names with the rules that propose them."""
-    by_key = key_candidate(key)
-    by_uri = uri_candidates(uri, lengths, strict)
     names = F.array_distinct(F.concat(F.when(by_key.isNotNull(), F.array(by_key)).otherwise(_empty()), by_uri))
     return F.transform(names, lambda c: F.struct(
         c.alias("workspace"),
@@ -75,7 +74,9 @@ def credit_requests(logs: DataFrame, workspaces: DataFrame, lengths: list[int],
     matched by both rules for one workspace appears once with both flags, so
     callers decide whether it counts once or twice.
     """
-    exploded = logs.select("*", F.explode(_matches(F.col(key), F.col(uri), lengths, strict)).alias("__m"))
+    staged = pinned(logs, logs.columns, {"__by_key": key_candidate(F.col(key)),
+                                         "__by_uri": uri_candidates(F.col(uri), lengths, strict)})
+    exploded = staged.select(*logs.columns, F.explode(_matches(F.col("__by_key"), F.col("__by_uri"))).alias("__m"))
     flat = exploded.select(
         *[c for c in logs.columns],
         F.col("__m.workspace").alias("workspace"),

@@ -33,6 +33,10 @@ def prefix_blocks(ip_ranges: DataFrame, home_region: str) -> DataFrame:
     )
 
 
+def flatten_blocks(blocks: DataFrame) -> DataFrame:
+    return _flatten(blocks)
+
+
 def flatten_ranges(ip_ranges: DataFrame, home_region: str) -> DataFrame:
     """Disjoint maximal runs ``[start, end)`` per family, each with one egress class.
 
@@ -41,7 +45,10 @@ def flatten_ranges(ip_ranges: DataFrame, home_region: str) -> DataFrame:
     merge.  The published range list is a fixed-size dimension, so each
     family's sweep runs as one window partition.
     """
-    blocks = prefix_blocks(ip_ranges, home_region)
+    return _flatten(prefix_blocks(ip_ranges, home_region))
+
+
+def _flatten(blocks: DataFrame) -> DataFrame:
     home = F.when(F.col("is_home"), 1).otherwise(0)
     edges = blocks.select("family", F.col("start_hi").alias("hi"), F.col("start_lo").alias("lo"),
                           home.alias("d_home"), F.lit(1).alias("d_any")).unionByName(
@@ -101,8 +108,10 @@ class EgressClassifier:
 
     def __init__(self, ip_ranges: DataFrame, home_region: str):
         self.home_region = home_region
-        self.bits4, self.bits6 = _bucket_bits(prefix_blocks(ip_ranges, home_region))
-        runs = flatten_ranges(ip_ranges, home_region)
+        # The published list is small; parse it once for both uses below.
+        blocks = prefix_blocks(ip_ranges, home_region).cache()
+        self.bits4, self.bits6 = _bucket_bits(blocks)
+        runs = flatten_blocks(blocks)
         last_hi, last_lo = previous_position(F.col("end_hi"), F.col("end_lo"))
         runs = runs.withColumn("last_hi", last_hi).withColumn("last_lo", last_lo)
         first_b = _bucket(F.col("family"), F.col("start_hi"), F.col("start_lo"), self.bits4, self.bits6)

@@ -58,6 +58,20 @@ def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     return df
 
 
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Spread a fact table read as fewer splits than the cluster has cores.
+
+    A large table arrives as many file splits and is left alone; a table in
+    one or two big splits would otherwise run its whole first stage (parsing
+    included) in that many tasks.  Filters and column pruning still reach the
+    scan below the repartition.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def materialize(df: DataFrame, spark: SparkSession, name: str) -> DataFrame:
     """Write ``df`` to the shared folder and read it back, cutting lineage."""
     path = fresh_dir(spark, name)
