@@ -332,7 +332,7 @@ def access_billing_events(spark: SparkSession, folder: str) -> DataFrame:
     """
     t = Tables(spark, folder)
     logs_src.rejected_log_lines(t.log_lines).write.parquet(fresh_dir(spark, "rejected-lines"))
-    sink = sinks.write_billing_events(_events(t), fresh_dir(spark, "billing-events"))
+    sink = sinks.write_billing_events(_events(t), fresh_dir(spark, "billing-events"), t.periods().start_days())
     return sink.drop("event_date")
 
 
@@ -351,10 +351,11 @@ def late_log_holdback(spark: SparkSession, folder: str) -> DataFrame:
 
 def write_billing_events(spark: SparkSession, folder: str) -> DataFrame:
     """Billing events written twice to a fresh sink: one copy per uuid remains."""
-    events = _events(Tables(spark, folder))
+    t = Tables(spark, folder)
+    events, days = _events(t), t.periods().start_days()
     path = fresh_dir(spark, "billing-events")
-    sinks.write_billing_events(events, path)
-    return sinks.write_billing_events(events, path)
+    sinks.write_billing_events(events, path, days)
+    return sinks.write_billing_events(events, path, days)
 
 
 def billing_mode_differences(spark: SparkSession, folder: str) -> DataFrame:

@@ -44,6 +44,10 @@ class Periods:
     def end(self) -> datetime:
         return self.start(self.count)
 
+    def start_days(self) -> list:
+        """The UTC dates on which the periods start (the days their events are filed under)."""
+        return sorted({s.date() for s in self.starts()})
+
     def restrict(self, first: datetime, count: int) -> "Periods":
         return Periods(utc(first), self.length, count)
 

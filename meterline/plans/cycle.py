@@ -41,7 +41,7 @@ def metering_cycle(lines: DataFrame, pages: DataFrame, ip_ranges: DataFrame, inv
     periods = backfill_periods(settings)
     events = access_billing_events(lines, workspaces, ip_ranges, periods, settings)
     samples = storage_samples(inventory, workspaces, settings.bucket)
-    billed = write_billing_events(events, billing_sink)
+    billed = write_billing_events(events, billing_sink, periods.start_days())
     sampled = write_storage_samples(samples, sample_sink)
     starts = [s.isoformat() for s in periods.starts()]
     event_rows = billed.where(F.col("event_start").isin(*starts)).select(
