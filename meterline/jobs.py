@@ -17,6 +17,7 @@ from meterline.functions.ids import event_id
 from meterline.functions import timefmt, units
 from meterline.functions.timefmt import iso_utc
 from meterline.operators import attribution, egress, periods as periods_op, usage, workspaces as ws_op
+from meterline.operators import checks_sql as _sql
 from meterline.operators.events import format_billing_events
 from meterline.operators.storage import bucket_objects, latest_snapshot_time
 from meterline.operators.storage import read_object_inventory as dedupe_inventory
@@ -500,3 +501,185 @@ def metering_cycle(spark: SparkSession, folder: str) -> DataFrame:
     return cycle.metering_cycle(t.log_lines, t.access_point_pages, t.ip_ranges, t.object_inventory, t.settings,
                                 fresh_dir(spark, "billing-events"), fresh_dir(spark, "storage-samples"))
 
+
+
+# SQL statements of the jobs above, for checking them with DuckDB over the same
+# tables.  They use plain predicates (starts_with, instr, BETWEEN) rather than
+# the rewrites the jobs use.
+
+_W = _sql.with_ctes(_sql.ACCESS_POINTS_CTE, _sql.STORES_CTE, _sql.WORKSPACES_CTE)
+_W_STRICT = _sql.with_ctes(_sql.ACCESS_POINTS_CTE, _sql.STRICT_STORES_CTE, _sql.WORKSPACES_CTE)
+_LOG_COLS = ", ".join(logs_src.ACCESS_LOG_COLUMNS)
+
+PARSE_ACCESS_LOGS_SQL = (
+    _sql.with_ctes(_sql.PARSED_LINES_CTE)
+    + f"SELECT file_name, line_no, {_LOG_COLS}, log_date, request_ts FROM parsed")
+
+REJECTED_LOG_LINES_SQL = (
+    f"SELECT file_name, line_no, log_day, line FROM log_lines "
+    f"WHERE NOT coalesce(regexp_matches(line, '{_sql.LINE_PATTERN_SQL}'), false)")
+
+REQUESTS_IN_RANGE_SQL = _sql.with_ctes(_sql.LOGS_CTE) + (
+    "SELECT requestid, request_ts, key, request_uri, remoteip, bytessent, log_date FROM logs "
+    "WHERE request_ts BETWEEN TIMESTAMP '2025-02-10' AND TIMESTAMP '2025-02-11'")
+
+SCAN_LOG_DAYS_SQL = (
+    "SELECT requestid, requestdatetime, key, request_uri, remoteip, bytessent, log_date FROM access_logs "
+    "WHERE log_date BETWEEN DATE '2025-02-10' AND DATE '2025-02-11'")
+
+READ_ACCESS_POINTS_SQL = _sql.with_ctes(_sql.ACCESS_POINTS_CTE) + (
+    "SELECT page_id, bucket, name, network_origin, access_point_arn, alias FROM access_points")
+
+FILTER_WORKSPACE_STORES_SQL = _sql.with_ctes(_sql.ACCESS_POINTS_CTE, _sql.STORES_CTE) + (
+    "SELECT a.bucket, a.name, a.network_origin, a.access_point_arn FROM access_points a "
+    "JOIN stores s ON a.name = s.name")
+
+WORKSPACE_NAMES_STRICT_SQL = _sql.with_ctes(_sql.ACCESS_POINTS_CTE, _sql.STRICT_STORES_CTE) + (
+    "SELECT name, bucket, workspace FROM stores")
+
+STORAGE_TARGETS_SQL = _sql.with_ctes(_sql.ACCESS_POINTS_CTE, _sql.STORES_CTE) + (
+    "SELECT workspace, bucket AS bucket_name, name AS access_point_name FROM stores")
+
+COLLIDING_WORKSPACE_NAMES_SQL = _sql.with_ctes(_sql.ACCESS_POINTS_CTE, _sql.STORES_CTE) + (
+    "SELECT workspace, CAST(count(*) AS BIGINT) AS n_access_points, list_sort(list(name)) AS access_point_names "
+    "FROM stores GROUP BY workspace HAVING count(*) >= 2")
+
+BYTES_TO_GIB_SQL = (
+    "SELECT requestid, bytessent, round_even(CAST(bytessent AS DOUBLE) / 1073741824, 6) AS gib "
+    "FROM access_logs WHERE bytessent IS NOT NULL")
+
+ALIGN_TO_PERIOD_SQL = _sql.with_ctes(_sql.LOGS_CTE) + (
+    "SELECT requestid, request_ts, time_bucket(INTERVAL 1 DAY, request_ts, TIMESTAMP '2020-01-01') AS day_start, "
+    "time_bucket(INTERVAL 1 HOUR, request_ts, TIMESTAMP '2020-01-01') AS hour_start, "
+    "time_bucket(INTERVAL 7 DAY, request_ts, TIMESTAMP '2020-01-01') AS week_start "
+    "FROM logs WHERE request_ts IS NOT NULL")
+
+ISO_TIMESTAMPS_SQL = (
+    "SELECT t AS last_modified, strftime(u, '%Y-%m-%dT%H:%M:%S') || "
+    "CASE WHEN microsecond(u) % 1000000 <> 0 THEN '.' || lpad(CAST(microsecond(u) % 1000000 AS VARCHAR), 6, '0') "
+    "ELSE '' END || '+00:00' AS iso "
+    "FROM (SELECT DISTINCT last_modified AS t, timezone('UTC', last_modified) AS u FROM object_inventory "
+    "WHERE last_modified IS NOT NULL)")
+
+_ISO_START = "strftime(p.interval_start, '%Y-%m-%dT%H:%M:%S+00:00')"
+_EVENT_UUID = _sql.uuid5_dns_sql(f"w.workspace || '-' || k.sku || '-' || {_ISO_START}")
+EVENT_IDS_SQL = _sql.with_ctes(_sql.ACCESS_POINTS_CTE, _sql.STORES_CTE, _sql.WORKSPACES_CTE, _sql.PERIODS_CTE) + (
+    f"SELECT w.workspace, p.interval_start, k.sku, "
+    f"{_EVENT_UUID} AS uuid "
+    "FROM workspaces w CROSS JOIN periods p CROSS JOIN (VALUES ('AWS-S3-API-CALLS'), "
+    "('AWS-S3-DATA-TRANSFER-OUT-REGION'), ('AWS-S3-DATA-TRANSFER-OUT-INTERREGION'), "
+    "('AWS-S3-DATA-TRANSFER-OUT-INTERNET')) k(sku)")
+
+ATTRIBUTED_REQUESTS_SQL = _sql.with_ctes(
+    _sql.ACCESS_POINTS_CTE, _sql.STORES_CTE, _sql.WORKSPACES_CTE, _sql.LOGS_CTE, _sql.CREDITS_CTE) + (
+    "SELECT workspace, rule, requestid, requestdatetime, remoteip, bytessent, log_date FROM credits")
+
+API_CALL_COUNTS_STRICT_SQL = _sql.with_ctes(
+    _sql.ACCESS_POINTS_CTE, _sql.STRICT_STORES_CTE, _sql.WORKSPACES_CTE, _sql.PERIODS_CTE,
+    "logs AS (SELECT *, row_number() OVER () AS rid, "
+    "timezone('UTC', try_strptime(requestdatetime, '%d/%b/%Y:%H:%M:%S %z')) AS request_ts FROM access_logs)",
+    "credited AS (SELECT DISTINCT l.rid, w.workspace, l.request_ts, l.log_date FROM logs l JOIN workspaces w "
+    "ON starts_with(l.key, w.workspace || '/') OR contains(l.request_uri, 'prefix=' || w.workspace || '/') "
+    "OR contains(l.request_uri, 'prefix=' || w.workspace || '%2F') "
+    "OR contains(l.request_uri, 'prefix=' || w.workspace || '%2f'))") + (
+    "SELECT c.workspace, p.interval_start, p.interval_end, CAST(count(*) AS BIGINT) AS total_api_calls "
+    "FROM credited c JOIN periods p ON c.request_ts >= p.interval_start AND c.request_ts < p.interval_end "
+    "AND c.log_date BETWEEN CAST(p.interval_start AS DATE) AND CAST(p.interval_end AS DATE) GROUP BY ALL")
+
+WEEKLY_API_CALL_COUNTS_SQL = _sql.with_ctes(
+    _sql.ACCESS_POINTS_CTE, _sql.STORES_CTE, _sql.WORKSPACES_CTE,
+    "periods AS (SELECT TIMESTAMP '2025-01-29' + k * INTERVAL 7 DAY AS interval_start, "
+    "TIMESTAMP '2025-01-29' + (k + 1) * INTERVAL 7 DAY AS interval_end FROM range(4) t(k))",
+    _sql.LOGS_CTE, _sql.CREDITS_CTE, _sql.PLACED_CTE,
+    "counts AS (SELECT workspace, interval_start, count(*) AS n FROM placed GROUP BY ALL)") + (
+    "SELECT w.workspace, p.interval_start, p.interval_end, CAST(coalesce(c.n, 0) AS BIGINT) AS total_api_calls "
+    "FROM workspaces w CROSS JOIN periods p LEFT JOIN counts c "
+    "ON c.workspace = w.workspace AND c.interval_start = p.interval_start")
+
+PENDING_PERIODS_SQL = _sql.with_ctes(_sql.ACCESS_POINTS_CTE, _sql.STORES_CTE, _sql.WORKSPACES_CTE, _sql.PERIODS_CTE) + (
+    "SELECT w.workspace, p.interval_start, p.interval_end FROM workspaces w CROSS JOIN periods p "
+    "WHERE NOT EXISTS (SELECT 1 FROM billing_ledger b WHERE b.workspace = w.workspace "
+    f"AND b.sku = 'AWS-S3-API-CALLS' AND b.event_start = {_ISO_START})")
+
+REPLAY_CONFLICTS_SQL = (
+    "SELECT uuid, arg_min(workspace, (written_at, quantity)) AS workspace, arg_min(sku, (written_at, quantity)) AS sku, "
+    "arg_min(event_start, (written_at, quantity)) AS event_start, "
+    "CAST(count(*) AS BIGINT) AS n_copies, arg_min(quantity, (written_at, quantity)) AS first_quantity, "
+    "arg_max(quantity, (written_at, quantity)) AS last_quantity "
+    "FROM billing_ledger GROUP BY uuid HAVING count(DISTINCT quantity) >= 2")
+
+REPEATED_LOG_RECORDS_SQL = (
+    "SELECT line, CAST(count(*) AS BIGINT) AS copies, CAST(count(DISTINCT file_name) AS BIGINT) AS files "
+    "FROM log_lines WHERE length(line) > 0 GROUP BY line HAVING count(*) > 1")
+
+UNATTRIBUTED_REQUESTS_SQL = _W + (
+    "SELECT l.log_date, CAST(count(*) AS BIGINT) AS n_rows, CAST(coalesce(sum(l.bytessent), 0) AS BIGINT) AS bytes "
+    "FROM access_logs l WHERE l.requestid IS NOT NULL AND NOT EXISTS (SELECT 1 FROM workspaces w "
+    "WHERE starts_with(l.key, w.workspace || '/') OR (instr(l.request_uri, 'prefix=' || w.workspace) > 0 "
+    "AND instr(substr(l.request_uri, instr(l.request_uri, 'prefix=' || w.workspace) + length('prefix=' || w.workspace)), "
+    "'/') > 0)) GROUP BY l.log_date")
+
+LATE_DELIVERY_SHARE_SQL = _sql.with_ctes(
+    _sql.PERIODS_CTE, _sql.PARSED_LINES_CTE,
+    "counts AS (SELECT p.interval_start, count(*) AS n, "
+    "sum(CASE WHEN timezone('UTC', l.delivered_at) > p.interval_end + INTERVAL 3 HOUR THEN 1 ELSE 0 END) AS late "
+    "FROM parsed l JOIN periods p ON l.request_ts >= p.interval_start AND l.request_ts < p.interval_end "
+    "GROUP BY ALL)") + (
+    "SELECT p.interval_start, CAST(coalesce(c.n, 0) AS BIGINT) AS n_lines, CAST(coalesce(c.late, 0) AS BIGINT) AS n_late, "
+    "CASE WHEN coalesce(c.n, 0) = 0 THEN 0.0 ELSE c.late / c.n END AS late_share "
+    "FROM periods p LEFT JOIN counts c ON c.interval_start = p.interval_start")
+
+_HELD = ("SELECT o.snapshot_time, w.workspace, sum(coalesce(o.size, 0)) AS bytes "
+         "FROM (SELECT DISTINCT * FROM object_inventory WHERE bucket = 'tenant-stores-prod') o "
+         "JOIN workspaces w ON starts_with(o.key, w.workspace) GROUP BY ALL")
+STORAGE_GROWTH_SQL = _sql.with_ctes(
+    _sql.ACCESS_POINTS_CTE, _sql.STORES_CTE, _sql.WORKSPACES_CTE, f"held AS ({_HELD})",
+    "snaps AS (SELECT DISTINCT snapshot_time FROM object_inventory)",
+    "series AS (SELECT w.workspace, s.snapshot_time, CAST(coalesce(h.bytes, 0) AS BIGINT) AS bytes "
+    "FROM workspaces w CROSS JOIN snaps s LEFT JOIN held h ON h.workspace = w.workspace "
+    "AND h.snapshot_time = s.snapshot_time)") + (
+    "SELECT workspace, snapshot_time, bytes, "
+    "bytes - lag(bytes) OVER (PARTITION BY workspace ORDER BY snapshot_time) AS delta_bytes FROM series")
+
+_SAMPLE_TEXT = "strftime(timezone('UTC', s.snapshot_time), '%Y-%m-%dT%H:%M:%S+00:00')"
+_SAMPLE_UUID = _sql.uuid5_dns_sql(f"w.workspace || '-AWS-S3-STORAGE-' || {_SAMPLE_TEXT}")
+STORAGE_SAMPLE_SERIES_SQL = _sql.with_ctes(
+    _sql.ACCESS_POINTS_CTE, _sql.STORES_CTE, _sql.WORKSPACES_CTE, f"held AS ({_HELD})",
+    "snaps AS (SELECT DISTINCT snapshot_time FROM object_inventory)") + (
+    f"SELECT {_SAMPLE_UUID} AS uuid, "
+    f"{_SAMPLE_TEXT} AS sample_time, 'AWS-S3-STORAGE' AS sku, CAST(NULL AS VARCHAR) AS user, w.workspace, "
+    "round_even(CAST(coalesce(h.bytes, 0) AS DOUBLE) / 1073741824, 6) AS rate "
+    "FROM workspaces w CROSS JOIN snaps s LEFT JOIN held h ON h.workspace = w.workspace "
+    "AND h.snapshot_time = s.snapshot_time")
+
+STORAGE_SAMPLES_STRICT_SQL = _W_STRICT + (
+    ", snap AS (SELECT max(snapshot_time) AS snapshot_time FROM object_inventory), "
+    "held AS (SELECT w.workspace, sum(coalesce(o.size, 0)) AS bytes FROM (SELECT DISTINCT * FROM object_inventory "
+    "WHERE bucket = 'tenant-stores-prod' AND snapshot_time = (SELECT snapshot_time FROM snap)) o "
+    "JOIN workspaces w ON starts_with(o.key, w.workspace || '/') GROUP BY ALL) "
+    f"SELECT {_SAMPLE_UUID} AS uuid, "
+    f"{_SAMPLE_TEXT} AS sample_time, 'AWS-S3-STORAGE' AS sku, CAST(NULL AS VARCHAR) AS user, w.workspace, "
+    "round_even(CAST(coalesce(h.bytes, 0) AS DOUBLE) / 1073741824, 6) AS rate "
+    "FROM workspaces w CROSS JOIN snap s LEFT JOIN held h ON h.workspace = w.workspace")
+
+SHARED_PREFIX_OVERCOUNT_SQL = _sql.BILLING_CTES + (
+    ", strict_uri AS (SELECT * FROM uri_credits u WHERE contains(u.request_uri, 'prefix=' || u.workspace || '/') "
+    "OR contains(u.request_uri, 'prefix=' || u.workspace || '%2F') "
+    "OR contains(u.request_uri, 'prefix=' || u.workspace || '%2f')), "
+    "loose AS (SELECT u.workspace, p.interval_start, count(*) AS n FROM uri_credits u JOIN periods p "
+    "ON u.request_ts BETWEEN p.interval_start AND p.interval_end "
+    "AND u.log_date BETWEEN CAST(p.interval_start AS DATE) AND CAST(p.interval_end AS DATE) GROUP BY ALL), "
+    "tight AS (SELECT u.workspace, p.interval_start, count(*) AS n FROM strict_uri u JOIN periods p "
+    "ON u.request_ts BETWEEN p.interval_start AND p.interval_end "
+    "AND u.log_date BETWEEN CAST(p.interval_start AS DATE) AND CAST(p.interval_end AS DATE) GROUP BY ALL) "
+    "SELECT l.workspace, l.interval_start, CAST(l.n AS BIGINT) AS uri_matches, "
+    "CAST(coalesce(t.n, 0) AS BIGINT) AS strict_uri_matches, CAST(l.n - coalesce(t.n, 0) AS BIGINT) AS overcount "
+    "FROM loose l LEFT JOIN tight t ON t.workspace = l.workspace AND t.interval_start = l.interval_start "
+    "WHERE l.n - coalesce(t.n, 0) <> 0")
+
+MISSED_LATE_REQUESTS_SQL = _sql.with_ctes(
+    _sql.ACCESS_POINTS_CTE, _sql.STORES_CTE, _sql.WORKSPACES_CTE, _sql.PERIODS_CTE, _sql.PARSED_LINES_CTE,
+    "logs AS (SELECT * FROM parsed)", _sql.CREDITS_CTE) + (
+    "SELECT c.workspace, p.interval_start, CAST(count(*) AS BIGINT) AS missed_calls FROM credits c JOIN periods p "
+    "ON c.request_ts BETWEEN p.interval_start AND p.interval_end "
+    "AND NOT (c.log_date BETWEEN CAST(p.interval_start AS DATE) AND CAST(p.interval_end AS DATE)) GROUP BY ALL")

@@ -8,7 +8,9 @@ defaults of :class:`~meterline.settings.MeteringSettings`.
 
 from __future__ import annotations
 
+from meterline.schemas import ACCESS_LOG_COLUMNS, LONG_COLUMNS
 from meterline.settings import MeteringSettings
+from meterline.sources.access_logs import LINE_PATTERN
 
 _S = MeteringSettings()
 _N = len(_S.name_prefix)
@@ -45,9 +47,10 @@ uri_credits AS (
    AND instr(substr(l.request_uri, instr(l.request_uri, 'prefix=' || w.workspace)
                     + length('prefix=' || w.workspace)), '/') > 0),
 credits AS (
-  SELECT workspace, rule, requestid, request_ts, remoteip, bytessent, log_date FROM key_credits
+  SELECT workspace, rule, requestid, requestdatetime, request_ts, remoteip, bytessent, log_date FROM key_credits
   UNION ALL
-  SELECT workspace, rule, requestid, request_ts, remoteip, NULL AS bytessent, log_date FROM uri_credits)"""
+  SELECT workspace, rule, requestid, requestdatetime, request_ts, remoteip, NULL AS bytessent, log_date
+  FROM uri_credits)"""
 
 # Credits placed in every closed period holding them, within its day folders.
 PLACED_CTE = """placed AS (
@@ -69,3 +72,33 @@ def uuid5_dns_sql(name_sql: str) -> str:
     return (f"(substr({h}, 1, 8) || '-' || substr({h}, 9, 4) || '-5' || substr({h}, 14, 3) || '-' || "
             f"translate(substr({h}, 17, 1), '0123456789abcdef', '89ab89ab89ab89ab') || substr({h}, 18, 3) || '-' || "
             f"substr({h}, 21, 12))")
+
+
+# The record pattern of a raw log line, as DuckDB (RE2) reads it.
+LINE_PATTERN_SQL = "(?s)" + LINE_PATTERN
+_FIELD_NAMES = ", ".join(f"'{n}'" for n in ACCESS_LOG_COLUMNS)
+
+
+def _field(name: str) -> str:
+    raw = f"struct_extract(f, '{name}')"
+    if name in LONG_COLUMNS:
+        return f"CASE WHEN regexp_full_match({raw}, '[0-9]+') THEN TRY_CAST({raw} AS BIGINT) END AS {name}"
+    if name == "accesspointarn":
+        return f"nullif({raw}, '') AS {name}"
+    return f"{raw} AS {name}"
+
+
+# Raw lines that match the record pattern, split into the typed log columns.
+PARSED_LINES_CTE = f"""parsed AS (
+  SELECT file_name, line_no, delivered_at, log_day, {", ".join(_field(n) for n in ACCESS_LOG_COLUMNS)},
+         CAST(strptime(log_day, '%Y/%m/%d') AS DATE) AS log_date,
+         timezone('UTC', try_strptime(struct_extract(f, 'requestdatetime'), '%d/%b/%Y:%H:%M:%S %z')) AS request_ts
+  FROM (SELECT *, regexp_extract(line, '{LINE_PATTERN_SQL}', [{_FIELD_NAMES}]) AS f FROM log_lines
+        WHERE regexp_matches(line, '{LINE_PATTERN_SQL}')))"""
+
+# Strict workspace names: only a trailing -s3 is removed.
+STRICT_STORES_CTE = f"""stores AS (
+  SELECT name, bucket, CASE WHEN suffix(substr(name, {_N + 1}), '-s3')
+                            THEN substr(name, {_N + 1}, length(name) - {_N} - 3) ELSE substr(name, {_N + 1}) END AS workspace
+  FROM access_points
+  WHERE bucket = '{_S.bucket}' AND lower(substr(name, 1, {_N})) = '{_S.name_prefix}')"""

@@ -75,11 +75,14 @@ def ledger_drift(ledger: DataFrame, events: DataFrame) -> DataFrame:
 
 
 def replay_conflicts(ledger: DataFrame) -> DataFrame:
-    """Ids written more than once with different quantities, with first and last quantity."""
+    """Ids written more than once with different quantities, with first and last quantity.
+
+    Workspace, SKU and start come from the first written copy.
+    """
     order = F.struct("written_at", "quantity")
     return ledger.groupBy("uuid").agg(
-        F.first("workspace").alias("workspace"), F.first("sku").alias("sku"),
-        F.first("event_start").alias("event_start"), F.count("*").alias("n_copies"),
+        F.min_by("workspace", order).alias("workspace"), F.min_by("sku", order).alias("sku"),
+        F.min_by("event_start", order).alias("event_start"), F.count("*").alias("n_copies"),
         F.count_distinct("quantity").alias("__n_quantities"),
         F.min_by("quantity", order).alias("first_quantity"),
         F.max_by("quantity", order).alias("last_quantity"),

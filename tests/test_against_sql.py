@@ -20,6 +20,32 @@ CASES = {
     "cdn_excluded_transfer": usage.CDN_EXCLUDED_TRANSFER_SQL,
     "storage_by_workspace": storage.STORAGE_BY_WORKSPACE_SQL,
     "storage_samples": storage.STORAGE_SAMPLES_SQL,
+    "parse_access_logs": jobs.PARSE_ACCESS_LOGS_SQL,
+    "rejected_log_lines": jobs.REJECTED_LOG_LINES_SQL,
+    "requests_in_range": jobs.REQUESTS_IN_RANGE_SQL,
+    "scan_log_days": jobs.SCAN_LOG_DAYS_SQL,
+    "read_access_points": jobs.READ_ACCESS_POINTS_SQL,
+    "filter_workspace_stores": jobs.FILTER_WORKSPACE_STORES_SQL,
+    "workspace_names_strict": jobs.WORKSPACE_NAMES_STRICT_SQL,
+    "storage_targets": jobs.STORAGE_TARGETS_SQL,
+    "colliding_workspace_names": jobs.COLLIDING_WORKSPACE_NAMES_SQL,
+    "bytes_to_gib": jobs.BYTES_TO_GIB_SQL,
+    "align_to_period": jobs.ALIGN_TO_PERIOD_SQL,
+    "iso_timestamps": jobs.ISO_TIMESTAMPS_SQL,
+    "event_ids": jobs.EVENT_IDS_SQL,
+    "attributed_requests": jobs.ATTRIBUTED_REQUESTS_SQL,
+    "api_call_counts_strict": jobs.API_CALL_COUNTS_STRICT_SQL,
+    "weekly_api_call_counts": jobs.WEEKLY_API_CALL_COUNTS_SQL,
+    "pending_periods": jobs.PENDING_PERIODS_SQL,
+    "replay_conflicts": jobs.REPLAY_CONFLICTS_SQL,
+    "repeated_log_records": jobs.REPEATED_LOG_RECORDS_SQL,
+    "unattributed_requests": jobs.UNATTRIBUTED_REQUESTS_SQL,
+    "late_delivery_share": jobs.LATE_DELIVERY_SHARE_SQL,
+    "storage_growth": jobs.STORAGE_GROWTH_SQL,
+    "storage_sample_series": jobs.STORAGE_SAMPLE_SERIES_SQL,
+    "storage_samples_strict": jobs.STORAGE_SAMPLES_STRICT_SQL,
+    "shared_prefix_overcount": jobs.SHARED_PREFIX_OVERCOUNT_SQL,
+    "missed_late_requests": jobs.MISSED_LATE_REQUESTS_SQL,
 }
 
 
