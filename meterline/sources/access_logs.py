@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -147,20 +148,34 @@ def register_log_table(spark: SparkSession, lines: DataFrame, table: str, path:
     return spark.table(table)
 
 
-def ingest_new_log_files(lines: DataFrame, table_path: str,
-                         cursor: datetime) -> tuple[DataFrame, datetime | None]:
-    """Append the records of files delivered after ``cursor`` to a day-partitioned table.
+def last_ingested(spark: SparkSession, table_path: str) -> datetime | None:
+    """Newest delivery time stored in the ingested log table, or None if it is empty or absent."""
+    try:
+        newest = spark.read.parquet(table_path).agg(F.max("delivered_at")).first()[0]
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
+            return None
+        raise
+    return utc(newest) if newest is not None else None
 
-    Delivery time decides, not request time or folder, so a late file with old
-    requests is picked up.  Returns the appended records and the new cursor:
-    the newest delivery time read, or ``None`` when nothing was new.
+
+def ingest_new_log_files(lines: DataFrame, table_path: str, start: datetime) -> tuple[DataFrame, datetime]:
+    """Append the records of files delivered after the last ingested point to a day-partitioned table.
+
+    The cursor is the newest ``delivered_at`` already in the table (or
+    ``start`` for a new table), so it advances with each append and a rerun
+    after a failure cannot ingest a file twice.  Delivery time decides, not
+    request time or folder, so a late file with old requests is picked up.
+    Returns the appended records and the new cursor.
     """
-    fresh = lines.where(F.col("delivered_at") > F.lit(utc(cursor)))
+    spark = lines.sparkSession
+    cursor = max(filter(None, [utc(start), last_ingested(spark, table_path)]))
+    fresh = lines.where(F.col("delivered_at") > F.lit(cursor))
     newest = fresh.agg(F.max("delivered_at")).first()[0]
     if newest is None:
-        return parse_access_logs(fresh.limit(0)), None
+        return parse_access_logs(fresh.limit(0)), cursor
     # Bound the batch by the cursor it will record, so files arriving while
     # this runs are left for the next run.
-    batch = parse_access_logs(fresh.where(F.col("delivered_at") <= F.lit(newest)))
+    batch = parse_access_logs(fresh.where(F.col("delivered_at") <= F.lit(newest)), keep=("file_name", "line_no", "delivered_at"))
     batch.write.mode("append").partitionBy("log_date").parquet(table_path)
-    return batch, utc(newest)
+    return batch.drop("delivered_at"), utc(newest)

@@ -73,3 +73,20 @@ def test_every_line_of_the_tables(spark, data_dir):
                 got = parsed[key]
                 assert all(got[k] == v for k, v in exp.items()), key
         assert len(parsed) + len(rejected) == lines.count()
+
+
+def test_incremental_ingest_advances_its_cursor(spark, data_dir, tmp_path):
+    from datetime import datetime, timezone
+
+    from meterline.sources.access_logs import ingest_new_log_files
+
+    lines = spark.read.parquet(str(data_dir / "odd" / "log_lines.parquet"))
+    table = str(tmp_path / "logs")
+    start = datetime(2025, 2, 20, tzinfo=timezone.utc)
+    early = lines.where(F.col("delivered_at") <= F.lit(datetime(2025, 2, 25, tzinfo=timezone.utc)))
+    first, cursor1 = ingest_new_log_files(early, table, start)
+    second, cursor2 = ingest_new_log_files(lines, table, start)
+    third, cursor3 = ingest_new_log_files(lines, table, start)
+    assert third.count() == 0 and cursor3 == cursor2 and cursor1 <= cursor2
+    expected = parse_access_logs(lines.where(F.col("delivered_at") > F.lit(start))).count()
+    assert first.count() + second.count() == expected == spark.read.parquet(table).count()
