@@ -33,7 +33,7 @@ METERED_LOG_COLUMNS = ["key", "request_uri", "remoteip", "bytessent", "request_t
 
 @dataclass(frozen=True)
 class BillingRules:
-    """Rule switches: ``strict`` corrects the reference rules; ``holdback`` drops lines
+    """Rule switches: ``strict`` corrects the default rules; ``holdback`` drops lines
     delivered more than that long after their period ended."""
 
     strict: bool = False
