@@ -57,13 +57,4 @@ def iso_utc(ts: Column) -> Column:
     ).otherwise(F.date_format(ts, "yyyy-MM-dd'T'HH:mm:ssxxx"))
 
 
-def iso_text(dt: datetime) -> str:
-    """The same ISO-8601 rendering for a driver-side datetime parameter."""
-    from meterline.settings import utc
 
-    return utc(dt).isoformat()
-
-
-def utc_date(ts: Column) -> Column:
-    """The UTC calendar date of an instant."""
-    return F.to_date(ts)

@@ -18,14 +18,13 @@ from meterline.functions import timefmt, units
 from meterline.functions.timefmt import iso_utc
 from meterline.operators import attribution, egress, periods as periods_op, usage, workspaces as ws_op
 from meterline.operators import checks_sql as _sql
-from meterline.operators.events import format_billing_events
 from meterline.operators.storage import bucket_objects, latest_snapshot_time
 from meterline.operators.storage import read_object_inventory as dedupe_inventory
 from meterline.plans import audits, billing, cycle, ledger, reports, storage
 from meterline.plans.billing import BillingRules
-from meterline.session import fresh_dir, shared_dir, spread_small_input, use_utc
+from meterline.session import fresh_dir, spread_small_input, use_utc
 from meterline.settings import (
-    SKU_API_CALLS, SKU_TRANSFER_INTERNET, SKU_TRANSFER_INTERREGION, SKU_TRANSFER_REGION, MeteringSettings, utc,
+    SKU_API_CALLS, SKU_TRANSFER_INTERNET, SKU_TRANSFER_INTERREGION, SKU_TRANSFER_REGION, MeteringSettings,
 )
 from meterline.sources import access_logs as logs_src
 from meterline.sources import sinks

@@ -33,10 +33,6 @@ def prefix_blocks(ip_ranges: DataFrame, home_region: str) -> DataFrame:
     )
 
 
-def flatten_blocks(blocks: DataFrame) -> DataFrame:
-    return _flatten(blocks)
-
-
 def flatten_ranges(ip_ranges: DataFrame, home_region: str) -> DataFrame:
     """Disjoint maximal runs ``[start, end)`` per family, each with one egress class.
 
@@ -111,7 +107,7 @@ class EgressClassifier:
         # The published list is small; parse it once for both uses below.
         blocks = prefix_blocks(ip_ranges, home_region).cache()
         self.bits4, self.bits6 = _bucket_bits(blocks)
-        runs = flatten_blocks(blocks)
+        runs = _flatten(blocks)
         last_hi, last_lo = previous_position(F.col("end_hi"), F.col("end_lo"))
         runs = runs.withColumn("last_hi", last_hi).withColumn("last_lo", last_lo)
         first_b = _bucket(F.col("family"), F.col("start_hi"), F.col("start_lo"), self.bits4, self.bits6)

@@ -48,9 +48,6 @@ class Periods:
         """The UTC dates on which the periods start (the days their events are filed under)."""
         return sorted({s.date() for s in self.starts()})
 
-    def restrict(self, first: datetime, count: int) -> "Periods":
-        return Periods(utc(first), self.length, count)
-
     def start_col(self, k: Column) -> Column:
         return F.timestamp_micros(F.lit(self.first_micros) + k.cast("long") * F.lit(self.length_micros))
 

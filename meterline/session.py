@@ -71,9 +71,3 @@ def spread_small_input(df: DataFrame) -> DataFrame:
         return df.repartition(cores)
     return df
 
-
-def materialize(df: DataFrame, spark: SparkSession, name: str) -> DataFrame:
-    """Write ``df`` to the shared folder and read it back, cutting lineage."""
-    path = fresh_dir(spark, name)
-    df.write.parquet(path)
-    return spark.read.parquet(path)

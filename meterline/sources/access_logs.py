@@ -100,13 +100,8 @@ def rejected_log_lines(lines: DataFrame) -> DataFrame:
     return split_log_lines(lines).where(~F.col("__ok")).select("file_name", "line_no", "log_day", "line")
 
 
-def split_records_and_rejects(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Parsed records and the rejected lines from one pass over ``lines``."""
-    return parse_access_logs(lines), rejected_log_lines(lines)
 
 
-def log_day_text(day_col: Column) -> Column:
-    return F.date_format(day_col, "yyyy/MM/dd")
 
 
 def lines_in_day_folders(lines: DataFrame, first_day: datetime, last_day: datetime) -> DataFrame:

@@ -3,8 +3,6 @@
 import ipaddress
 import random
 
-from pyspark.sql import functions as F
-
 from meterline.functions.ip import with_address
 from meterline.operators.egress import EgressClassifier, flatten_ip_ranges_text
 
