@@ -144,31 +144,37 @@ def read_object_inventory(spark: SparkSession, folder: str) -> DataFrame:
 # Workspaces and periods
 
 def filter_workspace_stores(spark: SparkSession, folder: str) -> DataFrame:
+    """Access points that are workspace stores: on the bucket, with the name prefix in any case."""
     t = Tables(spark, folder)
     return ws_op.filter_workspace_stores(t.access_points(), t.settings.bucket, t.settings.name_prefix)
 
 
 def workspace_names(spark: SparkSession, folder: str) -> DataFrame:
+    """Each workspace store's workspace name: prefix dropped, every ``-s3`` removed."""
     t = Tables(spark, folder)
     return ws_op.workspace_names(t.access_points(), t.settings.bucket, t.settings.name_prefix)
 
 
 def workspace_names_strict(spark: SparkSession, folder: str) -> DataFrame:
+    """Workspace names under the strict rule: only a trailing ``-s3`` is removed."""
     t = Tables(spark, folder)
     return ws_op.workspace_names(t.access_points(), t.settings.bucket, t.settings.name_prefix, strict=True)
 
 
 def storage_targets(spark: SparkSession, folder: str) -> DataFrame:
+    """One storage sampling target per workspace-store access point."""
     t = Tables(spark, folder)
     return ws_op.storage_targets(t.access_points(), t.settings.bucket, t.settings.name_prefix)
 
 
 def colliding_workspace_names(spark: SparkSession, folder: str) -> DataFrame:
+    """Workspaces named by two or more access points, which would bill twice if not deduplicated."""
     t = Tables(spark, folder)
     return ws_op.colliding_workspace_names(t.access_points(), t.settings.bucket, t.settings.name_prefix)
 
 
 def billing_grid(spark: SparkSession, folder: str) -> DataFrame:
+    """Every workspace paired with every closed daily period."""
     t = Tables(spark, folder)
     return periods_op.billing_grid(t.workspaces(), t.periods(), t.settings.bucket)
 
@@ -183,6 +189,7 @@ def align_to_period(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def bytes_to_gib(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes sent by each request in GiB, rounded to six decimals with ties to even."""
     rows = Tables(spark, folder).access_logs.where(F.col("bytessent").isNotNull())
     return rows.select("requestid", "bytessent", units.bytes_to_gib(F.col("bytessent")).alias("gib"))
 
@@ -197,6 +204,7 @@ def event_ids(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def iso_timestamps(spark: SparkSession, folder: str) -> DataFrame:
+    """ISO-8601 text of every distinct object modification time."""
     rows = Tables(spark, folder).object_inventory.select("last_modified").where(
         F.col("last_modified").isNotNull()).distinct()
     return rows.withColumn("iso", iso_utc(F.col("last_modified")))
@@ -205,12 +213,14 @@ def iso_timestamps(spark: SparkSession, folder: str) -> DataFrame:
 # Attribution and usage over the log table
 
 def attribute_by_key(spark: SparkSession, folder: str) -> DataFrame:
+    """Requests credited to the workspace whose name plus ``/`` begins the key."""
     t = Tables(spark, folder)
     rows = attribution.attribute_by_key(t.access_logs, t.workspaces())
     return rows.select("workspace", "requestid", "requestdatetime", "key", "remoteip", "bytessent", "log_date")
 
 
 def attribute_list_calls(spark: SparkSession, folder: str) -> DataFrame:
+    """List requests credited to every workspace named after ``prefix=`` with a later ``/``."""
     t = Tables(spark, folder)
     w = t.workspaces()
     rows = attribution.attribute_list_calls(t.access_logs, w, ws_op.name_lengths(w))
@@ -218,6 +228,7 @@ def attribute_list_calls(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def attributed_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """All credits by either rule as a bag; a row matched by both rules appears twice."""
     t = Tables(spark, folder)
     w = t.workspaces()
     credited = attribution.credit_requests(t.access_logs, w, ws_op.name_lengths(w))
@@ -226,6 +237,7 @@ def attributed_requests(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def assign_periods(spark: SparkSession, folder: str) -> DataFrame:
+    """Credits placed in every closed period holding them, within its day folders."""
     bag = attribution.attributed_requests(_metered_logs(Tables(spark, folder)))
     return bag.select("workspace", "rule", "requestid", "request_ts", "remoteip", "bytessent", "log_date",
                       "interval_start", "interval_end")
@@ -237,10 +249,12 @@ def api_call_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def api_call_counts_strict(spark: SparkSession, folder: str) -> DataFrame:
+    """Calls per workspace and day under the strict rules, for pairs with calls."""
     return usage.count_calls(_metered_logs(Tables(spark, folder), strict=True), strict=True)
 
 
 def zero_fill_usage(spark: SparkSession, folder: str) -> DataFrame:
+    """Calls for every workspace and day, zero where there were none."""
     t = Tables(spark, folder)
     grid = periods_op.billing_grid(t.workspaces(), t.periods(), t.settings.bucket)
     return usage.zero_fill_usage(usage.count_calls(_metered_logs(t)), grid)
@@ -257,22 +271,26 @@ def weekly_api_call_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def transfer_by_ip(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes per workspace, day and remote address for key-credited requests."""
     return usage.transfer_by_ip(_totals(Tables(spark, folder), grid=False))
 
 
 def billable_transfers(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-address transfer that can be billed, with its egress class."""
     t = Tables(spark, folder)
     rows = usage.billable_transfers(usage.transfer_by_ip(_totals(t, grid=False)), _classifier(t))
     return rows.select("workspace", "interval_start", "remoteip", "bytes", "egress_class")
 
 
 def transfer_by_sku(spark: SparkSession, folder: str) -> DataFrame:
+    """Transfer per workspace, day and egress class as its SKU, in GiB."""
     t = Tables(spark, folder)
     rows = usage.transfer_by_sku(usage.billable_transfers(usage.transfer_by_ip(_totals(t, grid=False)), _classifier(t)))
     return rows.select("workspace", "interval_start", "sku", "bytes", "quantity")
 
 
 def usage_by_sku(spark: SparkSession, folder: str) -> DataFrame:
+    """Call counts and transfer totals stacked as one row per workspace, day and SKU."""
     t = Tables(spark, folder)
     u = billing.usage_from_logs(t.logs(), t.workspaces(), t.ip_ranges, t.periods(), t.settings)
     return u.usage
@@ -285,34 +303,41 @@ def format_billing_events(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def classify_egress(spark: SparkSession, folder: str) -> DataFrame:
+    """Egress class of every remote address in the log table."""
     t = Tables(spark, folder)
     ips = t.access_logs.where(F.col("remoteip").isNotNull() & (F.col("remoteip") != "-")).select("remoteip").distinct()
     return _classifier(t).classify(ips, "remoteip")
 
 
 def flatten_ip_ranges(spark: SparkSession, folder: str) -> DataFrame:
+    """The published ranges as disjoint address runs labelled same-region or other-region."""
     t = Tables(spark, folder)
     return egress.flatten_ip_ranges_text(t.ip_ranges, t.settings.home_region)
 
 
 def unclassifiable_addresses(spark: SparkSession, folder: str) -> DataFrame:
+    """Remote address values that are not addresses, with their row counts."""
     return egress.unclassifiable_addresses(Tables(spark, folder).access_logs)
 
 
 def cdn_excluded_transfer(spark: SparkSession, folder: str) -> DataFrame:
+    """Key-credited requests to the CDN address ``-`` and their bytes, left out of billing."""
     return audits.cdn_excluded_transfer(_metered_logs(Tables(spark, folder)))
 
 
 def approx_distinct_clients(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct client addresses per workspace and day."""
     return reports.approx_distinct_clients(_metered_logs(Tables(spark, folder)))
 
 
 def shared_prefix_overcount(spark: SparkSession, folder: str) -> DataFrame:
+    """List calls credited only because a workspace name prefixes another listed name."""
     t = Tables(spark, folder)
     return audits.shared_prefix_overcount(t.logs(), t.workspaces(), t.periods())
 
 
 def unattributed_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """Per folder day, requests no workspace is credited with, and their bytes."""
     t = Tables(spark, folder)
     return audits.unattributed_requests(t.access_logs, t.workspaces())
 
@@ -337,14 +362,17 @@ def access_billing_events(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def access_billing_events_strict(spark: SparkSession, folder: str) -> DataFrame:
+    """Billing events under the strict rules."""
     return _events(Tables(spark, folder), BillingRules(strict=True))
 
 
 def hourly_access_billing_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Billing events for hourly periods (their own sink: ids equal daily ones)."""
     return _events(Tables(spark, folder), period=timedelta(hours=1))
 
 
 def late_log_holdback(spark: SparkSession, folder: str) -> DataFrame:
+    """Billing events when each period closes 3 hours after its end: later lines are missed."""
     t = Tables(spark, folder)
     return _events(t, BillingRules(holdback=t.settings.delay))
 
@@ -359,6 +387,7 @@ def write_billing_events(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def billing_mode_differences(spark: SparkSession, folder: str) -> DataFrame:
+    """Events whose quantity differs between the default and the strict rules."""
     t = Tables(spark, folder)
     return audits.billing_mode_differences(_events(t), _events(t, BillingRules(strict=True)))
 
@@ -374,24 +403,29 @@ def missed_late_requests(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def late_delivery_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day, the share of log lines delivered after the 3-hour allowance, to judge the holdback."""
     t = Tables(spark, folder)
     logs = logs_src.parse_access_logs(t.log_lines, keep=("delivered_at",))
     return audits.late_delivery_share(logs, t.periods(), t.settings.delay)
 
 
 def repeated_log_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Log lines delivered more than once, which metering counts again."""
     return audits.repeated_log_records(Tables(spark, folder).log_lines)
 
 
 def monthly_usage_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """Billing events summed per workspace, calendar month and SKU."""
     return reports.monthly_usage_rollup(_events(Tables(spark, folder)))
 
 
 def top_internet_egress_workspaces(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten workspaces with the most internet egress over the billed periods."""
     return reports.top_internet_egress_workspaces(_events(Tables(spark, folder)))
 
 
 def workspace_usage_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per workspace: calls, egress GiB by class and current storage."""
     t = Tables(spark, folder)
     w = t.workspaces()
     samples = storage.storage_samples(t.object_inventory, w, t.settings.bucket)
@@ -401,6 +435,7 @@ def workspace_usage_report(spark: SparkSession, folder: str) -> DataFrame:
 # Storage
 
 def attribute_objects(spark: SparkSession, folder: str) -> DataFrame:
+    """Objects of the latest snapshot credited to every workspace whose name begins the key."""
     t = Tables(spark, folder)
     w = t.workspaces()
     objects = bucket_objects(t.object_inventory, t.settings.bucket, [latest_snapshot_time(t.object_inventory)])
@@ -408,6 +443,7 @@ def attribute_objects(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def storage_by_workspace(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes and GiB per workspace holding objects in the latest snapshot."""
     t = Tables(spark, folder)
     totals = storage.stored_bytes(t.object_inventory, t.workspaces(), t.settings.bucket,
                                   [latest_snapshot_time(t.object_inventory)], zero_fill=False)
@@ -422,11 +458,13 @@ def storage_samples(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def storage_samples_strict(spark: SparkSession, folder: str) -> DataFrame:
+    """Storage samples where an object counts only under its own workspace folder."""
     t = Tables(spark, folder)
     return storage.storage_samples(t.object_inventory, t.workspaces(strict=True), t.settings.bucket, strict=True)
 
 
 def format_storage_samples(spark: SparkSession, folder: str) -> DataFrame:
+    """Storage samples for the workspaces holding objects in the latest snapshot."""
     t = Tables(spark, folder)
     return storage.held_storage_samples(t.object_inventory, t.workspaces(), t.settings.bucket)
 
@@ -441,6 +479,7 @@ def storage_sample_series(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def storage_growth(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored bytes per workspace and snapshot, with the change since the previous one."""
     t = Tables(spark, folder)
     return storage.storage_growth(t.object_inventory, t.workspaces(), t.settings.bucket)
 
@@ -457,17 +496,20 @@ def write_storage_samples(spark: SparkSession, folder: str) -> DataFrame:
 # Ledger
 
 def pending_periods(spark: SparkSession, folder: str) -> DataFrame:
+    """Workspace-day pairs the ledger holds no call event for: the work still to bill."""
     t = Tables(spark, folder)
     grid = periods_op.billing_grid(t.workspaces(), t.periods(), t.settings.bucket)
     return ledger.pending_periods(grid, t.billing_ledger)
 
 
 def idempotent_replay(spark: SparkSession, folder: str) -> DataFrame:
+    """Events of a rerun that the ledger does not hold yet."""
     t = Tables(spark, folder)
     return ledger.new_events(_events(t), t.billing_ledger)
 
 
 def merge_billing_events(spark: SparkSession, folder: str) -> DataFrame:
+    """The ledger upserted with a recomputation by uuid; existing rows win."""
     t = Tables(spark, folder)
     return ledger.merge_billing_events(t.billing_ledger, _events(t), RUN_WRITTEN_AT)
 
@@ -481,21 +523,25 @@ def restate_periods(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ledger_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Ledger ids whose first written quantity differs from a recomputation, or has none."""
     t = Tables(spark, folder)
     return ledger.ledger_drift(t.billing_ledger, _events(t))
 
 
 def replay_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Ledger ids written more than once with different quantities."""
     return ledger.replay_conflicts(Tables(spark, folder).billing_ledger)
 
 
 def catch_up_backfill(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily cycles from 2025-02-22 billing every closed pending period once."""
     t = Tables(spark, folder)
     return cycle.catch_up_backfill(t.log_lines, t.access_point_pages, t.ip_ranges, t.billing_ledger, t.settings,
                                    CATCH_UP_FIRST_AS_OF, CATCH_UP_CYCLES)
 
 
 def metering_cycle(spark: SparkSession, folder: str) -> DataFrame:
+    """One run: billing for the backfill periods and storage samples, to two sinks."""
     t = Tables(spark, folder)
     return cycle.metering_cycle(t.log_lines, t.access_point_pages, t.ip_ranges, t.object_inventory, t.settings,
                                 fresh_dir(spark, "billing-events"), fresh_dir(spark, "storage-samples"))
