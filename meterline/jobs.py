@@ -728,3 +728,41 @@ MISSED_LATE_REQUESTS_SQL = _sql.with_ctes(
     "SELECT c.workspace, p.interval_start, CAST(count(*) AS BIGINT) AS missed_calls FROM credits c JOIN periods p "
     "ON c.request_ts BETWEEN p.interval_start AND p.interval_end "
     "AND NOT (c.log_date BETWEEN CAST(p.interval_start AS DATE) AND CAST(p.interval_end AS DATE)) GROUP BY ALL")
+
+CLASSIFY_EGRESS_SQL = _sql.with_ctes(
+    _sql.PREFIXES_CTE,
+    _sql.classes_cte("(SELECT DISTINCT remoteip AS text FROM access_logs WHERE remoteip <> '-')")) + (
+    "SELECT remoteip, egress_class FROM classes")
+
+BILLABLE_TRANSFERS_SQL = _sql.TABLE_EVENTS_SQL_PREFIX + (
+    "SELECT workspace, interval_start, remoteip, CAST(bytes AS BIGINT) AS bytes, egress_class FROM billable")
+
+TRANSFER_BY_SKU_SQL = _sql.TABLE_EVENTS_SQL_PREFIX + (
+    "SELECT workspace, interval_start, sku, bytes, quantity FROM transfer")
+
+USAGE_BY_SKU_SQL = _sql.TABLE_EVENTS_SQL_PREFIX + (
+    "SELECT workspace, interval_start, interval_end, sku, quantity FROM usage")
+
+FORMAT_BILLING_EVENTS_SQL = _sql.TABLE_EVENTS_SQL_PREFIX + "SELECT * FROM events"
+
+ACCESS_BILLING_EVENTS_SQL = _sql.LINES_EVENTS_SQL_PREFIX + "SELECT * FROM events"
+
+IDEMPOTENT_REPLAY_SQL = _sql.LINES_EVENTS_SQL_PREFIX + (
+    "SELECT * FROM events e WHERE NOT EXISTS (SELECT 1 FROM billing_ledger b WHERE b.uuid = e.uuid)")
+
+MONTHLY_USAGE_ROLLUP_SQL = _sql.LINES_EVENTS_SQL_PREFIX + (
+    "SELECT workspace, substr(event_start, 1, 7) AS month, sku, sum(quantity) AS quantity, "
+    "CAST(count(*) AS BIGINT) AS n_events FROM events GROUP BY ALL")
+
+TOP_INTERNET_EGRESS_WORKSPACES_SQL = _sql.LINES_EVENTS_SQL_PREFIX + (
+    "SELECT CAST(row_number() OVER (ORDER BY internet_gib DESC, workspace) AS INTEGER) AS rank, workspace, internet_gib "
+    "FROM (SELECT workspace, sum(quantity) AS internet_gib FROM events "
+    "WHERE sku = 'AWS-S3-DATA-TRANSFER-OUT-INTERNET' GROUP BY workspace) ORDER BY rank LIMIT 10")
+
+LEDGER_DRIFT_SQL = _sql.LINES_EVENTS_SQL_PREFIX + (
+    ", first_copy AS (SELECT uuid, arg_min(workspace, (written_at, quantity)) AS workspace, "
+    "arg_min(sku, (written_at, quantity)) AS sku, arg_min(event_start, (written_at, quantity)) AS event_start, "
+    "arg_min(quantity, (written_at, quantity)) AS quantity FROM billing_ledger GROUP BY uuid) "
+    "SELECT f.uuid, f.workspace, f.sku, f.event_start, f.quantity AS ledger_quantity, e.quantity AS recomputed_quantity "
+    "FROM first_copy f LEFT JOIN events e ON e.uuid = f.uuid "
+    "WHERE e.quantity IS NULL OR e.quantity <> f.quantity")

@@ -10,9 +10,11 @@ from __future__ import annotations
 
 from meterline.schemas import ACCESS_LOG_COLUMNS, LONG_COLUMNS
 from meterline.settings import MeteringSettings
+from meterline.functions.ip import IPV4_PATTERN
 from meterline.sources.access_logs import LINE_PATTERN
 
 _S = MeteringSettings()
+_IPV4 = IPV4_PATTERN.strip("^$")
 _N = len(_S.name_prefix)
 
 # Every access point of the listing.
@@ -102,3 +104,92 @@ STRICT_STORES_CTE = f"""stores AS (
                             THEN substr(name, {_N + 1}, length(name) - {_N} - 3) ELSE substr(name, {_N + 1}) END AS workspace
   FROM access_points
   WHERE bucket = '{_S.bucket}' AND lower(substr(name, 1, {_N})) = '{_S.name_prefix}')"""
+
+
+def _v6_groups(s: str) -> str:
+    left, right = f"split_part({s}, '::', 1)", f"split_part({s}, '::', 2)"
+    n_left = f"(CASE WHEN {left} = '' THEN 0 ELSE len(string_split({left}, ':')) END)"
+    n_right = f"(CASE WHEN {right} = '' THEN 0 ELSE len(string_split({right}, ':')) END)"
+    expanded = (f"rtrim((CASE WHEN {left} = '' THEN '' ELSE {left} || ':' END) || "
+                f"repeat('0:', greatest(0, 8 - {n_left} - {n_right})) || {right}, ':')")
+    return (f"(CASE WHEN {s} LIKE '%:::%' OR (length({s}) - length(replace({s}, '::', ''))) / 2 > 1 THEN NULL "
+            f"WHEN contains({s}, '::') THEN string_split({expanded}, ':') ELSE string_split({s}, ':') END)")
+
+
+def address_cte(name: str, source: str) -> str:
+    """CTE ``name(text, family, value)`` over ``source(text)``: IPv4 or IPv6 text as a 128-bit value."""
+    octet = "string_split(text, '.')"
+    v4 = " + ".join(f"(CAST({octet}[{i + 1}] AS UHUGEINT) << {24 - 8 * i})" for i in range(4))
+    v6 = " + ".join(f"(CAST('0x' || g[{i + 1}] AS UHUGEINT) << {112 - 16 * i})" for i in range(8))
+    return f"""{name} AS (
+  SELECT text,
+         CASE WHEN is4 THEN 'ipv4' WHEN is6 THEN 'ipv6' END AS family,
+         CASE WHEN is4 THEN {v4} WHEN is6 THEN {v6} END AS value
+  FROM (SELECT text, g, regexp_full_match(text, '{_IPV4}') AS is4,
+               NOT regexp_full_match(text, '{_IPV4}') AND g IS NOT NULL AND len(g) = 8
+               AND regexp_full_match(array_to_string(g, ':'), '([0-9a-f]{{1,4}}:){{7}}[0-9a-f]{{1,4}}') AS is6
+        FROM (SELECT text, CASE WHEN contains(text, ':') THEN {_v6_groups("lower(text)")} END AS g FROM {source})))"""
+
+
+# Published prefixes as (family, value, bits, region).
+PREFIXES_CTE = address_cte(
+    "prefix_addrs", "(SELECT DISTINCT split_part(ip_prefix, '/', 1) AS text FROM ip_ranges)") + """,
+prefixes AS (
+  SELECT a.family, a.value, CAST(split_part(r.ip_prefix, '/', 2) AS INTEGER) AS bits, r.region
+  FROM ip_ranges r JOIN prefix_addrs a ON a.text = split_part(r.ip_prefix, '/', 1)
+  WHERE a.family IS NOT NULL AND contains(r.ip_prefix, '/'))"""
+
+
+def classes_cte(source: str) -> str:
+    """CTE ``classes(remoteip, egress_class)`` for the distinct texts of ``source(text)``.
+
+    An address covered by a home-region prefix is REGION, by any other prefix INTERREGION, else INTERNET;
+    text that is no address gets null.  Coverage: equal leading bits, tested by shifting off the host bits.
+    """
+    width = "(CASE WHEN a.family = 'ipv4' THEN 32 ELSE 128 END)"
+    return address_cte("addrs", source) + f""",
+classes AS (
+  SELECT a.text AS remoteip,
+         CASE WHEN a.family IS NULL THEN NULL
+              WHEN bool_or(p.region = '{_S.home_region}') THEN 'REGION'
+              WHEN count(p.region) > 0 THEN 'INTERREGION' ELSE 'INTERNET' END AS egress_class
+  FROM addrs a LEFT JOIN prefixes p ON a.family = p.family
+   AND (a.value >> CAST({width} - p.bits AS UHUGEINT)) = (p.value >> CAST({width} - p.bits AS UHUGEINT))
+  GROUP BY a.text, a.family)"""
+
+
+# Usage and events over the placed credits; needs the CTEs of BILLING_CTES and PREFIXES_CTE.
+USAGE_CTES = classes_cte(
+    "(SELECT DISTINCT remoteip AS text FROM placed WHERE rule = 'key' AND remoteip <> '-')") + """,
+billable AS (
+  SELECT p.workspace, p.interval_start, p.interval_end, p.remoteip, coalesce(sum(p.bytessent), 0) AS bytes,
+         c.egress_class
+  FROM placed p JOIN classes c ON c.remoteip = p.remoteip
+  WHERE p.rule = 'key' AND p.remoteip <> '-' AND c.egress_class IS NOT NULL GROUP BY ALL),
+transfer AS (
+  SELECT workspace, interval_start, interval_end, 'AWS-S3-DATA-TRANSFER-OUT-' || egress_class AS sku,
+         CAST(sum(bytes) AS BIGINT) AS bytes,
+         round_even(CAST(sum(bytes) AS DOUBLE) / 1073741824, 6) AS quantity
+  FROM billable GROUP BY ALL),
+calls AS (
+  SELECT w.workspace, p.interval_start, p.interval_end,
+         CAST((SELECT count(*) FROM placed c WHERE c.workspace = w.workspace AND c.interval_start = p.interval_start)
+              AS DOUBLE) AS quantity
+  FROM workspaces w CROSS JOIN periods p),
+usage AS (
+  SELECT workspace, interval_start, interval_end, 'AWS-S3-API-CALLS' AS sku, quantity FROM calls
+  UNION ALL
+  SELECT workspace, interval_start, interval_end, sku, quantity FROM transfer)"""
+
+_START = "strftime(interval_start, '%Y-%m-%dT%H:%M:%S+00:00')"
+EVENTS_CTE = f"""events AS (
+  SELECT {uuid5_dns_sql(f"workspace || '-' || sku || '-' || {_START}")} AS uuid, {_START} AS event_start,
+         strftime(interval_end, '%Y-%m-%dT%H:%M:%S+00:00') AS event_end, sku, CAST(NULL AS VARCHAR) AS user,
+         workspace, quantity
+  FROM usage)"""
+
+# Billing events over the log table, and over raw lines (folder day from log_day).
+TABLE_EVENTS_SQL_PREFIX = BILLING_CTES + ",\n" + PREFIXES_CTE + ",\n" + USAGE_CTES + ",\n" + EVENTS_CTE + "\n"
+LINES_EVENTS_SQL_PREFIX = with_ctes(
+    ACCESS_POINTS_CTE, STORES_CTE, WORKSPACES_CTE, PERIODS_CTE, PARSED_LINES_CTE, "logs AS (SELECT * FROM parsed)",
+    CREDITS_CTE, PLACED_CTE, PREFIXES_CTE, USAGE_CTES, EVENTS_CTE)

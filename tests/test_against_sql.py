@@ -46,6 +46,16 @@ CASES = {
     "storage_samples_strict": jobs.STORAGE_SAMPLES_STRICT_SQL,
     "shared_prefix_overcount": jobs.SHARED_PREFIX_OVERCOUNT_SQL,
     "missed_late_requests": jobs.MISSED_LATE_REQUESTS_SQL,
+    "classify_egress": jobs.CLASSIFY_EGRESS_SQL,
+    "billable_transfers": jobs.BILLABLE_TRANSFERS_SQL,
+    "transfer_by_sku": jobs.TRANSFER_BY_SKU_SQL,
+    "usage_by_sku": jobs.USAGE_BY_SKU_SQL,
+    "format_billing_events": jobs.FORMAT_BILLING_EVENTS_SQL,
+    "access_billing_events": jobs.ACCESS_BILLING_EVENTS_SQL,
+    "idempotent_replay": jobs.IDEMPOTENT_REPLAY_SQL,
+    "monthly_usage_rollup": jobs.MONTHLY_USAGE_ROLLUP_SQL,
+    "top_internet_egress_workspaces": jobs.TOP_INTERNET_EGRESS_WORKSPACES_SQL,
+    "ledger_drift": jobs.LEDGER_DRIFT_SQL,
 }
 
 
