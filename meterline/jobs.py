@@ -766,3 +766,62 @@ LEDGER_DRIFT_SQL = _sql.LINES_EVENTS_SQL_PREFIX + (
     "SELECT f.uuid, f.workspace, f.sku, f.event_start, f.quantity AS ledger_quantity, e.quantity AS recomputed_quantity "
     "FROM first_copy f LEFT JOIN events e ON e.uuid = f.uuid "
     "WHERE e.quantity IS NULL OR e.quantity <> f.quantity")
+
+LATE_LOG_HOLDBACK_SQL = _sql.events_sql_prefix(
+    credits_cte=_sql.LINE_CREDITS_CTE, placed_cte=_sql.HOLDBACK_PLACED_CTE) + "SELECT * FROM events"
+
+HOURLY_ACCESS_BILLING_EVENTS_SQL = _sql.events_sql_prefix(periods_cte=_sql.HOURLY_PERIODS_CTE) + "SELECT * FROM events"
+
+ACCESS_BILLING_EVENTS_STRICT_SQL = _sql.events_sql_prefix(
+    stores_cte=_sql.STRICT_STORES_CTE, credits_cte=_sql.STRICT_LINE_CREDITS_CTE, placed_cte=_sql.HALF_OPEN_PLACED_CTE,
+    calls_expr="count(DISTINCT (c.file_name, c.line_no))") + "SELECT * FROM events"
+
+WORKSPACE_USAGE_REPORT_SQL = _sql.LINES_EVENTS_SQL_PREFIX + (
+    ", held AS (SELECT w.workspace, sum(coalesce(o.size, 0)) AS bytes FROM (SELECT DISTINCT * FROM object_inventory "
+    "WHERE bucket = 'tenant-stores-prod' AND snapshot_time = (SELECT max(snapshot_time) FROM object_inventory)) o "
+    "JOIN workspaces w ON starts_with(o.key, w.workspace) GROUP BY ALL) "
+    "SELECT w.workspace, "
+    "CAST(coalesce(sum(e.quantity) FILTER (WHERE e.sku = 'AWS-S3-API-CALLS'), 0) AS BIGINT) AS api_calls, "
+    "coalesce(sum(e.quantity) FILTER (WHERE e.sku = 'AWS-S3-DATA-TRANSFER-OUT-REGION'), 0.0) AS region_gib, "
+    "coalesce(sum(e.quantity) FILTER (WHERE e.sku = 'AWS-S3-DATA-TRANSFER-OUT-INTERREGION'), 0.0) AS interregion_gib, "
+    "coalesce(sum(e.quantity) FILTER (WHERE e.sku = 'AWS-S3-DATA-TRANSFER-OUT-INTERNET'), 0.0) AS internet_gib, "
+    "round_even(CAST(coalesce(any_value(h.bytes), 0) AS DOUBLE) / 1073741824, 6) AS storage_gib "
+    "FROM workspaces w LEFT JOIN events e ON e.workspace = w.workspace LEFT JOIN held h ON h.workspace = w.workspace "
+    "GROUP BY w.workspace")
+
+MERGE_BILLING_EVENTS_SQL = _sql.LINES_EVENTS_SQL_PREFIX + (
+    ", first_copy AS (SELECT uuid, arg_min({'uuid': uuid, 'event_start': event_start, 'event_end': event_end, "
+    "'sku': sku, 'user': \"user\", 'workspace': workspace, 'quantity': quantity, 'written_at': written_at}, "
+    "(written_at, quantity)) AS r FROM billing_ledger GROUP BY uuid) "
+    "SELECT r.uuid, r.event_start, r.event_end, r.sku, r.user, r.workspace, r.quantity, r.written_at FROM first_copy "
+    "UNION ALL SELECT e.*, TIMESTAMPTZ '2025-03-01 04:00:00+00' AS written_at FROM events e "
+    "WHERE NOT EXISTS (SELECT 1 FROM billing_ledger b WHERE b.uuid = e.uuid)")
+
+RESTATE_PERIODS_SQL = _sql.LINES_EVENTS_SQL_PREFIX + (
+    ", restated AS (SELECT * FROM (VALUES ('2025-02-10T00:00:00+00:00'), ('2025-02-11T00:00:00+00:00'), "
+    "('2025-02-12T00:00:00+00:00')) t(s)) "
+    "SELECT uuid, event_start, event_end, sku, \"user\", workspace, quantity, written_at FROM billing_ledger "
+    "WHERE event_start NOT IN (SELECT s FROM restated) "
+    "UNION ALL SELECT e.*, TIMESTAMPTZ '2025-03-01 04:00:00+00' AS written_at FROM events e "
+    "WHERE e.event_start IN (SELECT s FROM restated)")
+
+CATCH_UP_BACKFILL_SQL = _sql.LINES_EVENTS_SQL_PREFIX + (
+    ", billed_pairs AS (SELECT DISTINCT workspace, event_start FROM billing_ledger WHERE sku = 'AWS-S3-API-CALLS'), "
+    "due AS (SELECT e.*, greatest(0, CAST(ceil(epoch(CAST(e.event_end AS TIMESTAMPTZ) - TIMESTAMPTZ '2025-02-22 01:00:00+00') "
+    "/ 86400.0) AS INTEGER)) AS k FROM events e WHERE NOT EXISTS (SELECT 1 FROM billed_pairs b "
+    "WHERE b.workspace = e.workspace AND b.event_start = e.event_start)) "
+    "SELECT uuid, event_start, event_end, sku, \"user\", workspace, quantity, "
+    "timezone('UTC', TIMESTAMPTZ '2025-02-22 04:00:00+00' + k * INTERVAL 1 DAY) AS billed_as_of FROM due WHERE k <= 7")
+
+_CYCLE_SAMPLE_UUID = _sql.uuid5_dns_sql("w.workspace || '-AWS-S3-STORAGE-' || s.t")
+METERING_CYCLE_SQL = _sql.LINES_EVENTS_SQL_PREFIX + (
+    ", held AS (SELECT w.workspace, sum(coalesce(o.size, 0)) AS bytes FROM (SELECT DISTINCT * FROM object_inventory "
+    "WHERE bucket = 'tenant-stores-prod' AND snapshot_time = (SELECT max(snapshot_time) FROM object_inventory)) o "
+    "JOIN workspaces w ON starts_with(o.key, w.workspace) GROUP BY ALL), "
+    "stamp AS (SELECT strftime(max(timezone('UTC', snapshot_time)), '%Y-%m-%dT%H:%M:%S+00:00') AS t FROM object_inventory) "
+    "SELECT 'event' AS record, uuid, workspace, sku, event_start AS start_time, event_end AS end_time, quantity "
+    "FROM events WHERE event_start >= '2025-02-26' "
+    f"UNION ALL SELECT 'sample' AS record, {_CYCLE_SAMPLE_UUID} AS uuid, "
+    "w.workspace, 'AWS-S3-STORAGE' AS sku, s.t AS start_time, CAST(NULL AS VARCHAR) AS end_time, "
+    "round_even(CAST(coalesce(h.bytes, 0) AS DOUBLE) / 1073741824, 6) AS quantity "
+    "FROM workspaces w CROSS JOIN stamp s LEFT JOIN held h ON h.workspace = w.workspace")

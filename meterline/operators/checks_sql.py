@@ -193,3 +193,45 @@ TABLE_EVENTS_SQL_PREFIX = BILLING_CTES + ",\n" + PREFIXES_CTE + ",\n" + USAGE_CT
 LINES_EVENTS_SQL_PREFIX = with_ctes(
     ACCESS_POINTS_CTE, STORES_CTE, WORKSPACES_CTE, PERIODS_CTE, PARSED_LINES_CTE, "logs AS (SELECT * FROM parsed)",
     CREDITS_CTE, PLACED_CTE, PREFIXES_CTE, USAGE_CTES, EVENTS_CTE)
+
+
+def events_sql_prefix(periods_cte: str = PERIODS_CTE, stores_cte: str = STORES_CTE, placed_cte: str = PLACED_CTE,
+                      credits_cte: str = CREDITS_CTE, calls_expr: str = "count(*)") -> str:
+    """CTEs down to ``events`` over raw lines, with the periods, names, credits and placement given.
+
+    ``calls_expr`` aggregates the placed rows of one workspace and period into its call count.
+    """
+    usage = USAGE_CTES.replace("CAST((SELECT count(*) FROM placed c", f"CAST((SELECT {calls_expr} FROM placed c")
+    return with_ctes(ACCESS_POINTS_CTE, stores_cte, WORKSPACES_CTE, periods_cte, PARSED_LINES_CTE,
+                     "logs AS (SELECT * FROM parsed)", credits_cte, placed_cte, PREFIXES_CTE, usage, EVENTS_CTE)
+
+
+# Credits of raw lines that keep the line's identity and delivery time.
+LINE_CREDITS_CTE = CREDITS_CTE.replace(
+    "SELECT workspace, rule, requestid, requestdatetime, request_ts, remoteip, bytessent, log_date FROM key_credits",
+    "SELECT workspace, rule, file_name, line_no, delivered_at, requestid, requestdatetime, request_ts, remoteip, "
+    "bytessent, log_date FROM key_credits").replace(
+    "SELECT workspace, rule, requestid, requestdatetime, request_ts, remoteip, NULL AS bytessent, log_date",
+    "SELECT workspace, rule, file_name, line_no, delivered_at, requestid, requestdatetime, request_ts, remoteip, "
+    "NULL AS bytessent, log_date")
+
+# Strict credits: the list name must be followed directly by / or %2F.
+STRICT_LINE_CREDITS_CTE = LINE_CREDITS_CTE.replace(
+    """    ON instr(l.request_uri, 'prefix=' || w.workspace) > 0
+   AND instr(substr(l.request_uri, instr(l.request_uri, 'prefix=' || w.workspace)
+                    + length('prefix=' || w.workspace)), '/') > 0)""",
+    """    ON contains(l.request_uri, 'prefix=' || w.workspace || '/')
+    OR contains(l.request_uri, 'prefix=' || w.workspace || '%2F')
+    OR contains(l.request_uri, 'prefix=' || w.workspace || '%2f'))""")
+
+# Placement in half-open periods, and placement with the 3-hour delivery allowance.
+HALF_OPEN_PLACED_CTE = PLACED_CTE.replace(
+    "ON c.request_ts BETWEEN p.interval_start AND p.interval_end",
+    "ON c.request_ts >= p.interval_start AND c.request_ts < p.interval_end")
+HOLDBACK_PLACED_CTE = PLACED_CTE.replace(
+    "AND c.log_date BETWEEN", "AND timezone('UTC', c.delivered_at) <= p.interval_end + INTERVAL 3 HOUR AND c.log_date BETWEEN")
+
+HOURLY_PERIODS_CTE = """periods AS (
+  SELECT TIMESTAMP '2025-02-01' + k * INTERVAL 1 HOUR AS interval_start,
+         TIMESTAMP '2025-02-01' + (k + 1) * INTERVAL 1 HOUR AS interval_end
+  FROM range(672) t(k))"""

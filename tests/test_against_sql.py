@@ -56,6 +56,14 @@ CASES = {
     "monthly_usage_rollup": jobs.MONTHLY_USAGE_ROLLUP_SQL,
     "top_internet_egress_workspaces": jobs.TOP_INTERNET_EGRESS_WORKSPACES_SQL,
     "ledger_drift": jobs.LEDGER_DRIFT_SQL,
+    "late_log_holdback": jobs.LATE_LOG_HOLDBACK_SQL,
+    "hourly_access_billing_events": jobs.HOURLY_ACCESS_BILLING_EVENTS_SQL,
+    "access_billing_events_strict": jobs.ACCESS_BILLING_EVENTS_STRICT_SQL,
+    "workspace_usage_report": jobs.WORKSPACE_USAGE_REPORT_SQL,
+    "merge_billing_events": jobs.MERGE_BILLING_EVENTS_SQL,
+    "restate_periods": jobs.RESTATE_PERIODS_SQL,
+    "catch_up_backfill": jobs.CATCH_UP_BACKFILL_SQL,
+    "metering_cycle": jobs.METERING_CYCLE_SQL,
 }
 
 
