@@ -825,3 +825,20 @@ METERING_CYCLE_SQL = _sql.LINES_EVENTS_SQL_PREFIX + (
     "w.workspace, 'AWS-S3-STORAGE' AS sku, s.t AS start_time, CAST(NULL AS VARCHAR) AS end_time, "
     "round_even(CAST(coalesce(h.bytes, 0) AS DOUBLE) / 1073741824, 6) AS quantity "
     "FROM workspaces w CROSS JOIN stamp s LEFT JOIN held h ON h.workspace = w.workspace")
+
+REGISTER_LOG_TABLE_SQL = _sql.with_ctes(_sql.PARSED_LINES_CTE) + (
+    "SELECT log_date, CAST(count(*) AS BIGINT) AS n_rows FROM parsed GROUP BY log_date")
+
+INGEST_NEW_LOG_FILES_SQL = _sql.with_ctes(_sql.PARSED_LINES_CTE) + (
+    f"SELECT file_name, line_no, {_LOG_COLS}, log_date, request_ts FROM parsed "
+    "WHERE delivered_at > TIMESTAMPTZ '2025-02-20 00:00:00+00'")
+
+READ_OBJECT_INVENTORY_SQL = (
+    "SELECT DISTINCT snapshot_time, bucket, key, size, last_modified, storage_class FROM object_inventory")
+
+WRITE_BILLING_EVENTS_SQL = _sql.LINES_EVENTS_SQL_PREFIX + (
+    "SELECT *, CAST(substr(event_start, 1, 10) AS DATE) AS event_date FROM events")
+
+WRITE_STORAGE_SAMPLES_SQL = storage.STORAGE_SAMPLES_CTES + (
+    ", samples AS (" + storage.STORAGE_SAMPLES_SELECT + ") "
+    "SELECT *, CAST(substr(sample_time, 1, 10) AS DATE) AS sample_date FROM samples")

@@ -72,10 +72,12 @@ STORAGE_BY_WORKSPACE_SQL = _STORED_CTES + (
 _SAMPLE_UUID = _sql.uuid5_dns_sql("w.workspace || '-AWS-S3-STORAGE-' || s.t")
 
 # What storage_samples returns, in DuckDB SQL.
-STORAGE_SAMPLES_SQL = _STORED_CTES + (
+STORAGE_SAMPLES_CTES = _STORED_CTES + (
     ", stamp AS (SELECT strftime(max(timezone('UTC', snapshot_time)), '%Y-%m-%dT%H:%M:%S+00:00') AS t "
-    "FROM object_inventory) "
+    "FROM object_inventory)")
+STORAGE_SAMPLES_SELECT = (
     f"SELECT {_SAMPLE_UUID} AS uuid, s.t AS sample_time, "
     "'AWS-S3-STORAGE' AS sku, CAST(NULL AS VARCHAR) AS user, w.workspace, "
     "round_even(CAST(coalesce(h.bytes, 0) AS DOUBLE) / 1073741824, 6) AS rate "
     "FROM workspaces w CROSS JOIN stamp s LEFT JOIN held h ON h.workspace = w.workspace")
+STORAGE_SAMPLES_SQL = STORAGE_SAMPLES_CTES + " " + STORAGE_SAMPLES_SELECT

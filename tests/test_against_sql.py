@@ -56,6 +56,11 @@ CASES = {
     "monthly_usage_rollup": jobs.MONTHLY_USAGE_ROLLUP_SQL,
     "top_internet_egress_workspaces": jobs.TOP_INTERNET_EGRESS_WORKSPACES_SQL,
     "ledger_drift": jobs.LEDGER_DRIFT_SQL,
+    "register_log_table": jobs.REGISTER_LOG_TABLE_SQL,
+    "ingest_new_log_files": jobs.INGEST_NEW_LOG_FILES_SQL,
+    "read_object_inventory": jobs.READ_OBJECT_INVENTORY_SQL,
+    "write_billing_events": jobs.WRITE_BILLING_EVENTS_SQL,
+    "write_storage_samples": jobs.WRITE_STORAGE_SAMPLES_SQL,
     "late_log_holdback": jobs.LATE_LOG_HOLDBACK_SQL,
     "hourly_access_billing_events": jobs.HOURLY_ACCESS_BILLING_EVENTS_SQL,
     "access_billing_events_strict": jobs.ACCESS_BILLING_EVENTS_STRICT_SQL,
