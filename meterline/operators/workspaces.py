@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import string
+import weakref
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterline.operators import checks_sql as _sql
-from meterline.session import broadcast_if_small
+from meterline.session import DEFAULT_BROADCAST_ROWS
 
 
 def read_access_points(pages: DataFrame) -> DataFrame:
@@ -60,17 +61,34 @@ def workspace_set(access_points: DataFrame, bucket: str, name_prefix: str, stric
     return workspace_names(access_points, bucket, name_prefix, strict).select("workspace").distinct()
 
 
+# Size and name lengths of each workspace frame, found with one small aggregate.
+_FACTS: "weakref.WeakKeyDictionary[DataFrame, tuple[int, list[int]]]" = weakref.WeakKeyDictionary()
+
+
+def _facts(workspaces: DataFrame) -> tuple[int, list[int]]:
+    facts = _FACTS.get(workspaces)
+    if facts is None:
+        row = workspaces.agg(F.count("*").alias("n"), F.collect_set(F.length("workspace")).alias("lengths")).first()
+        facts = (row["n"], sorted(row["lengths"]))
+        _FACTS[workspaces] = facts
+    return facts
+
+
 def name_lengths(workspaces: DataFrame) -> list[int]:
     """Distinct workspace name lengths, for prefix-candidate joins.
 
     Bounded by the longest possible access point name, so it is a short list.
     """
-    return sorted(r[0] for r in workspaces.select(F.length("workspace")).distinct().collect())
+    return _facts(workspaces)[1]
 
 
 def workspace_lookup(workspaces: DataFrame) -> DataFrame:
-    """W prepared as the build side of equi-joins on a workspace candidate."""
-    return broadcast_if_small(workspaces.select("workspace"))
+    """W prepared as the build side of equi-joins on a workspace candidate.
+
+    Broadcast when its size is within the broadcast limit, else left to a shuffle join.
+    """
+    lookup = workspaces.select("workspace")
+    return F.broadcast(lookup) if _facts(workspaces)[0] <= DEFAULT_BROADCAST_ROWS else lookup
 
 
 def storage_targets(access_points: DataFrame, bucket: str, name_prefix: str) -> DataFrame:
