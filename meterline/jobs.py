@@ -600,7 +600,7 @@ ALIGN_TO_PERIOD_SQL = _sql.with_ctes(_sql.LOGS_CTE) + (
     "FROM logs WHERE request_ts IS NOT NULL")
 
 ISO_TIMESTAMPS_SQL = (
-    "SELECT t AS last_modified, strftime(u, '%Y-%m-%dT%H:%M:%S') || "
+    "SELECT u AS last_modified, strftime(u, '%Y-%m-%dT%H:%M:%S') || "
     "CASE WHEN microsecond(u) % 1000000 <> 0 THEN '.' || lpad(CAST(microsecond(u) % 1000000 AS VARCHAR), 6, '0') "
     "ELSE '' END || '+00:00' AS iso "
     "FROM (SELECT DISTINCT last_modified AS t, timezone('UTC', last_modified) AS u FROM object_inventory "
@@ -683,7 +683,7 @@ STORAGE_GROWTH_SQL = _sql.with_ctes(
     "series AS (SELECT w.workspace, s.snapshot_time, CAST(coalesce(h.bytes, 0) AS BIGINT) AS bytes "
     "FROM workspaces w CROSS JOIN snaps s LEFT JOIN held h ON h.workspace = w.workspace "
     "AND h.snapshot_time = s.snapshot_time)") + (
-    "SELECT workspace, snapshot_time, bytes, "
+    "SELECT workspace, timezone('UTC', snapshot_time) AS snapshot_time, bytes, "
     "bytes - lag(bytes) OVER (PARTITION BY workspace ORDER BY snapshot_time) AS delta_bytes FROM series")
 
 _SAMPLE_TEXT = "strftime(timezone('UTC', s.snapshot_time), '%Y-%m-%dT%H:%M:%S+00:00')"
@@ -793,16 +793,17 @@ MERGE_BILLING_EVENTS_SQL = _sql.LINES_EVENTS_SQL_PREFIX + (
     ", first_copy AS (SELECT uuid, arg_min({'uuid': uuid, 'event_start': event_start, 'event_end': event_end, "
     "'sku': sku, 'user': \"user\", 'workspace': workspace, 'quantity': quantity, 'written_at': written_at}, "
     "(written_at, quantity)) AS r FROM billing_ledger GROUP BY uuid) "
-    "SELECT r.uuid, r.event_start, r.event_end, r.sku, r.user, r.workspace, r.quantity, r.written_at FROM first_copy "
-    "UNION ALL SELECT e.*, TIMESTAMPTZ '2025-03-01 04:00:00+00' AS written_at FROM events e "
+    "SELECT r.uuid, r.event_start, r.event_end, r.sku, r.user, r.workspace, r.quantity, "
+    "timezone('UTC', r.written_at) AS written_at FROM first_copy "
+    "UNION ALL SELECT e.*, TIMESTAMP '2025-03-01 04:00:00' AS written_at FROM events e "
     "WHERE NOT EXISTS (SELECT 1 FROM billing_ledger b WHERE b.uuid = e.uuid)")
 
 RESTATE_PERIODS_SQL = _sql.LINES_EVENTS_SQL_PREFIX + (
     ", restated AS (SELECT * FROM (VALUES ('2025-02-10T00:00:00+00:00'), ('2025-02-11T00:00:00+00:00'), "
     "('2025-02-12T00:00:00+00:00')) t(s)) "
-    "SELECT uuid, event_start, event_end, sku, \"user\", workspace, quantity, written_at FROM billing_ledger "
-    "WHERE event_start NOT IN (SELECT s FROM restated) "
-    "UNION ALL SELECT e.*, TIMESTAMPTZ '2025-03-01 04:00:00+00' AS written_at FROM events e "
+    "SELECT uuid, event_start, event_end, sku, \"user\", workspace, quantity, timezone('UTC', written_at) AS written_at "
+    "FROM billing_ledger WHERE event_start NOT IN (SELECT s FROM restated) "
+    "UNION ALL SELECT e.*, TIMESTAMP '2025-03-01 04:00:00' AS written_at FROM events e "
     "WHERE e.event_start IN (SELECT s FROM restated)")
 
 CATCH_UP_BACKFILL_SQL = _sql.LINES_EVENTS_SQL_PREFIX + (
@@ -811,7 +812,7 @@ CATCH_UP_BACKFILL_SQL = _sql.LINES_EVENTS_SQL_PREFIX + (
     "/ 86400.0) AS INTEGER)) AS k FROM events e WHERE NOT EXISTS (SELECT 1 FROM billed_pairs b "
     "WHERE b.workspace = e.workspace AND b.event_start = e.event_start)) "
     "SELECT uuid, event_start, event_end, sku, \"user\", workspace, quantity, "
-    "timezone('UTC', TIMESTAMPTZ '2025-02-22 04:00:00+00' + k * INTERVAL 1 DAY) AS billed_as_of FROM due WHERE k <= 7")
+    "TIMESTAMP '2025-02-22 04:00:00' + k * INTERVAL 1 DAY AS billed_as_of FROM due WHERE k <= 7")
 
 _CYCLE_SAMPLE_UUID = _sql.uuid5_dns_sql("w.workspace || '-AWS-S3-STORAGE-' || s.t")
 METERING_CYCLE_SQL = _sql.LINES_EVENTS_SQL_PREFIX + (
@@ -834,7 +835,8 @@ INGEST_NEW_LOG_FILES_SQL = _sql.with_ctes(_sql.PARSED_LINES_CTE) + (
     "WHERE delivered_at > TIMESTAMPTZ '2025-02-20 00:00:00+00'")
 
 READ_OBJECT_INVENTORY_SQL = (
-    "SELECT DISTINCT snapshot_time, bucket, key, size, last_modified, storage_class FROM object_inventory")
+    "SELECT DISTINCT timezone('UTC', snapshot_time) AS snapshot_time, bucket, key, size, "
+    "timezone('UTC', last_modified) AS last_modified, storage_class FROM object_inventory")
 
 WRITE_BILLING_EVENTS_SQL = _sql.LINES_EVENTS_SQL_PREFIX + (
     "SELECT *, CAST(substr(event_start, 1, 10) AS DATE) AS event_date FROM events")

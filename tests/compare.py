@@ -15,7 +15,8 @@ TABLES = ["log_lines", "access_logs", "access_point_pages", "object_inventory",
 
 def duck(folder: Path, sql: str):
     con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
+    # A zone other than UTC, so the statements must not depend on the session zone.
+    con.execute("SET TimeZone = 'America/New_York'")
     for t in TABLES:
         path = folder / f"{t}.parquet"
         if path.exists():
