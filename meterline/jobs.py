@@ -844,3 +844,19 @@ WRITE_BILLING_EVENTS_SQL = _sql.LINES_EVENTS_SQL_PREFIX + (
 WRITE_STORAGE_SAMPLES_SQL = storage.STORAGE_SAMPLES_CTES + (
     ", samples AS (" + storage.STORAGE_SAMPLES_SELECT + ") "
     "SELECT *, CAST(substr(sample_time, 1, 10) AS DATE) AS sample_date FROM samples")
+
+BILLING_MODE_DIFFERENCES_SQL = (
+    "SELECT coalesce(d.workspace, s.workspace) AS workspace, coalesce(d.event_start, s.event_start) AS event_start, "
+    "coalesce(d.sku, s.sku) AS sku, d.quantity AS default_quantity, s.quantity AS strict_quantity "
+    f"FROM ({ACCESS_BILLING_EVENTS_SQL}) d FULL OUTER JOIN ({ACCESS_BILLING_EVENTS_STRICT_SQL}) s "
+    "ON d.workspace = s.workspace AND d.event_start = s.event_start AND d.sku = s.sku "
+    "WHERE d.quantity IS DISTINCT FROM s.quantity")
+
+STREAM_INGEST_ACCESS_LOGS_SQL = PARSE_ACCESS_LOGS_SQL
+
+STREAM_ACCESS_BILLING_EVENTS_SQL = LATE_LOG_HOLDBACK_SQL
+
+STREAM_USAGE_WINDOWS_SQL = _sql.events_sql_prefix(
+    periods_cte=_sql.DAY_WINDOWS_CTE, placed_cte=_sql.TIME_ONLY_PLACED_CTE) + (
+    "SELECT workspace, interval_start AS window_start, interval_end AS window_end, sku, quantity FROM usage "
+    "WHERE sku <> 'AWS-S3-API-CALLS' OR quantity > 0")

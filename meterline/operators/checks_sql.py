@@ -235,3 +235,14 @@ HOURLY_PERIODS_CTE = """periods AS (
   SELECT TIMESTAMP '2025-02-01' + k * INTERVAL 1 HOUR AS interval_start,
          TIMESTAMP '2025-02-01' + (k + 1) * INTERVAL 1 HOUR AS interval_end
   FROM range(672) t(k))"""
+
+# Placement in half-open periods by request time alone, with no folder rule.
+TIME_ONLY_PLACED_CTE = """placed AS (
+  SELECT c.*, p.interval_start, p.interval_end FROM credits c JOIN periods p
+    ON c.request_ts >= p.interval_start AND c.request_ts < p.interval_end)"""
+
+# Day windows from 2025-01-01 covering every request time of the tables.
+DAY_WINDOWS_CTE = """periods AS (
+  SELECT TIMESTAMP '2025-01-01' + k * INTERVAL 1 DAY AS interval_start,
+         TIMESTAMP '2025-01-01' + (k + 1) * INTERVAL 1 DAY AS interval_end
+  FROM range(120) t(k))"""

@@ -56,6 +56,7 @@ CASES = {
     "monthly_usage_rollup": jobs.MONTHLY_USAGE_ROLLUP_SQL,
     "top_internet_egress_workspaces": jobs.TOP_INTERNET_EGRESS_WORKSPACES_SQL,
     "ledger_drift": jobs.LEDGER_DRIFT_SQL,
+    "billing_mode_differences": jobs.BILLING_MODE_DIFFERENCES_SQL,
     "register_log_table": jobs.REGISTER_LOG_TABLE_SQL,
     "ingest_new_log_files": jobs.INGEST_NEW_LOG_FILES_SQL,
     "read_object_inventory": jobs.READ_OBJECT_INVENTORY_SQL,
