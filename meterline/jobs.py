@@ -860,3 +860,11 @@ STREAM_USAGE_WINDOWS_SQL = _sql.events_sql_prefix(
     periods_cte=_sql.DAY_WINDOWS_CTE, placed_cte=_sql.TIME_ONLY_PLACED_CTE) + (
     "SELECT workspace, interval_start AS window_start, interval_end AS window_end, sku, quantity FROM usage "
     "WHERE sku <> 'AWS-S3-API-CALLS' OR quantity > 0")
+
+FORMAT_STORAGE_SAMPLES_SQL = storage.STORAGE_SAMPLES_CTES + " " + storage.STORAGE_SAMPLES_SELECT.replace(
+    "LEFT JOIN held h", "JOIN held h")
+
+UNCLASSIFIABLE_ADDRESSES_SQL = _sql.with_ctes(
+    _sql.address_cte("addrs", "(SELECT DISTINCT remoteip AS text FROM access_logs WHERE remoteip <> '-')")) + (
+    "SELECT l.remoteip, CAST(count(*) AS BIGINT) AS n_rows FROM access_logs l JOIN addrs a ON a.text = l.remoteip "
+    "WHERE a.family IS NULL GROUP BY l.remoteip")

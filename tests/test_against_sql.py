@@ -56,6 +56,8 @@ CASES = {
     "monthly_usage_rollup": jobs.MONTHLY_USAGE_ROLLUP_SQL,
     "top_internet_egress_workspaces": jobs.TOP_INTERNET_EGRESS_WORKSPACES_SQL,
     "ledger_drift": jobs.LEDGER_DRIFT_SQL,
+    "format_storage_samples": jobs.FORMAT_STORAGE_SAMPLES_SQL,
+    "unclassifiable_addresses": jobs.UNCLASSIFIABLE_ADDRESSES_SQL,
     "billing_mode_differences": jobs.BILLING_MODE_DIFFERENCES_SQL,
     "register_log_table": jobs.REGISTER_LOG_TABLE_SQL,
     "ingest_new_log_files": jobs.INGEST_NEW_LOG_FILES_SQL,
