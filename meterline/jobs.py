@@ -86,7 +86,7 @@ def _totals(t: Tables, grid: bool) -> DataFrame:
 
 
 def _classifier(t: Tables) -> egress.EgressClassifier:
-    return egress.EgressClassifier(t.ip_ranges, t.settings.home_region)
+    return egress.classifier_for(t.ip_ranges, t.settings.home_region)
 
 
 # Sources and parsing
@@ -473,9 +473,7 @@ def storage_sample_series(spark: SparkSession, folder: str) -> DataFrame:
     """One sample per workspace per snapshot, appended to a sample sink; rerunning adds nothing."""
     t = Tables(spark, folder)
     series = storage.storage_sample_series(t.object_inventory, t.workspaces(), t.settings.bucket)
-    path = fresh_dir(spark, "storage-samples")
-    sinks.write_storage_samples(series, path)
-    return sinks.write_storage_samples(series, path).drop("sample_date")
+    return sinks.write_storage_samples(series, fresh_dir(spark, "storage-samples")).drop("sample_date")
 
 
 def storage_growth(spark: SparkSession, folder: str) -> DataFrame:

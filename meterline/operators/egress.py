@@ -9,7 +9,7 @@ check, never a nested loop over all ranges.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meterline.functions.ip import IPV4, IPV6, dec, previous_position, with_address, with_address_text, with_prefix_block
@@ -142,3 +142,34 @@ def unclassifiable_addresses(logs: DataFrame) -> DataFrame:
         F.count("*").alias("n_rows"))
     parsed = with_address(counts, "remoteip", "__ip")
     return parsed.where(F.col("__ip_family").isNull()).select("remoteip", "n_rows")
+
+
+# Classifiers built in this process, per session, published-list version and home region.
+_CLASSIFIERS: dict[tuple, EgressClassifier] = {}
+
+
+def _file_versions(spark: SparkSession, files: list[str]) -> tuple:
+    """(path, modification time) of each file, so a replaced list is a new version."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    versions = []
+    for f in sorted(files):
+        path = jvm.org.apache.hadoop.fs.Path(f)
+        versions.append((f, path.getFileSystem(conf).getFileStatus(path).getModificationTime()))
+    return tuple(versions)
+
+
+def classifier_for(ip_ranges: DataFrame, home_region: str) -> EgressClassifier:
+    """The classifier of a published range list, built once per version of its files.
+
+    The list is small and read by every billing job; its flattened runs stay
+    cached in the session.  A list not read from files is classified afresh.
+    """
+    files = ip_ranges.inputFiles()
+    if not files:
+        return EgressClassifier(ip_ranges, home_region)
+    spark = ip_ranges.sparkSession
+    key = (id(spark), home_region, ip_ranges.semanticHash(), _file_versions(spark, files))
+    if key not in _CLASSIFIERS:
+        _CLASSIFIERS[key] = EgressClassifier(ip_ranges, home_region)
+    return _CLASSIFIERS[key]

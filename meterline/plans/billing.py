@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterline.operators.attribution import credit_requests
-from meterline.operators.egress import EgressClassifier
+from meterline.operators.egress import EgressClassifier, classifier_for
 from meterline.operators.events import format_billing_events
 from meterline.operators.periods import Periods, assign_periods, billing_grid
 from meterline.operators.usage import (
@@ -85,7 +85,7 @@ def usage_from_logs(logs: DataFrame, workspaces: DataFrame, ip_ranges: DataFrame
     # so the logs are scanned once and a lost executor does not rescan them.
     shared_dir(logs.sparkSession)
     totals = usage_totals(metered, grid, strict=rules.strict).checkpoint()
-    return usage_from_totals(totals, EgressClassifier(ip_ranges, settings.home_region))
+    return usage_from_totals(totals, classifier_for(ip_ranges, settings.home_region))
 
 
 def billing_events_from_logs(logs: DataFrame, workspaces: DataFrame, ip_ranges: DataFrame, periods: Periods,

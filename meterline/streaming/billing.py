@@ -17,7 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterline.operators.egress import EgressClassifier
+from meterline.operators.egress import classifier_for
 from meterline.operators.events import format_billing_events
 from meterline.operators.periods import Periods, billing_grid
 from meterline.operators.usage import PERIOD_KEY, usage_totals
@@ -41,7 +41,7 @@ class StreamingBilling:
                  settings: MeteringSettings, paths: StreamPaths):
         self.spark, self.workspaces, self.periods, self.settings, self.paths = spark, workspaces, periods, settings, paths
         self.lengths = name_lengths(workspaces)
-        self.classifier = EgressClassifier(ip_ranges, settings.home_region)
+        self.classifier = classifier_for(ip_ranges, settings.home_region)
         self.rules = BillingRules(holdback=settings.delay)
 
     def _partials(self) -> DataFrame | None:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from meterline.functions.units import bytes_to_gib
 from meterline.operators.attribution import credit_requests
-from meterline.operators.egress import EgressClassifier
+from meterline.operators.egress import EgressClassifier, classifier_for
 from meterline.operators.workspaces import name_lengths
 from meterline.settings import SKU_API_CALLS, TRANSFER_SKUS
 from meterline.sources.access_logs import parse_access_logs
@@ -47,7 +47,7 @@ def run_usage_windows(spark: SparkSession, landing: str, workspaces: DataFrame,
                       lateness: timedelta = timedelta(days=7), max_files_per_trigger: int = 1) -> None:
     """Meter every file now in ``landing``, updating window totals under ``out``, then stop."""
     lengths = name_lengths(workspaces)
-    classifier = EgressClassifier(ip_ranges, home_region)
+    classifier = classifier_for(ip_ranges, home_region)
     lines = read_landing_stream(spark, landing, max_files_per_trigger)
     logs = parse_access_logs(lines).where(F.col("request_ts").isNotNull()).select(
         "key", "request_uri", "remoteip", "bytessent", "request_ts")
