@@ -55,6 +55,8 @@ class Tables:
         self.spark, self.folder, self.settings = spark, folder, settings
 
     def __getattr__(self, name: str) -> DataFrame:
+        if name.startswith("_"):
+            raise AttributeError(name)
         table = read_table(self.spark, self.folder, name)
         return spread_small_input(table) if name in FACT_TABLES else table
 
