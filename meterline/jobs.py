@@ -868,3 +868,7 @@ UNCLASSIFIABLE_ADDRESSES_SQL = _sql.with_ctes(
     _sql.address_cte("addrs", "(SELECT DISTINCT remoteip AS text FROM access_logs WHERE remoteip <> '-')")) + (
     "SELECT l.remoteip, CAST(count(*) AS BIGINT) AS n_rows FROM access_logs l JOIN addrs a ON a.text = l.remoteip "
     "WHERE a.family IS NULL GROUP BY l.remoteip")
+
+APPROX_DISTINCT_CLIENTS_SQL = _sql.BILLING_CTES + (
+    "SELECT workspace, interval_start, CAST(count(DISTINCT remoteip) AS DOUBLE) AS approx_clients FROM placed "
+    "WHERE rule = 'key' AND remoteip <> '-' GROUP BY ALL")

@@ -46,8 +46,14 @@ def monthly_usage_rollup(events: DataFrame) -> DataFrame:
         F.sum("quantity").alias("quantity"), F.count("*").alias("n_events"))
 
 
-def approx_distinct_clients(metered: DataFrame, relative_error: float = 0.01) -> DataFrame:
-    """Estimated distinct client addresses per workspace and period (HyperLogLog++)."""
+def approx_distinct_clients(metered: DataFrame) -> DataFrame:
+    """Distinct client addresses per workspace and period, for monitoring.
+
+    A sketch (HyperLogLog++) can be off by one on a group of a few addresses,
+    which is more than 5% there, so the count is exact instead: distinct
+    (workspace, period, address) rows, combined map-side, then counted per
+    group.  It shuffles like the billing aggregate by address, no more.
+    """
     rows = metered.where(F.col("by_key") & F.col("remoteip").isNotNull() & (F.col("remoteip") != "-"))
-    return rows.groupBy("workspace", "interval_start").agg(
-        F.approx_count_distinct("remoteip", relative_error).cast("double").alias("approx_clients"))
+    distinct = rows.select("workspace", "interval_start", "remoteip").distinct()
+    return distinct.groupBy("workspace", "interval_start").agg(F.count("*").cast("double").alias("approx_clients"))

@@ -56,6 +56,7 @@ CASES = {
     "monthly_usage_rollup": jobs.MONTHLY_USAGE_ROLLUP_SQL,
     "top_internet_egress_workspaces": jobs.TOP_INTERNET_EGRESS_WORKSPACES_SQL,
     "ledger_drift": jobs.LEDGER_DRIFT_SQL,
+    "approx_distinct_clients": jobs.APPROX_DISTINCT_CLIENTS_SQL,
     "format_storage_samples": jobs.FORMAT_STORAGE_SAMPLES_SQL,
     "unclassifiable_addresses": jobs.UNCLASSIFIABLE_ADDRESSES_SQL,
     "billing_mode_differences": jobs.BILLING_MODE_DIFFERENCES_SQL,
@@ -82,3 +83,23 @@ def test_job_matches_sql(spark, data_dir, name, folder):
     cols, expected = duck(data_dir / folder, CASES[name])
     assert cols == df.columns
     assert_same_bag(rows_of(df), expected, f"{name}@{folder}")
+
+
+# Exact distinct client addresses per workspace and day, to bound the estimates.
+EXACT_CLIENTS_SQL = (
+    attribution.ASSIGN_PERIODS_SQL.replace(
+        "SELECT workspace, rule, requestid, request_ts, remoteip, bytessent, log_date, interval_start, interval_end "
+        "FROM placed",
+        "SELECT workspace, interval_start, count(DISTINCT remoteip) AS n FROM placed "
+        "WHERE rule = 'key' AND remoteip <> '-' GROUP BY ALL"))
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_approx_distinct_clients_within_five_percent(spark, data_dir, folder):
+    got = {(r.workspace, r.interval_start): r.approx_clients
+           for r in jobs.approx_distinct_clients(spark, str(data_dir / folder)).collect()}
+    _, exact = duck(data_dir / folder, EXACT_CLIENTS_SQL)
+    assert len(got) == len(exact)
+    for workspace, start, n in exact:
+        estimate = got[(workspace, start)]
+        assert abs(estimate - n) <= 0.05 * n, (workspace, start, estimate, n)
