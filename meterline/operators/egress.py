@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meterline.functions.ip import IPV4, IPV6, dec, previous_position, with_address, with_address_text, with_prefix_block
+from meterline.operators import checks_sql as _sql
 from meterline.session import broadcast_if_small
 from meterline.settings import EGRESS_INTERNET, EGRESS_INTERREGION, EGRESS_REGION
 
@@ -173,3 +174,48 @@ def classifier_for(ip_ranges: DataFrame, home_region: str) -> EgressClassifier:
     if key not in _CLASSIFIERS:
         _CLASSIFIERS[key] = EgressClassifier(ip_ranges, home_region)
     return _CLASSIFIERS[key]
+
+
+# What flatten_ip_ranges returns, in DuckDB SQL: elementary pieces between block
+# edges, labelled by the blocks covering their first address, then merged.
+_MAX_POSITION = ("(CASE WHEN family = 'ipv4' THEN CAST(4294967295 AS UHUGEINT) "
+        "ELSE CAST(340282366920938463463374607431768211455 AS UHUGEINT) END)")
+_WIDTH = "(CASE WHEN family = 'ipv4' THEN 32 ELSE 128 END)"
+
+
+def _address_text_ctes(src: str, col: str, out: str, name: str) -> str:
+    groups = ", ".join(f"printf('%x', CAST(({col} >> {112 - 16 * i}) & 65535 AS INTEGER))" for i in range(8))
+    flags = " || ".join(f"CASE WHEN (({col} >> {112 - 16 * i}) & 65535) = 0 THEN '1' ELSE '0' END" for i in range(8))
+    quad = " || '.' || ".join(f"CAST(CAST(({col} >> {24 - 8 * i}) & 255 AS INTEGER) AS VARCHAR)" for i in range(4))
+    run = " ".join(f"WHEN contains({name}_flags, '{'1' * k}') THEN {k}" for k in range(8, 1, -1))
+    return f"""{name}_a AS (SELECT *, [{groups}] AS {name}_g, {flags} AS {name}_flags, {quad} AS {name}_quad FROM {src}),
+{name}_b AS (SELECT *, CASE {run} END AS {name}_run FROM {name}_a),
+{name} AS (SELECT *, CASE WHEN family = 'ipv4' THEN {name}_quad
+                           WHEN {name}_run IS NULL THEN array_to_string({name}_g, ':')
+                           ELSE array_to_string(list_slice({name}_g, 1, instr({name}_flags, repeat('1', {name}_run)) - 1), ':')
+                                || '::' || array_to_string(list_slice({name}_g, instr({name}_flags, repeat('1', {name}_run))
+                                + {name}_run, 8), ':') END AS {out} FROM {name}_b)"""
+
+
+
+FLATTEN_IP_RANGES_SQL = _sql.with_ctes(
+    _sql.PREFIXES_CTE,
+    f"""blocks AS (
+  SELECT family, (value >> sh) << sh AS s, ((value >> sh) << sh) + CASE WHEN sh = 128 THEN {_MAX_POSITION} ELSE (CAST(1 AS UHUGEINT) << sh) - 1 END AS l,
+         region = '{_sql._S.home_region}' AS home
+  FROM (SELECT *, CAST({_WIDTH} - bits AS UHUGEINT) AS sh FROM prefixes))""",
+    f"""points AS (SELECT family, s AS p FROM blocks UNION SELECT family, l + 1 AS p FROM blocks WHERE l < {_MAX_POSITION})""",
+    f"""pieces AS (SELECT family, p AS a, coalesce(lead(p) OVER (PARTITION BY family ORDER BY p) - 1, {_MAX_POSITION}) AS b FROM points)""",
+    """labeled AS (
+  SELECT x.family, x.a, x.b,
+         CASE WHEN bool_or(k.home) THEN 'REGION' WHEN count(k.family) > 0 THEN 'INTERREGION' END AS egress_class
+  FROM pieces x LEFT JOIN blocks k ON k.family = x.family AND k.s <= x.a AND x.a <= k.l GROUP BY ALL)""",
+    """islands AS (
+  SELECT *, sum(CASE WHEN prev_class IS DISTINCT FROM egress_class OR prev_b + 1 <> a THEN 1 ELSE 0 END)
+              OVER (PARTITION BY family ORDER BY a) AS island
+  FROM (SELECT *, lag(egress_class) OVER w AS prev_class, lag(b) OVER w AS prev_b FROM labeled
+        WHERE egress_class IS NOT NULL WINDOW w AS (PARTITION BY family ORDER BY a)))""",
+    """merged AS (SELECT family, egress_class, min(a) AS first, max(b) AS last FROM islands GROUP BY family, egress_class, island)""",
+    _address_text_ctes("merged", "first", "first_address", "ft"),
+    _address_text_ctes("ft", "last", "last_address", "lt"),
+) + "SELECT family, first_address, last_address, egress_class FROM lt"

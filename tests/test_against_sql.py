@@ -4,7 +4,7 @@ import pytest
 
 from compare import assert_same_bag, duck, rows_of
 from meterline import jobs
-from meterline.operators import attribution, periods, usage, workspaces
+from meterline.operators import attribution, egress, periods, usage, workspaces
 from meterline.plans import storage
 
 CASES = {
@@ -56,6 +56,7 @@ CASES = {
     "monthly_usage_rollup": jobs.MONTHLY_USAGE_ROLLUP_SQL,
     "top_internet_egress_workspaces": jobs.TOP_INTERNET_EGRESS_WORKSPACES_SQL,
     "ledger_drift": jobs.LEDGER_DRIFT_SQL,
+    "flatten_ip_ranges": egress.FLATTEN_IP_RANGES_SQL,
     "approx_distinct_clients": jobs.APPROX_DISTINCT_CLIENTS_SQL,
     "format_storage_samples": jobs.FORMAT_STORAGE_SAMPLES_SQL,
     "unclassifiable_addresses": jobs.UNCLASSIFIABLE_ADDRESSES_SQL,
