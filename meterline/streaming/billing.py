@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,7 +48,7 @@ class StreamingBilling:
     def _partials(self) -> DataFrame | None:
         try:
             return self.spark.read.parquet(self.paths.partials)
-        except Exception as err:
+        except AnalysisException as err:
             if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
                 return None
             raise
@@ -57,6 +58,8 @@ class StreamingBilling:
         metered = metered_requests(logs, self.workspaces, self.periods, self.rules, self.lengths)
         totals = usage_totals(metered, None).withColumn(
             "newest_delivery", F.lit(None).cast("timestamp"))
+        # One extra row per batch carries its newest delivery time: how far the
+        # stream has got, which decides the periods that have closed.
         newest = lines.agg(F.max("delivered_at").alias("t"))
         marker = newest.select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in totals.schema.fields
                                  if f.name != "newest_delivery"], F.col("t").alias("newest_delivery"))
