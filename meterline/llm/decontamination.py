@@ -42,8 +42,7 @@ class ApproximateFinder:
         self.automaton = ahocorasick.Automaton()
         for piece, places in pieces.items():
             self.automaton.add_word(piece, (len(piece), places))
-        if pieces:
-            self.automaton.make_automaton()
+        self.automaton.make_automaton()
 
     def distance(self, item: int, text: str) -> int:
         """The least edit distance between an item and any part of ``text``."""
@@ -68,7 +67,7 @@ class ApproximateFinder:
         """The items in a normalised text, by id, with their least distance."""
         found: dict[int, int] = {}
         seen = set()
-        for end, (length, places) in self.automaton.iter(text):
+        for end, (length, places) in self.automaton.iter(text) if self.items else ():
             for item, offset in places:
                 start = end + 1 - length - offset
                 if (item, start) in seen:

@@ -29,7 +29,8 @@ def word_hashes(text: str | None) -> list[int]:
 
 def sigmoid(x: np.ndarray) -> np.ndarray:
     """The logistic function."""
-    return 1 / (1 + np.exp(-np.clip(x, -35, 35)))
+    with np.errstate(over="ignore"):
+        return 1 / (1 + np.exp(-x))
 
 
 @dataclass(frozen=True)
@@ -68,20 +69,53 @@ def sample_graded(docs: DataFrame, grades: DataFrame, max_rows: int) -> DataFram
     return texts.select("grade", "text").mapInArrow(hashed, "grade int, words binary")
 
 
+def fit_weights(
+    grade: np.ndarray, owner: np.ndarray, column: np.ndarray, penalty: float, steps: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Weights of the columns and thresholds of the grades, by accelerated proximal gradient.
+
+    Row ``owner[i]`` holds word ``column[i]``.  Each step goes down the
+    likelihood and then shrinks the weights towards zero.
+    """
+    rows, words, levels = len(grade), column.max(initial=-1) + 1, np.arange(grade.max())
+    above = grade[:, None] > levels
+    share = np.clip(above.mean(axis=0), 1e-4, 1 - 1e-4)
+    thresholds = -np.log(share / (1 - share))
+    weights = np.zeros(words)
+    ahead, ahead_thresholds, momentum = weights, thresholds, 1.0
+    # Frequent words step less: a diagonal bound on the curvature keeps it stable.
+    reach = np.bincount(owner, minlength=rows) + 1.0
+    rate = 4 * rows / np.maximum(np.bincount(column, reach[owner], words), 1) / len(levels)
+    for _ in range(steps):
+        total = np.bincount(owner, ahead[column], rows)
+        error = sigmoid(total[:, None] - ahead_thresholds) - above
+        slope = np.bincount(column, error.sum(axis=1)[owner], words) / rows
+        moved = ahead - rate * slope
+        new = np.sign(moved) * np.maximum(np.abs(moved) - rate * penalty, 0)
+        new_thresholds = np.maximum.accumulate(ahead_thresholds + 4 / reach.mean() * error.mean(axis=0))
+        following = (1 + np.sqrt(1 + 4 * momentum**2)) / 2
+        ahead = new + (momentum - 1) / following * (new - weights)
+        ahead_thresholds = new_thresholds + (momentum - 1) / following * (new_thresholds - thresholds)
+        weights, thresholds, momentum = new, new_thresholds, following
+    return weights, np.sort(thresholds)
+
+
 def fit_severity(
     docs: DataFrame,
     grades: DataFrame,
     max_rows: int = 12_000,
     min_documents: int = 5,
-    penalty: float = 0.15,
-    steps: int = 400,
+    penalty: float = 0.6,
+    steps: int = 300,
 ) -> SeverityModel:
     """Fit a :class:`SeverityModel` to ``grades`` (``doc_id``, ``grade`` from 0 up).
 
     The model sees at most ``max_rows`` documents and words of at least
     ``min_documents`` of them.  ``penalty``, divided by the root of their number,
-    is the L1 penalty on a weight.  Rows without a grade or ``doc_id`` are left out;
-    with fewer than two grades every document gets severity 0.
+    is the L1 penalty that chooses the words; their weights are then fitted anew
+    with a hundredth of it, so that the choice does not flatten them.  Rows
+    without a grade or ``doc_id`` are left out; with fewer than two grades every
+    document gets severity 0.
     """
     rows = sample_graded(docs, grades, max_rows).collect()
     grade = np.array([row["grade"] for row in rows], dtype=int)
@@ -90,35 +124,15 @@ def fit_severity(
     words = [np.frombuffer(row["words"], "<u4") for row in rows]
     owner = np.repeat(np.arange(len(rows)), [len(x) for x in words])
     known, column, held = np.unique(np.concatenate(words), return_inverse=True, return_counts=True)
-    frequent = held >= min_documents
-    use = frequent[column]
-    owner, column = owner[use], (np.cumsum(frequent) - 1)[column[use]]
-    known = known[frequent]
-
-    # Accelerated proximal gradient: a step down the likelihood, then the L1 shrink.
-    levels = np.arange(grade.max())
-    shrink = penalty / np.sqrt(len(rows))
-    above = grade[:, None] > levels
-    share = np.clip(above.mean(axis=0), 1e-4, 1 - 1e-4)
-    thresholds = -np.log(share / (1 - share))
-    weights = np.zeros(len(known))
-    ahead, ahead_thresholds, momentum = weights, thresholds, 1.0
-    # Frequent words step less: a diagonal bound on the curvature keeps it stable.
-    reach = np.bincount(owner, minlength=len(rows)).astype(float)
-    rate = 4 * len(rows) / np.maximum(np.bincount(column, reach[owner], len(known)), 1) / len(levels)
-    for _ in range(steps):
-        total = np.bincount(owner, ahead[column], len(rows))
-        error = sigmoid(total[:, None] - ahead_thresholds) - above
-        slope = np.bincount(column, error.sum(axis=1)[owner], len(known)) / len(rows)
-        moved = ahead - rate * slope
-        new = np.sign(moved) * np.maximum(np.abs(moved) - rate * shrink, 0)
-        new_thresholds = np.maximum.accumulate(ahead_thresholds + error.mean(axis=0))
-        following = (1 + np.sqrt(1 + 4 * momentum**2)) / 2
-        ahead = new + (momentum - 1) / following * (new - weights)
-        ahead_thresholds = new_thresholds + (momentum - 1) / following * (new_thresholds - thresholds)
-        weights, thresholds, momentum = new, new_thresholds, following
-    kept = np.flatnonzero(weights)
-    return SeverityModel(dict(zip(known[kept].tolist(), weights[kept].tolist())), np.sort(thresholds))
+    kept, thresholds = held >= min_documents, np.zeros(0)
+    for shrink in (penalty, penalty / 100):
+        use = kept[column]
+        weights = np.zeros(len(known))
+        weights[kept], thresholds = fit_weights(
+            grade, owner[use], (np.cumsum(kept) - 1)[column[use]], shrink / np.sqrt(len(rows)), steps
+        )
+        kept = weights != 0
+    return SeverityModel(dict(zip(known[kept].tolist(), weights[kept].tolist())), thresholds)
 
 
 def score_severity(docs: DataFrame, model: SeverityModel) -> DataFrame:
