@@ -18,11 +18,11 @@ from meterline.functions import timefmt, units
 from meterline.functions.timefmt import iso_utc
 from meterline.operators import attribution, egress, periods as periods_op, usage, workspaces as ws_op
 from meterline.operators import checks_sql as _sql
-from meterline.operators.storage import bucket_objects, latest_snapshot_time
+from meterline.operators.storage import bucket_objects, latest_snapshot_time, snapshot_times
 from meterline.operators.storage import read_object_inventory as dedupe_inventory
 from meterline.plans import audits, billing, cycle, ledger, reports, storage
 from meterline.plans.billing import BillingRules
-from meterline.session import fresh_dir, spread_small_input, use_utc
+from meterline.session import fresh_dir, use_utc
 from meterline.settings import (
     SKU_API_CALLS, SKU_TRANSFER_INTERNET, SKU_TRANSFER_INTERREGION, SKU_TRANSFER_REGION, MeteringSettings,
 )
@@ -45,10 +45,6 @@ CATCH_UP_FIRST_AS_OF = datetime(2025, 2, 22, 4, tzinfo=timezone.utc)
 CATCH_UP_CYCLES = 8
 
 
-# Tables that grow with usage; the others are small dimensions.
-FACT_TABLES = {"log_lines", "access_logs", "object_inventory", "billing_ledger"}
-
-
 class Tables:
     def __init__(self, spark: SparkSession, folder: str, settings: MeteringSettings = SETTINGS):
         use_utc(spark)
@@ -57,8 +53,7 @@ class Tables:
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):
             raise AttributeError(name)
-        table = read_table(self.spark, self.folder, name)
-        return spread_small_input(table) if name in FACT_TABLES else table
+        return read_table(self.spark, self.folder, name)
 
     def access_points(self) -> DataFrame:
         return ws_op.read_access_points(self.access_point_pages)
@@ -121,7 +116,6 @@ def register_log_table(spark: SparkSession, folder: str) -> DataFrame:
     """Store parsed lines as the ``access_log_records`` table by log date; rows per date."""
     path = fresh_dir(spark, "access-log-records")
     lines = Tables(spark, folder).log_lines
-    logs_src.register_log_table(spark, lines, "access_log_records", path)
     table = logs_src.register_log_table(spark, lines, "access_log_records", path)
     return table.groupBy("log_date").agg(F.count("*").alias("n_rows"))
 
@@ -380,12 +374,9 @@ def late_log_holdback(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def write_billing_events(spark: SparkSession, folder: str) -> DataFrame:
-    """Billing events written twice to a fresh sink: one copy per uuid remains."""
+    """Billing events published to a fresh sink, one copy per uuid."""
     t = Tables(spark, folder)
-    events, days = _events(t), t.periods().start_days()
-    path = fresh_dir(spark, "billing-events")
-    sinks.write_billing_events(events, path, days)
-    return sinks.write_billing_events(events, path, days)
+    return sinks.write_billing_events(_events(t), fresh_dir(spark, "billing-events"), t.periods().start_days())
 
 
 def billing_mode_differences(spark: SparkSession, folder: str) -> DataFrame:
@@ -436,6 +427,14 @@ def workspace_usage_report(spark: SparkSession, folder: str) -> DataFrame:
 
 # Storage
 
+def _written_samples(t: Tables, snapshots: list[datetime | None]) -> DataFrame:
+    """Samples at the given snapshots in a fresh sink; the known days spare a pass to find them."""
+    snapshots = [when for when in snapshots if when is not None]
+    series = storage.storage_sample_series(t.object_inventory, t.workspaces(), t.settings.bucket, snapshots)
+    days = sorted({when.date() for when in snapshots})
+    return sinks.write_storage_samples(series, fresh_dir(t.spark, "storage-samples"), days)
+
+
 def attribute_objects(spark: SparkSession, folder: str) -> DataFrame:
     """Objects of the latest snapshot credited to every workspace whose name begins the key."""
     t = Tables(spark, folder)
@@ -455,8 +454,7 @@ def storage_by_workspace(spark: SparkSession, folder: str) -> DataFrame:
 def storage_samples(spark: SparkSession, folder: str) -> DataFrame:
     """Samples at the latest snapshot, written to the storage-sample sink and read back."""
     t = Tables(spark, folder)
-    samples = storage.storage_samples(t.object_inventory, t.workspaces(), t.settings.bucket)
-    return sinks.write_storage_samples(samples, fresh_dir(spark, "storage-samples")).drop("sample_date")
+    return _written_samples(t, [latest_snapshot_time(t.object_inventory)]).drop("sample_date")
 
 
 def storage_samples_strict(spark: SparkSession, folder: str) -> DataFrame:
@@ -474,8 +472,7 @@ def format_storage_samples(spark: SparkSession, folder: str) -> DataFrame:
 def storage_sample_series(spark: SparkSession, folder: str) -> DataFrame:
     """One sample per workspace per snapshot, appended to a sample sink; rerunning adds nothing."""
     t = Tables(spark, folder)
-    series = storage.storage_sample_series(t.object_inventory, t.workspaces(), t.settings.bucket)
-    return sinks.write_storage_samples(series, fresh_dir(spark, "storage-samples")).drop("sample_date")
+    return _written_samples(t, snapshot_times(t.object_inventory)).drop("sample_date")
 
 
 def storage_growth(spark: SparkSession, folder: str) -> DataFrame:
@@ -485,12 +482,9 @@ def storage_growth(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def write_storage_samples(spark: SparkSession, folder: str) -> DataFrame:
-    """Storage samples written twice to a fresh sink: one copy per uuid remains."""
+    """Storage samples published to a fresh sink, one copy per uuid."""
     t = Tables(spark, folder)
-    samples = storage.storage_samples(t.object_inventory, t.workspaces(), t.settings.bucket)
-    path = fresh_dir(spark, "storage-samples")
-    sinks.write_storage_samples(samples, path)
-    return sinks.write_storage_samples(samples, path)
+    return _written_samples(t, [latest_snapshot_time(t.object_inventory)])
 
 
 # Ledger

@@ -100,6 +100,10 @@ def _bucket_bits(blocks: DataFrame) -> tuple[int, int]:
     return bits4, bits6
 
 
+# What a broadcast run of addresses takes: eight fields and a short label.
+RUN_BYTES = 96
+
+
 class EgressClassifier:
     """Classifies address text against published ranges for one home region."""
 
@@ -121,7 +125,8 @@ class EgressClassifier:
             F.col("egress_class").alias("r_class"),
         )
         # A small dimension read by every classification; keep it once built.
-        self.runs = broadcast_if_small(bucketed.cache())
+        bucketed = bucketed.cache()
+        self.runs = broadcast_if_small(bucketed, bucketed.count() * RUN_BYTES)
 
     def classify(self, df: DataFrame, address: str, out: str = "egress_class") -> DataFrame:
         """Add ``out``: REGION, INTERREGION or INTERNET, or null for text that is no address."""

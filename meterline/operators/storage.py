@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from meterline.operators.attribution import attribute_objects
 from meterline.operators.workspaces import name_lengths
+from meterline.session import collect_times, newest_time
 
 
 def read_object_inventory(inventory: DataFrame) -> DataFrame:
@@ -19,11 +20,12 @@ def read_object_inventory(inventory: DataFrame) -> DataFrame:
 
 def snapshot_times(inventory: DataFrame) -> list[datetime]:
     """The distinct snapshot instants, oldest first (one per inventory run, a short list)."""
-    return [r[0] for r in inventory.select("snapshot_time").distinct().orderBy("snapshot_time").collect()]
+    return sorted(collect_times(inventory.select("snapshot_time").distinct(), "snapshot_time"))
 
 
 def latest_snapshot_time(inventory: DataFrame) -> datetime | None:
-    return inventory.agg(F.max("snapshot_time")).first()[0]
+    """The newest snapshot instant, or None for an empty inventory."""
+    return newest_time(inventory, "snapshot_time")
 
 
 def bucket_objects(inventory: DataFrame, bucket: str, snapshots: list[datetime] | None = None) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterline.operators import checks_sql as _sql
-from meterline.session import DEFAULT_BROADCAST_ROWS
+from meterline.session import broadcast_if_small
 
 
 def read_access_points(pages: DataFrame) -> DataFrame:
@@ -61,15 +61,19 @@ def workspace_set(access_points: DataFrame, bucket: str, name_prefix: str, stric
     return workspace_names(access_points, bucket, name_prefix, strict).select("workspace").distinct()
 
 
-# Size and name lengths of each workspace frame, found with one small aggregate.
+# What a broadcast row takes besides its text.
+ROW_BYTES = 32
+
+# Size in bytes and name lengths of each workspace frame, found with one small aggregate.
 _FACTS: "weakref.WeakKeyDictionary[DataFrame, tuple[int, list[int]]]" = weakref.WeakKeyDictionary()
 
 
 def _facts(workspaces: DataFrame) -> tuple[int, list[int]]:
     facts = _FACTS.get(workspaces)
     if facts is None:
-        row = workspaces.agg(F.count("*").alias("n"), F.collect_set(F.length("workspace")).alias("lengths")).first()
-        facts = (row["n"], sorted(row["lengths"]))
+        size = F.sum(F.octet_length("workspace") + ROW_BYTES)
+        row = workspaces.agg(F.coalesce(size, F.lit(0)).alias("size"), F.collect_set(F.length("workspace")).alias("lengths")).first()
+        facts = (row["size"], sorted(row["lengths"]))
         _FACTS[workspaces] = facts
     return facts
 
@@ -88,7 +92,7 @@ def workspace_lookup(workspaces: DataFrame) -> DataFrame:
     Broadcast when its size is within the broadcast limit, else left to a shuffle join.
     """
     lookup = workspaces.select("workspace")
-    return F.broadcast(lookup) if _facts(workspaces)[0] <= DEFAULT_BROADCAST_ROWS else lookup
+    return broadcast_if_small(lookup, _facts(workspaces)[0])
 
 
 def storage_targets(access_points: DataFrame, bucket: str, name_prefix: str) -> DataFrame:

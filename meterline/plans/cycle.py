@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterline.operators.periods import Periods, billing_grid, billing_periods
+from meterline.operators.storage import latest_snapshot_time
 from meterline.operators.workspaces import read_access_points, workspace_set
 from meterline.plans.billing import access_billing_events
 from meterline.plans.ledger import pending_periods
 from meterline.plans.storage import storage_samples
 from meterline.schemas import BILLING_EVENT_COLUMNS, LEDGER_SCHEMA
-from meterline.session import fresh_dir, shared_dir
+from meterline.session import collect_times, fresh_dir, shared_dir
 from meterline.settings import MeteringSettings, utc
 from meterline.sources.sinks import write_billing_events, write_storage_samples
 
@@ -40,9 +41,10 @@ def metering_cycle(lines: DataFrame, pages: DataFrame, ip_ranges: DataFrame, inv
     workspaces = cycle_workspaces(pages, settings)
     periods = backfill_periods(settings)
     events = access_billing_events(lines, workspaces, ip_ranges, periods, settings)
-    samples = storage_samples(inventory, workspaces, settings.bucket)
+    snapshot = latest_snapshot_time(inventory)
+    samples = storage_samples(inventory, workspaces, settings.bucket, snapshot=snapshot)
     billed = write_billing_events(events, billing_sink, periods.start_days())
-    sampled = write_storage_samples(samples, sample_sink)
+    sampled = write_storage_samples(samples, sample_sink, [snapshot.date()] if snapshot else [])
     starts = [s.isoformat() for s in periods.starts()]
     event_rows = billed.where(F.col("event_start").isin(*starts)).select(
         F.lit("event").alias("record"), "uuid", "workspace", "sku", F.col("event_start").alias("start_time"),
@@ -72,12 +74,12 @@ def catch_up_backfill(lines: DataFrame, pages: DataFrame, ip_ranges: DataFrame,
         periods = billing_periods(settings.since, as_of, settings.period, settings.delay)
         current = spark.read.schema(LEDGER_SCHEMA).parquet(ledger_path)
         pending = pending_periods(billing_grid(workspaces, periods, settings.bucket), current)
-        pending_starts = sorted(r[0] for r in pending.select("interval_start").distinct().collect())
+        pending_starts = sorted(collect_times(pending.select("interval_start").distinct(), "interval_start"))
         if not pending_starts:
             continue
         # Bill only the span of pending periods, so only their day folders are read.
         first = pending_starts[0]
-        span = Periods(utc(first), periods.length, int((periods.end - utc(first)) / periods.length))
+        span = Periods(first, periods.length, int((periods.end - first) / periods.length))
         events = access_billing_events(lines, workspaces, ip_ranges, span, settings)
         keyed = events.withColumn("interval_start", F.to_timestamp("event_start"))
         due = keyed.join(pending.select("workspace", "interval_start"), ["workspace", "interval_start"], "left_semi")

@@ -4,14 +4,17 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 CHECKPOINT_DIR_CONF = "spark.checkpoint.dir"
 
-# Largest dimension (in rows) that operators broadcast; above it they shuffle.
-DEFAULT_BROADCAST_ROWS = 2_000_000
+# Largest side of a join that operators broadcast; above it they shuffle.
+BROADCAST_BYTES = 64 * 1024 * 1024
+
+EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 
 
 def use_utc(spark: SparkSession) -> None:
@@ -47,27 +50,25 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Hint a broadcast only when the side is proven small.
+def broadcast_if_small(df: DataFrame, size: int, max_size: int = BROADCAST_BYTES) -> DataFrame:
+    """Hint a broadcast of a side whose measured ``size`` in bytes is within the limit.
 
-    Counting a dimension is one cheap job; a side over ``max_rows`` is left to
-    a shuffle join (and adaptive execution) instead of being broadcast.
+    A larger side is left to a shuffle join, which adaptive execution can still
+    split where a key is frequent.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    return F.broadcast(df) if size <= max_size else df
 
 
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """Spread a fact table read as fewer splits than the cluster has cores.
+def collect_times(df: DataFrame, column: str) -> list[datetime]:
+    """The values of a timestamp column, null left out, as aware UTC datetimes.
 
-    A large table arrives as many file splits and is left alone; a table in
-    one or two big splits would otherwise run its whole first stage (parsing
-    included) in that many tasks.  Filters and column pruning still reach the
-    scan below the repartition.
+    Spark hands timestamps over as naive times in the zone of the driver's
+    machine; microseconds since the epoch are the same everywhere.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    rows = df.select(F.unix_micros(column).alias("t")).where("t is not null").collect()
+    return [EPOCH + timedelta(microseconds=row["t"]) for row in rows]
+
 
+def newest_time(df: DataFrame, column: str) -> datetime | None:
+    """The latest value of a timestamp column as an aware UTC datetime, or None."""
+    return next(iter(collect_times(df.agg(F.max(column).alias("newest")), "newest")), None)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from meterline.functions.timefmt import request_time
 from meterline.schemas import ACCESS_LOG_COLUMNS, ACCESS_LOG_FIELDS, LONG_COLUMNS
+from meterline.session import newest_time
 from meterline.settings import utc
 
 _TOKEN = {"bare": r"([^ ]*)", "bracketed": r"\[([^\]]*)\]", "quoted": r'(-|"[^"]*")'}
@@ -146,12 +147,11 @@ def register_log_table(spark: SparkSession, lines: DataFrame, table: str, path:
 def last_ingested(spark: SparkSession, table_path: str) -> datetime | None:
     """Newest delivery time stored in the ingested log table, or None if it is empty or absent."""
     try:
-        newest = spark.read.parquet(table_path).agg(F.max("delivered_at")).first()[0]
+        return newest_time(spark.read.parquet(table_path), "delivered_at")
     except AnalysisException as err:
         if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
             return None
         raise
-    return utc(newest) if newest is not None else None
 
 
 def ingest_new_log_files(lines: DataFrame, table_path: str, start: datetime) -> tuple[DataFrame, datetime]:
@@ -166,11 +166,11 @@ def ingest_new_log_files(lines: DataFrame, table_path: str, start: datetime) ->
     spark = lines.sparkSession
     cursor = max(filter(None, [utc(start), last_ingested(spark, table_path)]))
     fresh = lines.where(F.col("delivered_at") > F.lit(cursor))
-    newest = fresh.agg(F.max("delivered_at")).first()[0]
+    newest = newest_time(fresh, "delivered_at")
     if newest is None:
         return parse_access_logs(fresh.limit(0)), cursor
     # Bound the batch by the cursor it will record, so files arriving while
     # this runs are left for the next run.
     batch = parse_access_logs(fresh.where(F.col("delivered_at") <= F.lit(newest)), keep=("file_name", "line_no", "delivered_at"))
     batch.write.mode("append").partitionBy("log_date").parquet(table_path)
-    return batch.drop("delivered_at"), utc(newest)
+    return batch.drop("delivered_at"), newest

@@ -3,11 +3,12 @@
 Each micro-batch parses its lines, applies the billing rules with the
 holdback (a line counts only if delivered within the allowance after its
 period ends) and stores its partial per-address totals under its batch id; a
-retried batch rewrites the same folder.  A period closes when lines delivered
-more than the allowance after its end arrive, or when the stream ends; its
-events are then built from the partials, zero-filled for idle workspaces and
-appended to the sink only for ids it does not hold.  So every uuid is written
-at most once, across restarts too.
+retried batch rewrites the same folder.  A period closes at the end of a run
+over the files that arrived, once lines delivered more than the allowance after
+its end are among them, or when the stream ends.  Its events are then built
+from the partials, zero-filled for idle workspaces and appended to the sink
+only for ids it does not hold.  So every uuid is written once, across restarts
+too.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from dataclasses import dataclass
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from meterline.operators.egress import classifier_for
 from meterline.operators.events import format_billing_events
@@ -24,12 +26,16 @@ from meterline.operators.periods import Periods, billing_grid
 from meterline.operators.usage import PERIOD_KEY, usage_totals
 from meterline.operators.workspaces import name_lengths
 from meterline.plans.billing import BillingRules, metered_requests, usage_from_totals
-from meterline.settings import MeteringSettings, utc
+from meterline.session import newest_time
+from meterline.settings import MeteringSettings
 from meterline.sources.access_logs import parse_access_logs
 from meterline.sources.sinks import BILLING_SINK_SCHEMA, read_sink, write_billing_events
 from meterline.streaming.landing import read_landing_stream
 
 
+CLOSED_SCHEMA = StructType([StructField("event_start", StringType())])
+
+
 @dataclass(frozen=True)
 class StreamPaths:
     partials: str
@@ -64,20 +70,19 @@ class StreamingBilling:
         marker = newest.select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in totals.schema.fields
                                  if f.name != "newest_delivery"], F.col("t").alias("newest_delivery"))
         totals.unionByName(marker).write.mode("overwrite").parquet(f"{self.paths.partials}/batch_id={batch_id}")
-        self.emit_closed()
 
     def emit_closed(self, final: bool = False) -> None:
-        """Emit every period that is closed and not yet in the sink."""
+        """Emit every closed period whose events are not yet marked as written in full."""
         partials = self._partials()
         if partials is None:
             return
-        newest = partials.agg(F.max("newest_delivery")).first()[0]
-        billed = {r[0] for r in read_sink(self.spark, self.paths.sink, BILLING_SINK_SCHEMA)
-                  .select("event_start").distinct().collect()}
+        newest = newest_time(partials, "newest_delivery")
+        marks = f"{self.paths.partials}-closed"
+        billed = {row["event_start"] for row in read_sink(self.spark, marks, CLOSED_SCHEMA).collect()}
         due = []
         for k, start in enumerate(self.periods.starts()):
             end = start + self.periods.length
-            closed = final or (newest is not None and utc(newest) > end + self.settings.delay)
+            closed = final or (newest is not None and newest > end + self.settings.delay)
             if closed and start.isoformat() not in billed:
                 due.append(k)
         if not due:
@@ -92,7 +97,10 @@ class StreamingBilling:
         totals = rows.select(*PERIOD_KEY, "via_key", "remoteip", "calls", "bytes").unionByName(zeros).groupBy(
             *PERIOD_KEY, "via_key", "remoteip").agg(F.sum("calls").alias("calls"), F.sum("bytes").alias("bytes"))
         events = format_billing_events(usage_from_totals(totals, self.classifier).usage)
-        write_billing_events(events, self.paths.sink)
+        write_billing_events(events, self.paths.sink, span.start_days())
+        # Marked only now: a write that stopped halfway is completed by the next run.
+        done = [(start.isoformat(),) for start in wanted]
+        self.spark.createDataFrame(done, CLOSED_SCHEMA).write.mode("append").parquet(marks)
 
     def run(self, landing: str, max_files_per_trigger: int = 1, finish: bool = True) -> None:
         """Bill every file now in ``landing``; with ``finish`` the stream ends and all periods close."""
@@ -100,8 +108,8 @@ class StreamingBilling:
         query = (lines.writeStream.foreachBatch(lambda batch, batch_id: self._store_batch(batch, batch_id))
                  .option("checkpointLocation", self.paths.checkpoint).trigger(availableNow=True).start())
         query.awaitTermination()
-        if finish:
-            self.emit_closed(final=True)
+        # Once per run, not per micro-batch: files of one day arrive in any order.
+        self.emit_closed(final=finish)
 
     def events(self) -> DataFrame:
         return read_sink(self.spark, self.paths.sink, BILLING_SINK_SCHEMA).drop("event_date")

@@ -1,77 +1,49 @@
 """Streaming usage in tumbling windows per workspace and SKU.
 
-The stream keeps running totals in Spark's state store, keyed by window,
-workspace and SKU; a watermark on the request time bounds that state.  Each
-micro-batch's changed totals are written under its batch id (rewritten
-whole if the batch is retried), and the current result is the latest total
-per key.
+Each micro-batch stores its own sums per window, workspace and client address
+under its batch id, and a retried batch rewrites them whole.  Reading adds up
+the batches.  Every line counts in its window however late it arrives, and a
+line from a wrong clock touches no other window.
 """
 
 from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterline.functions.units import bytes_to_gib
 from meterline.operators.attribution import credit_requests
-from meterline.operators.egress import EgressClassifier, classifier_for
+from meterline.operators.egress import classifier_for
+from meterline.operators.usage import PERIOD_KEY, usage_totals
 from meterline.operators.workspaces import name_lengths
-from meterline.settings import SKU_API_CALLS, TRANSFER_SKUS
+from meterline.plans.billing import usage_from_totals
 from meterline.sources.access_logs import parse_access_logs
 from meterline.streaming.landing import read_landing_stream
 
-WINDOW_KEY = ["workspace", "window_start", "sku"]
 
-
-def _sku_rows(credited: DataFrame, classifier: EgressClassifier) -> DataFrame:
-    """Per credited row: one call row, and a transfer row for billable key-rule rows."""
-    calls = credited.select("workspace", "request_ts", F.lit(SKU_API_CALLS).alias("sku"),
-                            (F.col("by_key").cast("long") + F.col("by_uri").cast("long")).alias("calls"),
-                            F.lit(None).cast("long").alias("bytes"))
-    billable = credited.where(F.col("by_key") & F.col("remoteip").isNotNull() & (F.col("remoteip") != "-"))
-    classified = classifier.classify(billable.select("workspace", "request_ts", "remoteip", "bytessent"), "remoteip")
-    sku = None
-    for cls, name in TRANSFER_SKUS.items():
-        sku = F.when(F.col("egress_class") == cls, F.lit(name)) if sku is None else sku.when(
-            F.col("egress_class") == cls, F.lit(name))
-    transfer = classified.where(F.col("egress_class").isNotNull()).select(
-        "workspace", "request_ts", sku.alias("sku"), F.lit(None).cast("long").alias("calls"),
-        F.coalesce(F.col("bytessent"), F.lit(0)).alias("bytes"))
-    return calls.unionByName(transfer)
-
-
-def run_usage_windows(spark: SparkSession, landing: str, workspaces: DataFrame, ip_ranges: DataFrame,
-                      home_region: str, out: str, checkpoint: str, period: timedelta = timedelta(days=1),
-                      lateness: timedelta = timedelta(days=7), max_files_per_trigger: int = 1) -> None:
-    """Meter every file now in ``landing``, updating window totals under ``out``, then stop."""
+def run_usage_windows(spark: SparkSession, landing: str, workspaces: DataFrame, out: str, checkpoint: str,
+                      period: timedelta = timedelta(days=1), max_files_per_trigger: int = 1) -> None:
+    """Meter every file now in ``landing``, adding its sums under ``out``, then stop."""
     lengths = name_lengths(workspaces)
-    classifier = classifier_for(ip_ranges, home_region)
-    lines = read_landing_stream(spark, landing, max_files_per_trigger)
-    logs = parse_access_logs(lines).where(F.col("request_ts").isNotNull()).select(
-        "key", "request_uri", "remoteip", "bytessent", "request_ts")
-    rows = _sku_rows(credit_requests(logs, workspaces, lengths), classifier)
-    seconds = int(period.total_seconds())
-    totals = (rows.withWatermark("request_ts", f"{int(lateness.total_seconds())} seconds")
-              .groupBy(F.window("request_ts", f"{seconds} seconds"), "workspace", "sku")
-              .agg(F.sum("calls").alias("calls"), F.sum("bytes").alias("bytes")))
+    window = F.window("request_ts", f"{int(period.total_seconds())} seconds")
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.select(
-            "workspace", F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
-            "sku", F.when(F.col("sku") == SKU_API_CALLS, F.col("calls").cast("double"))
-            .otherwise(bytes_to_gib(F.col("bytes"))).alias("quantity"),
-        ).write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
+    def store_sums(lines: DataFrame, batch_id: int) -> None:
+        logs = parse_access_logs(lines).where(F.col("request_ts").isNotNull()).select(
+            "key", "request_uri", "remoteip", "bytessent",
+            window.start.alias("interval_start"), window.end.alias("interval_end"))
+        sums = usage_totals(credit_requests(logs, workspaces, lengths), None)
+        sums.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
 
-    query = (totals.writeStream.outputMode("update").foreachBatch(write_batch)
+    query = (read_landing_stream(spark, landing, max_files_per_trigger).writeStream.foreachBatch(store_sums)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
 
 
-def read_usage_windows(spark: SparkSession, out: str) -> DataFrame:
-    """The latest total of every (workspace, window, sku) written so far."""
-    updates = spark.read.parquet(out)
-    latest = F.row_number().over(Window.partitionBy(*WINDOW_KEY).orderBy(F.col("batch_id").desc()))
-    return updates.withColumn("__n", latest).where(F.col("__n") == 1).select(
-        "workspace", "window_start", "window_end", "sku", "quantity")
+def read_usage_windows(spark: SparkSession, out: str, ip_ranges: DataFrame, home_region: str) -> DataFrame:
+    """Calls and GiB per (workspace, window, sku) over all batches stored so far."""
+    totals = spark.read.parquet(out).groupBy(*PERIOD_KEY, "via_key", "remoteip").agg(
+        F.sum("calls").alias("calls"), F.sum("bytes").alias("bytes"))
+    usage = usage_from_totals(totals, classifier_for(ip_ranges, home_region)).usage
+    return usage.select("workspace", F.col("interval_start").alias("window_start"),
+                        F.col("interval_end").alias("window_end"), "sku", "quantity")
