@@ -402,6 +402,13 @@ def late_delivery_share(spark: SparkSession, folder: str) -> DataFrame:
     return audits.late_delivery_share(logs, t.periods(), t.settings.delay)
 
 
+def hourly_late_delivery_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Per hour, the share of log lines delivered after the 3-hour allowance, to size hourly billing's holdback."""
+    t = Tables(spark, folder)
+    logs = logs_src.parse_access_logs(t.log_lines, keep=("delivered_at",))
+    return audits.late_delivery_share(logs, t.periods(timedelta(hours=1)), t.settings.delay)
+
+
 def repeated_log_records(spark: SparkSession, folder: str) -> DataFrame:
     """Log lines delivered more than once, which metering counts again."""
     return audits.repeated_log_records(Tables(spark, folder).log_lines)

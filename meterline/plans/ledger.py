@@ -22,7 +22,7 @@ LEDGER_COLUMNS = BILLING_EVENT_COLUMNS + ["written_at"]
 def first_copies(ledger: DataFrame) -> DataFrame:
     """One row per uuid: the earliest written copy, the smallest quantity on a tie.
 
-    A grouped ``min_by`` keeps this a hash aggregate with map-side partials.
+    A grouped ``min_by`` sends one row per uuid and task through the shuffle.
     """
     best = F.min_by(F.struct(*LEDGER_COLUMNS), F.struct("written_at", "quantity"))
     return ledger.groupBy("uuid").agg(best.alias("r")).select(*[F.col(f"r.{c}").alias(c) for c in LEDGER_COLUMNS])
