@@ -39,13 +39,6 @@ def align_to_period(ts: Column, period_seconds: int, origin: datetime = GRID_ORI
     return F.timestamp_micros(F.lit(micros(origin)) + steps.cast("long") * F.lit(step))
 
 
-def floor_to_period(ts: Column, period_seconds: int, origin: datetime = GRID_ORIGIN) -> Column:
-    """Start of the grid period holding ``ts`` (floor division, any side of the origin)."""
-    step = period_seconds * MICROS_PER_SECOND
-    offset = F.unix_micros(ts) - F.lit(micros(origin))
-    return F.timestamp_micros(F.lit(micros(origin)) + F.floor(offset / step).cast("long") * F.lit(step))
-
-
 def iso_utc(ts: Column) -> Column:
     """ISO-8601 text of a UTC instant: ``+00:00`` offset, six fraction digits if non-zero.
 
@@ -55,6 +48,3 @@ def iso_utc(ts: Column) -> Column:
     return F.when(ts.isNull(), F.lit(None).cast("string")).when(
         has_fraction, F.date_format(ts, "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx")
     ).otherwise(F.date_format(ts, "yyyy-MM-dd'T'HH:mm:ssxxx"))
-
-
-

@@ -1,8 +1,8 @@
 """Metering jobs over a folder of tables, one function per job.
 
 Each job takes a Spark session and the folder holding the tables as
-``{name}.parquet`` and returns its result as a DataFrame.  Deployment values
-come from :class:`~meterline.settings.MeteringSettings`; outputs that must be
+``{name}.parquet`` and returns its result as a DataFrame.  Another deployment's
+:class:`~meterline.settings.MeteringSettings` can be given; outputs that must be
 written go to fresh folders under the shared ``spark.checkpoint.dir``.
 """
 
@@ -88,177 +88,181 @@ def _classifier(t: Tables) -> egress.EgressClassifier:
 
 # Sources and parsing
 
-def parse_access_logs(spark: SparkSession, folder: str) -> DataFrame:
-    """Raw log lines to the typed log columns, folder date and request time."""
-    return logs_src.parse_access_logs(Tables(spark, folder).log_lines)
+def parse_access_logs(spark: SparkSession, folder: str, settings: MeteringSettings = SETTINGS) -> DataFrame:
+    """Raw log lines to the typed log columns, folder date and request time.
+
+    The parsed lines are stored, with those that are no records set aside.
+    """
+    records, _ = logs_src.store_log_lines(Tables(spark, folder, settings).log_lines, fresh_dir(spark, "parsed-lines"))
+    return records
 
 
-def rejected_log_lines(spark: SparkSession, folder: str) -> DataFrame:
+def rejected_log_lines(spark: SparkSession, folder: str, settings: MeteringSettings = SETTINGS) -> DataFrame:
     """Lines that are not access-log records, written to their own output and read back."""
     path = fresh_dir(spark, "rejected-lines")
-    logs_src.rejected_log_lines(Tables(spark, folder).log_lines).write.parquet(path)
+    logs_src.rejected_log_lines(Tables(spark, folder, settings).log_lines).write.parquet(path)
     return spark.read.parquet(path)
 
 
-def scan_log_days(spark: SparkSession, folder: str) -> DataFrame:
+def scan_log_days(spark: SparkSession, folder: str, settings: MeteringSettings = SETTINGS) -> DataFrame:
     """Rows of the log table filed on the day folders of one range, whatever their time."""
-    rows = logs_src.scan_log_days(Tables(spark, folder).access_logs, RANGE_START, RANGE_END)
+    rows = logs_src.scan_log_days(Tables(spark, folder, settings).access_logs, RANGE_START, RANGE_END)
     return rows.select("requestid", "requestdatetime", "key", "request_uri", "remoteip", "bytessent", "log_date")
 
 
-def requests_in_range(spark: SparkSession, folder: str) -> DataFrame:
+def requests_in_range(spark: SparkSession, folder: str, settings: MeteringSettings = SETTINGS) -> DataFrame:
     """Rows whose request time lies in a closed range, whatever folder holds them."""
-    rows = logs_src.requests_in_range(Tables(spark, folder).access_logs, RANGE_START, RANGE_END)
+    rows = logs_src.requests_in_range(Tables(spark, folder, settings).access_logs, RANGE_START, RANGE_END)
     return rows.select("requestid", "request_ts", "key", "request_uri", "remoteip", "bytessent", "log_date")
 
 
-def register_log_table(spark: SparkSession, folder: str) -> DataFrame:
+def register_log_table(spark: SparkSession, folder: str, settings: MeteringSettings = SETTINGS) -> DataFrame:
     """Store parsed lines as the ``access_log_records`` table by log date; rows per date."""
     path = fresh_dir(spark, "access-log-records")
-    lines = Tables(spark, folder).log_lines
+    lines = Tables(spark, folder, settings).log_lines
     table = logs_src.register_log_table(spark, lines, "access_log_records", path)
     return table.groupBy("log_date").agg(F.count("*").alias("n_rows"))
 
 
-def ingest_new_log_files(spark: SparkSession, folder: str) -> DataFrame:
+def ingest_new_log_files(spark: SparkSession, folder: str, settings: MeteringSettings = SETTINGS) -> DataFrame:
     """Records of files delivered after the ingest cursor, appended to the day-partitioned table."""
     path = fresh_dir(spark, "ingested-logs")
-    logs_src.ingest_new_log_files(Tables(spark, folder).log_lines, path, INGEST_CURSOR)
-    return spark.read.parquet(path).select(*logs_src.PARSED_COLUMNS)
+    logs_src.ingest_new_log_files(Tables(spark, folder, settings).log_lines, path, INGEST_CURSOR)
+    return logs_src.read_ingested(spark, path).select(*logs_src.PARSED_COLUMNS)
 
 
-def read_access_points(spark: SparkSession, folder: str) -> DataFrame:
+def read_access_points(spark: SparkSession, folder: str, settings: MeteringSettings = SETTINGS) -> DataFrame:
     """Every access point over all pages of the listing."""
-    return Tables(spark, folder).access_points()
+    return Tables(spark, folder, settings).access_points()
 
 
-def read_object_inventory(spark: SparkSession, folder: str) -> DataFrame:
+def read_object_inventory(spark: SparkSession, folder: str, settings: MeteringSettings = SETTINGS) -> DataFrame:
     """Inventory rows, one per object per snapshot."""
-    return dedupe_inventory(Tables(spark, folder).object_inventory)
+    return dedupe_inventory(Tables(spark, folder, settings).object_inventory)
 
 
 # Workspaces and periods
 
-def filter_workspace_stores(spark: SparkSession, folder: str) -> DataFrame:
+def filter_workspace_stores(spark: SparkSession, folder: str, settings: MeteringSettings = SETTINGS) -> DataFrame:
     """Access points that are workspace stores: on the bucket, with the name prefix in any case."""
-    t = Tables(spark, folder)
+    t = Tables(spark, folder, settings)
     return ws_op.filter_workspace_stores(t.access_points(), t.settings.bucket, t.settings.name_prefix)
 
 
-def workspace_names(spark: SparkSession, folder: str) -> DataFrame:
+def workspace_names(spark: SparkSession, folder: str, settings: MeteringSettings = SETTINGS) -> DataFrame:
     """Each workspace store's workspace name: prefix dropped, every ``-s3`` removed."""
-    t = Tables(spark, folder)
+    t = Tables(spark, folder, settings)
     return ws_op.workspace_names(t.access_points(), t.settings.bucket, t.settings.name_prefix)
 
 
-def workspace_names_strict(spark: SparkSession, folder: str) -> DataFrame:
+def workspace_names_strict(spark: SparkSession, folder: str, settings: MeteringSettings = SETTINGS) -> DataFrame:
     """Workspace names under the strict rule: only a trailing ``-s3`` is removed."""
-    t = Tables(spark, folder)
+    t = Tables(spark, folder, settings)
     return ws_op.workspace_names(t.access_points(), t.settings.bucket, t.settings.name_prefix, strict=True)
 
 
-def storage_targets(spark: SparkSession, folder: str) -> DataFrame:
+def storage_targets(spark: SparkSession, folder: str, settings: MeteringSettings = SETTINGS) -> DataFrame:
     """One storage sampling target per workspace-store access point."""
-    t = Tables(spark, folder)
+    t = Tables(spark, folder, settings)
     return ws_op.storage_targets(t.access_points(), t.settings.bucket, t.settings.name_prefix)
 
 
-def colliding_workspace_names(spark: SparkSession, folder: str) -> DataFrame:
+def colliding_workspace_names(spark: SparkSession, folder: str, settings: MeteringSettings = SETTINGS) -> DataFrame:
     """Workspaces named by two or more access points, which would bill twice if not deduplicated."""
-    t = Tables(spark, folder)
+    t = Tables(spark, folder, settings)
     return ws_op.colliding_workspace_names(t.access_points(), t.settings.bucket, t.settings.name_prefix)
 
 
-def billing_grid(spark: SparkSession, folder: str) -> DataFrame:
+def billing_grid(spark: SparkSession, folder: str, settings: MeteringSettings = SETTINGS) -> DataFrame:
     """Every workspace paired with every closed daily period."""
-    t = Tables(spark, folder)
+    t = Tables(spark, folder, settings)
     return periods_op.billing_grid(t.workspaces(), t.periods(), t.settings.bucket)
 
 
-def align_to_period(spark: SparkSession, folder: str) -> DataFrame:
+def align_to_period(spark: SparkSession, folder: str, settings: MeteringSettings = SETTINGS) -> DataFrame:
     """Request times snapped to the day, hour and week grids."""
-    rows = Tables(spark, folder).logs().where(F.col("request_ts").isNotNull())
+    rows = Tables(spark, folder, settings).logs().where(F.col("request_ts").isNotNull())
     ts = F.col("request_ts")
     return rows.select("requestid", "request_ts", timefmt.align_to_period(ts, 86400).alias("day_start"),
                        timefmt.align_to_period(ts, 3600).alias("hour_start"),
                        timefmt.align_to_period(ts, 7 * 86400).alias("week_start"))
 
 
-def bytes_to_gib(spark: SparkSession, folder: str) -> DataFrame:
+def bytes_to_gib(spark: SparkSession, folder: str, settings: MeteringSettings = SETTINGS) -> DataFrame:
     """Bytes sent by each request in GiB, rounded to six decimals with ties to even."""
-    rows = Tables(spark, folder).access_logs.where(F.col("bytessent").isNotNull())
+    rows = Tables(spark, folder, settings).access_logs.where(F.col("bytessent").isNotNull())
     return rows.select("requestid", "bytessent", units.bytes_to_gib(F.col("bytessent")).alias("gib"))
 
 
-def event_ids(spark: SparkSession, folder: str) -> DataFrame:
+def event_ids(spark: SparkSession, folder: str, settings: MeteringSettings = SETTINGS) -> DataFrame:
     """Ids of every (workspace, period, sku) that a billing run can emit."""
-    grid = billing_grid(spark, folder)
+    grid = billing_grid(spark, folder, settings)
     skus = F.explode(F.array(*[F.lit(s) for s in (SKU_API_CALLS, SKU_TRANSFER_REGION, SKU_TRANSFER_INTERREGION,
                                                   SKU_TRANSFER_INTERNET)]))
     rows = grid.select("workspace", "interval_start", skus.alias("sku"))
     return rows.withColumn("uuid", event_id(F.col("workspace"), F.col("sku"), iso_utc(F.col("interval_start"))))
 
 
-def iso_timestamps(spark: SparkSession, folder: str) -> DataFrame:
+def iso_timestamps(spark: SparkSession, folder: str, settings: MeteringSettings = SETTINGS) -> DataFrame:
     """ISO-8601 text of every distinct object modification time."""
-    rows = Tables(spark, folder).object_inventory.select("last_modified").where(
+    rows = Tables(spark, folder, settings).object_inventory.select("last_modified").where(
         F.col("last_modified").isNotNull()).distinct()
     return rows.withColumn("iso", iso_utc(F.col("last_modified")))
 
 
 # Attribution and usage over the log table
 
-def attribute_by_key(spark: SparkSession, folder: str) -> DataFrame:
+def attribute_by_key(spark: SparkSession, folder: str, settings: MeteringSettings = SETTINGS) -> DataFrame:
     """Requests credited to the workspace whose name plus ``/`` begins the key."""
-    t = Tables(spark, folder)
+    t = Tables(spark, folder, settings)
     rows = attribution.attribute_by_key(t.access_logs, t.workspaces())
     return rows.select("workspace", "requestid", "requestdatetime", "key", "remoteip", "bytessent", "log_date")
 
 
-def attribute_list_calls(spark: SparkSession, folder: str) -> DataFrame:
+def attribute_list_calls(spark: SparkSession, folder: str, settings: MeteringSettings = SETTINGS) -> DataFrame:
     """List requests credited to every workspace named after ``prefix=`` with a later ``/``."""
-    t = Tables(spark, folder)
+    t = Tables(spark, folder, settings)
     w = t.workspaces()
     rows = attribution.attribute_list_calls(t.access_logs, w, ws_op.name_lengths(w))
     return rows.select("workspace", "requestid", "requestdatetime", "request_uri", "log_date")
 
 
-def attributed_requests(spark: SparkSession, folder: str) -> DataFrame:
+def attributed_requests(spark: SparkSession, folder: str, settings: MeteringSettings = SETTINGS) -> DataFrame:
     """All credits by either rule as a bag; a row matched by both rules appears twice."""
-    t = Tables(spark, folder)
+    t = Tables(spark, folder, settings)
     w = t.workspaces()
     credited = attribution.credit_requests(t.access_logs, w, ws_op.name_lengths(w))
     return attribution.attributed_requests(credited).select(
         "workspace", "rule", "requestid", "requestdatetime", "remoteip", "bytessent", "log_date")
 
 
-def assign_periods(spark: SparkSession, folder: str) -> DataFrame:
+def assign_periods(spark: SparkSession, folder: str, settings: MeteringSettings = SETTINGS) -> DataFrame:
     """Credits placed in every closed period holding them, within its day folders."""
-    bag = attribution.attributed_requests(_metered_logs(Tables(spark, folder)))
+    bag = attribution.attributed_requests(_metered_logs(Tables(spark, folder, settings)))
     return bag.select("workspace", "rule", "requestid", "request_ts", "remoteip", "bytessent", "log_date",
                       "interval_start", "interval_end")
 
 
-def api_call_counts(spark: SparkSession, folder: str) -> DataFrame:
+def api_call_counts(spark: SparkSession, folder: str, settings: MeteringSettings = SETTINGS) -> DataFrame:
     """Calls per workspace and day by both rules, for pairs with calls."""
-    return usage.count_calls(_metered_logs(Tables(spark, folder)))
+    return usage.count_calls(_metered_logs(Tables(spark, folder, settings)))
 
 
-def api_call_counts_strict(spark: SparkSession, folder: str) -> DataFrame:
+def api_call_counts_strict(spark: SparkSession, folder: str, settings: MeteringSettings = SETTINGS) -> DataFrame:
     """Calls per workspace and day under the strict rules, for pairs with calls."""
-    return usage.count_calls(_metered_logs(Tables(spark, folder), strict=True), strict=True)
+    return usage.count_calls(_metered_logs(Tables(spark, folder, settings), strict=True), strict=True)
 
 
-def zero_fill_usage(spark: SparkSession, folder: str) -> DataFrame:
+def zero_fill_usage(spark: SparkSession, folder: str, settings: MeteringSettings = SETTINGS) -> DataFrame:
     """Calls for every workspace and day, zero where there were none."""
-    t = Tables(spark, folder)
+    t = Tables(spark, folder, settings)
     grid = periods_op.billing_grid(t.workspaces(), t.periods(), t.settings.bucket)
     return usage.zero_fill_usage(usage.count_calls(_metered_logs(t)), grid)
 
 
-def weekly_api_call_counts(spark: SparkSession, folder: str) -> DataFrame:
+def weekly_api_call_counts(spark: SparkSession, folder: str, settings: MeteringSettings = SETTINGS) -> DataFrame:
     """Calls per workspace per 7-day period of the 2020-01-01 grid, zero included."""
-    t = Tables(spark, folder)
+    t = Tables(spark, folder, settings)
     w = t.workspaces()
     weeks = t.periods(timedelta(days=7))
     placed = periods_op.assign_periods(t.logs(), weeks)
@@ -266,75 +270,75 @@ def weekly_api_call_counts(spark: SparkSession, folder: str) -> DataFrame:
     return usage.zero_fill_usage(usage.count_calls(metered), periods_op.billing_grid(w, weeks, t.settings.bucket))
 
 
-def transfer_by_ip(spark: SparkSession, folder: str) -> DataFrame:
+def transfer_by_ip(spark: SparkSession, folder: str, settings: MeteringSettings = SETTINGS) -> DataFrame:
     """Bytes per workspace, day and remote address for key-credited requests."""
-    return usage.transfer_by_ip(_totals(Tables(spark, folder), grid=False))
+    return usage.transfer_by_ip(_totals(Tables(spark, folder, settings), grid=False))
 
 
-def billable_transfers(spark: SparkSession, folder: str) -> DataFrame:
+def billable_transfers(spark: SparkSession, folder: str, settings: MeteringSettings = SETTINGS) -> DataFrame:
     """Per-address transfer that can be billed, with its egress class."""
-    t = Tables(spark, folder)
+    t = Tables(spark, folder, settings)
     rows = usage.billable_transfers(usage.transfer_by_ip(_totals(t, grid=False)), _classifier(t))
     return rows.select("workspace", "interval_start", "remoteip", "bytes", "egress_class")
 
 
-def transfer_by_sku(spark: SparkSession, folder: str) -> DataFrame:
+def transfer_by_sku(spark: SparkSession, folder: str, settings: MeteringSettings = SETTINGS) -> DataFrame:
     """Transfer per workspace, day and egress class as its SKU, in GiB."""
-    t = Tables(spark, folder)
+    t = Tables(spark, folder, settings)
     rows = usage.transfer_by_sku(usage.billable_transfers(usage.transfer_by_ip(_totals(t, grid=False)), _classifier(t)))
     return rows.select("workspace", "interval_start", "sku", "bytes", "quantity")
 
 
-def usage_by_sku(spark: SparkSession, folder: str) -> DataFrame:
+def usage_by_sku(spark: SparkSession, folder: str, settings: MeteringSettings = SETTINGS) -> DataFrame:
     """Call counts and transfer totals stacked as one row per workspace, day and SKU."""
-    t = Tables(spark, folder)
+    t = Tables(spark, folder, settings)
     u = billing.usage_from_logs(t.logs(), t.workspaces(), t.ip_ranges, t.periods(), t.settings)
     return u.usage
 
 
-def format_billing_events(spark: SparkSession, folder: str) -> DataFrame:
+def format_billing_events(spark: SparkSession, folder: str, settings: MeteringSettings = SETTINGS) -> DataFrame:
     """Billing events over the registered log table (folder day = ``log_date``)."""
-    t = Tables(spark, folder)
+    t = Tables(spark, folder, settings)
     return billing.billing_events_from_logs(t.logs(), t.workspaces(), t.ip_ranges, t.periods(), t.settings)
 
 
-def classify_egress(spark: SparkSession, folder: str) -> DataFrame:
+def classify_egress(spark: SparkSession, folder: str, settings: MeteringSettings = SETTINGS) -> DataFrame:
     """Egress class of every remote address in the log table."""
-    t = Tables(spark, folder)
+    t = Tables(spark, folder, settings)
     ips = t.access_logs.where(F.col("remoteip").isNotNull() & (F.col("remoteip") != "-")).select("remoteip").distinct()
     return _classifier(t).classify(ips, "remoteip")
 
 
-def flatten_ip_ranges(spark: SparkSession, folder: str) -> DataFrame:
+def flatten_ip_ranges(spark: SparkSession, folder: str, settings: MeteringSettings = SETTINGS) -> DataFrame:
     """The published ranges as disjoint address runs labelled same-region or other-region."""
-    t = Tables(spark, folder)
+    t = Tables(spark, folder, settings)
     return egress.flatten_ip_ranges_text(t.ip_ranges, t.settings.home_region)
 
 
-def unclassifiable_addresses(spark: SparkSession, folder: str) -> DataFrame:
+def unclassifiable_addresses(spark: SparkSession, folder: str, settings: MeteringSettings = SETTINGS) -> DataFrame:
     """Remote address values that are not addresses, with their row counts."""
-    return egress.unclassifiable_addresses(Tables(spark, folder).access_logs)
+    return egress.unclassifiable_addresses(Tables(spark, folder, settings).access_logs)
 
 
-def cdn_excluded_transfer(spark: SparkSession, folder: str) -> DataFrame:
+def cdn_excluded_transfer(spark: SparkSession, folder: str, settings: MeteringSettings = SETTINGS) -> DataFrame:
     """Key-credited requests to the CDN address ``-`` and their bytes, left out of billing."""
-    return audits.cdn_excluded_transfer(_metered_logs(Tables(spark, folder)))
+    return audits.cdn_excluded_transfer(_metered_logs(Tables(spark, folder, settings)))
 
 
-def approx_distinct_clients(spark: SparkSession, folder: str) -> DataFrame:
+def approx_distinct_clients(spark: SparkSession, folder: str, settings: MeteringSettings = SETTINGS) -> DataFrame:
     """Estimated distinct client addresses per workspace and day."""
-    return reports.approx_distinct_clients(_metered_logs(Tables(spark, folder)))
+    return reports.approx_distinct_clients(_metered_logs(Tables(spark, folder, settings)))
 
 
-def shared_prefix_overcount(spark: SparkSession, folder: str) -> DataFrame:
+def shared_prefix_overcount(spark: SparkSession, folder: str, settings: MeteringSettings = SETTINGS) -> DataFrame:
     """List calls credited only because a workspace name prefixes another listed name."""
-    t = Tables(spark, folder)
+    t = Tables(spark, folder, settings)
     return audits.shared_prefix_overcount(t.logs(), t.workspaces(), t.periods())
 
 
-def unattributed_requests(spark: SparkSession, folder: str) -> DataFrame:
+def unattributed_requests(spark: SparkSession, folder: str, settings: MeteringSettings = SETTINGS) -> DataFrame:
     """Per folder day, requests no workspace is credited with, and their bytes."""
-    t = Tables(spark, folder)
+    t = Tables(spark, folder, settings)
     return audits.unattributed_requests(t.access_logs, t.workspaces())
 
 
@@ -345,49 +349,62 @@ def _events(t: Tables, rules: BillingRules = BillingRules(), period: timedelta |
                                          t.settings, rules)
 
 
-def access_billing_events(spark: SparkSession, folder: str) -> DataFrame:
+def _stored_records(t: Tables) -> DataFrame:
+    """The billed days' log records, parsed once and stored beside the lines that are none."""
+    lines = billing.lines_for(t.log_lines, t.periods())
+    return logs_src.store_log_lines(lines, fresh_dir(t.spark, "parsed-lines"), billing.METERED_LOG_COLUMNS)[0]
+
+
+def _events_from(records: DataFrame, t: Tables, rules: BillingRules = BillingRules()) -> DataFrame:
+    return billing.billing_events_from_logs(records, t.workspaces(rules.strict), t.ip_ranges, t.periods(), t.settings,
+                                            rules)
+
+
+def access_billing_events(spark: SparkSession, folder: str, settings: MeteringSettings = SETTINGS) -> DataFrame:
     """Flagship: raw lines to billing events for every workspace and closed day.
 
-    Rejected lines go to their own output; events go to the billing sink,
-    which is read back as the result.
+    Lines are parsed once, and rejected ones set aside; events go to the billing
+    sink, which is read back as the result.
     """
-    t = Tables(spark, folder)
-    logs_src.rejected_log_lines(t.log_lines).write.parquet(fresh_dir(spark, "rejected-lines"))
-    sink = sinks.write_billing_events(_events(t), fresh_dir(spark, "billing-events"), t.periods().start_days())
+    t = Tables(spark, folder, settings)
+    events = _events_from(_stored_records(t), t)
+    sink = sinks.write_billing_events(events, fresh_dir(spark, "billing-events"), t.periods().start_days())
     return sink.drop("event_date")
 
 
-def access_billing_events_strict(spark: SparkSession, folder: str) -> DataFrame:
+def access_billing_events_strict(spark: SparkSession, folder: str, settings: MeteringSettings = SETTINGS) -> DataFrame:
     """Billing events under the strict rules."""
-    return _events(Tables(spark, folder), BillingRules(strict=True))
+    return _events(Tables(spark, folder, settings), BillingRules(strict=True))
 
 
-def hourly_access_billing_events(spark: SparkSession, folder: str) -> DataFrame:
+def hourly_access_billing_events(spark: SparkSession, folder: str, settings: MeteringSettings = SETTINGS) -> DataFrame:
     """Billing events for hourly periods (their own sink: ids equal daily ones)."""
-    return _events(Tables(spark, folder), period=timedelta(hours=1))
+    return _events(Tables(spark, folder, settings), period=timedelta(hours=1))
 
 
-def late_log_holdback(spark: SparkSession, folder: str) -> DataFrame:
+def late_log_holdback(spark: SparkSession, folder: str, settings: MeteringSettings = SETTINGS) -> DataFrame:
     """Billing events when each period closes 3 hours after its end: later lines are missed."""
-    t = Tables(spark, folder)
+    t = Tables(spark, folder, settings)
     return _events(t, BillingRules(holdback=t.settings.delay))
 
 
-def write_billing_events(spark: SparkSession, folder: str) -> DataFrame:
+def write_billing_events(spark: SparkSession, folder: str, settings: MeteringSettings = SETTINGS) -> DataFrame:
     """Billing events published to a fresh sink, one copy per uuid."""
-    t = Tables(spark, folder)
+    t = Tables(spark, folder, settings)
     return sinks.write_billing_events(_events(t), fresh_dir(spark, "billing-events"), t.periods().start_days())
 
 
-def billing_mode_differences(spark: SparkSession, folder: str) -> DataFrame:
+def billing_mode_differences(spark: SparkSession, folder: str, settings: MeteringSettings = SETTINGS) -> DataFrame:
     """Events whose quantity differs between the default and the strict rules."""
-    t = Tables(spark, folder)
-    return audits.billing_mode_differences(_events(t), _events(t, BillingRules(strict=True)))
+    t = Tables(spark, folder, settings)
+    records = _stored_records(t)
+    strict = _events_from(records, t, BillingRules(strict=True))
+    return audits.billing_mode_differences(_events_from(records, t), strict)
 
 
-def missed_late_requests(spark: SparkSession, folder: str) -> DataFrame:
+def missed_late_requests(spark: SparkSession, folder: str, settings: MeteringSettings = SETTINGS) -> DataFrame:
     """Calls in a period's time range but filed in a folder the period never reads."""
-    t = Tables(spark, folder)
+    t = Tables(spark, folder, settings)
     w = t.workspaces()
     logs = logs_src.parse_access_logs(t.log_lines)
     placed = periods_op.assign_periods(logs, t.periods(), log_date=None)
@@ -395,38 +412,38 @@ def missed_late_requests(spark: SparkSession, folder: str) -> DataFrame:
     return audits.missed_late_requests(credited)
 
 
-def late_delivery_share(spark: SparkSession, folder: str) -> DataFrame:
+def late_delivery_share(spark: SparkSession, folder: str, settings: MeteringSettings = SETTINGS) -> DataFrame:
     """Per day, the share of log lines delivered after the 3-hour allowance, to judge the holdback."""
-    t = Tables(spark, folder)
+    t = Tables(spark, folder, settings)
     logs = logs_src.parse_access_logs(t.log_lines, keep=("delivered_at",))
     return audits.late_delivery_share(logs, t.periods(), t.settings.delay)
 
 
-def hourly_late_delivery_share(spark: SparkSession, folder: str) -> DataFrame:
+def hourly_late_delivery_share(spark: SparkSession, folder: str, settings: MeteringSettings = SETTINGS) -> DataFrame:
     """Per hour, the share of log lines delivered after the 3-hour allowance, to size hourly billing's holdback."""
-    t = Tables(spark, folder)
+    t = Tables(spark, folder, settings)
     logs = logs_src.parse_access_logs(t.log_lines, keep=("delivered_at",))
     return audits.late_delivery_share(logs, t.periods(timedelta(hours=1)), t.settings.delay)
 
 
-def repeated_log_records(spark: SparkSession, folder: str) -> DataFrame:
+def repeated_log_records(spark: SparkSession, folder: str, settings: MeteringSettings = SETTINGS) -> DataFrame:
     """Log lines delivered more than once, which metering counts again."""
-    return audits.repeated_log_records(Tables(spark, folder).log_lines)
+    return audits.repeated_log_records(Tables(spark, folder, settings).log_lines)
 
 
-def monthly_usage_rollup(spark: SparkSession, folder: str) -> DataFrame:
+def monthly_usage_rollup(spark: SparkSession, folder: str, settings: MeteringSettings = SETTINGS) -> DataFrame:
     """Billing events summed per workspace, calendar month and SKU."""
-    return reports.monthly_usage_rollup(_events(Tables(spark, folder)))
+    return reports.monthly_usage_rollup(_events(Tables(spark, folder, settings)))
 
 
-def top_internet_egress_workspaces(spark: SparkSession, folder: str) -> DataFrame:
+def top_internet_egress_workspaces(spark: SparkSession, folder: str, settings: MeteringSettings = SETTINGS) -> DataFrame:
     """The ten workspaces with the most internet egress over the billed periods."""
-    return reports.top_internet_egress_workspaces(_events(Tables(spark, folder)))
+    return reports.top_internet_egress_workspaces(_events(Tables(spark, folder, settings)))
 
 
-def workspace_usage_report(spark: SparkSession, folder: str) -> DataFrame:
+def workspace_usage_report(spark: SparkSession, folder: str, settings: MeteringSettings = SETTINGS) -> DataFrame:
     """Per workspace: calls, egress GiB by class and current storage."""
-    t = Tables(spark, folder)
+    t = Tables(spark, folder, settings)
     w = t.workspaces()
     samples = storage.storage_samples(t.object_inventory, w, t.settings.bucket)
     return reports.workspace_usage_report(_events(t), samples, w)
@@ -442,108 +459,112 @@ def _written_samples(t: Tables, snapshots: list[datetime | None]) -> DataFrame:
     return sinks.write_storage_samples(series, fresh_dir(t.spark, "storage-samples"), days)
 
 
-def attribute_objects(spark: SparkSession, folder: str) -> DataFrame:
+def attribute_objects(spark: SparkSession, folder: str, settings: MeteringSettings = SETTINGS) -> DataFrame:
     """Objects of the latest snapshot credited to every workspace whose name begins the key."""
-    t = Tables(spark, folder)
+    t = Tables(spark, folder, settings)
     w = t.workspaces()
     objects = bucket_objects(t.object_inventory, t.settings.bucket, [latest_snapshot_time(t.object_inventory)])
     return attribution.attribute_objects(objects, w, ws_op.name_lengths(w)).select("workspace", "key", "size")
 
 
-def storage_by_workspace(spark: SparkSession, folder: str) -> DataFrame:
+def storage_by_workspace(spark: SparkSession, folder: str, settings: MeteringSettings = SETTINGS) -> DataFrame:
     """Bytes and GiB per workspace holding objects in the latest snapshot."""
-    t = Tables(spark, folder)
+    t = Tables(spark, folder, settings)
     totals = storage.stored_bytes(t.object_inventory, t.workspaces(), t.settings.bucket,
                                   [latest_snapshot_time(t.object_inventory)], zero_fill=False)
     return totals.select("workspace", "bytes", units.bytes_to_gib(F.col("bytes")).alias("gib"))
 
 
-def storage_samples(spark: SparkSession, folder: str) -> DataFrame:
+def storage_samples(spark: SparkSession, folder: str, settings: MeteringSettings = SETTINGS) -> DataFrame:
     """Samples at the latest snapshot, written to the storage-sample sink and read back."""
-    t = Tables(spark, folder)
+    t = Tables(spark, folder, settings)
     return _written_samples(t, [latest_snapshot_time(t.object_inventory)]).drop("sample_date")
 
 
-def storage_samples_strict(spark: SparkSession, folder: str) -> DataFrame:
+def storage_samples_strict(spark: SparkSession, folder: str, settings: MeteringSettings = SETTINGS) -> DataFrame:
     """Storage samples where an object counts only under its own workspace folder."""
-    t = Tables(spark, folder)
+    t = Tables(spark, folder, settings)
     return storage.storage_samples(t.object_inventory, t.workspaces(strict=True), t.settings.bucket, strict=True)
 
 
-def format_storage_samples(spark: SparkSession, folder: str) -> DataFrame:
+def format_storage_samples(spark: SparkSession, folder: str, settings: MeteringSettings = SETTINGS) -> DataFrame:
     """Storage samples for the workspaces holding objects in the latest snapshot."""
-    t = Tables(spark, folder)
+    t = Tables(spark, folder, settings)
     return storage.held_storage_samples(t.object_inventory, t.workspaces(), t.settings.bucket)
 
 
-def storage_sample_series(spark: SparkSession, folder: str) -> DataFrame:
+def storage_sample_series(spark: SparkSession, folder: str, settings: MeteringSettings = SETTINGS) -> DataFrame:
     """One sample per workspace per snapshot, appended to a sample sink; rerunning adds nothing."""
-    t = Tables(spark, folder)
+    t = Tables(spark, folder, settings)
     return _written_samples(t, snapshot_times(t.object_inventory)).drop("sample_date")
 
 
-def storage_growth(spark: SparkSession, folder: str) -> DataFrame:
+def storage_growth(spark: SparkSession, folder: str, settings: MeteringSettings = SETTINGS) -> DataFrame:
     """Stored bytes per workspace and snapshot, with the change since the previous one."""
-    t = Tables(spark, folder)
+    t = Tables(spark, folder, settings)
     return storage.storage_growth(t.object_inventory, t.workspaces(), t.settings.bucket)
 
 
-def write_storage_samples(spark: SparkSession, folder: str) -> DataFrame:
+def write_storage_samples(spark: SparkSession, folder: str, settings: MeteringSettings = SETTINGS) -> DataFrame:
     """Storage samples published to a fresh sink, one copy per uuid."""
-    t = Tables(spark, folder)
+    t = Tables(spark, folder, settings)
     return _written_samples(t, [latest_snapshot_time(t.object_inventory)])
 
 
 # Ledger
 
-def pending_periods(spark: SparkSession, folder: str) -> DataFrame:
+def pending_periods(spark: SparkSession, folder: str, settings: MeteringSettings = SETTINGS) -> DataFrame:
     """Workspace-day pairs the ledger holds no call event for: the work still to bill."""
-    t = Tables(spark, folder)
+    t = Tables(spark, folder, settings)
     grid = periods_op.billing_grid(t.workspaces(), t.periods(), t.settings.bucket)
     return ledger.pending_periods(grid, t.billing_ledger)
 
 
-def idempotent_replay(spark: SparkSession, folder: str) -> DataFrame:
-    """Events of a rerun that the ledger does not hold yet."""
-    t = Tables(spark, folder)
-    return ledger.new_events(_events(t), t.billing_ledger)
+def idempotent_replay(spark: SparkSession, folder: str, settings: MeteringSettings = SETTINGS) -> DataFrame:
+    """Events of a rerun that the ledger does not hold yet, appended to its additions."""
+    t = Tables(spark, folder, settings)
+    additions = fresh_dir(spark, "ledger-additions")
+    added = ledger.append_new_events(_events(t), t.billing_ledger, additions, RUN_WRITTEN_AT)
+    return added.drop("written_at")
 
 
-def merge_billing_events(spark: SparkSession, folder: str) -> DataFrame:
-    """The ledger upserted with a recomputation by uuid; existing rows win."""
-    t = Tables(spark, folder)
-    return ledger.merge_billing_events(t.billing_ledger, _events(t), RUN_WRITTEN_AT)
+def merge_billing_events(spark: SparkSession, folder: str, settings: MeteringSettings = SETTINGS) -> DataFrame:
+    """The ledger upserted with a recomputation by uuid and stored; existing rows win."""
+    t = Tables(spark, folder, settings)
+    merged = ledger.merge_billing_events(t.billing_ledger, _events(t), RUN_WRITTEN_AT)
+    return ledger.store_ledger(merged, fresh_dir(spark, "ledger"))
 
 
-def restate_periods(spark: SparkSession, folder: str) -> DataFrame:
-    """Replace the ledger rows of three periods with events recomputed from all lines."""
-    t = Tables(spark, folder)
+def restate_periods(spark: SparkSession, folder: str, settings: MeteringSettings = SETTINGS) -> DataFrame:
+    """Replace the ledger rows of three periods with events recomputed from all lines, and store it."""
+    t = Tables(spark, folder, settings)
     span = periods_op.Periods(RESTATED_STARTS[0], t.settings.period, len(RESTATED_STARTS))
     events = billing.access_billing_events(t.log_lines, t.workspaces(), t.ip_ranges, span, t.settings)
-    return ledger.restate_periods(t.billing_ledger, events, RESTATED_STARTS, RUN_WRITTEN_AT)
+    restated = ledger.restate_periods(t.billing_ledger, events, RESTATED_STARTS, RUN_WRITTEN_AT)
+    return ledger.store_ledger(restated, fresh_dir(spark, "ledger"))
 
 
-def ledger_drift(spark: SparkSession, folder: str) -> DataFrame:
+def ledger_drift(spark: SparkSession, folder: str, settings: MeteringSettings = SETTINGS) -> DataFrame:
     """Ledger ids whose first written quantity differs from a recomputation, or has none."""
-    t = Tables(spark, folder)
+    t = Tables(spark, folder, settings)
     return ledger.ledger_drift(t.billing_ledger, _events(t))
 
 
-def replay_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+def replay_conflicts(spark: SparkSession, folder: str, settings: MeteringSettings = SETTINGS) -> DataFrame:
     """Ledger ids written more than once with different quantities."""
-    return ledger.replay_conflicts(Tables(spark, folder).billing_ledger)
+    return ledger.replay_conflicts(Tables(spark, folder, settings).billing_ledger)
 
 
-def catch_up_backfill(spark: SparkSession, folder: str) -> DataFrame:
+def catch_up_backfill(spark: SparkSession, folder: str, settings: MeteringSettings = SETTINGS) -> DataFrame:
     """Daily cycles from 2025-02-22 billing every closed pending period once."""
-    t = Tables(spark, folder)
+    t = Tables(spark, folder, settings)
     return cycle.catch_up_backfill(t.log_lines, t.access_point_pages, t.ip_ranges, t.billing_ledger, t.settings,
                                    CATCH_UP_FIRST_AS_OF, CATCH_UP_CYCLES)
 
 
-def metering_cycle(spark: SparkSession, folder: str) -> DataFrame:
+def metering_cycle(spark: SparkSession, folder: str, settings: MeteringSettings = SETTINGS) -> DataFrame:
     """One run: billing for the backfill periods and storage samples, to two sinks."""
-    t = Tables(spark, folder)
+    t = Tables(spark, folder, settings)
     return cycle.metering_cycle(t.log_lines, t.access_point_pages, t.ip_ranges, t.object_inventory, t.settings,
                                 fresh_dir(spark, "billing-events"), fresh_dir(spark, "storage-samples"))
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from meterline.functions.timefmt import MICROS_PER_SECOND, micros
 from meterline.operators import checks_sql as _sql
-from meterline.settings import GRID_ORIGIN, MeteringSettings, utc
+from meterline.settings import GRID_ORIGIN, utc
 
 
 @dataclass(frozen=True)
@@ -76,10 +76,6 @@ def billing_periods(since: datetime, as_of: datetime, period: timedelta = timede
     return Periods(first, period, count)
 
 
-def settings_periods(settings: MeteringSettings) -> Periods:
-    return billing_periods(settings.since, settings.as_of, settings.period, settings.delay)
-
-
 def billing_grid(workspaces: DataFrame, periods: Periods, bucket: str) -> DataFrame:
     """Every workspace paired with every period; empty if either side is.
 

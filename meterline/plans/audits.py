@@ -70,21 +70,20 @@ def repeated_log_records(lines: DataFrame) -> DataFrame:
 def unattributed_requests(logs: DataFrame, workspaces: DataFrame) -> DataFrame:
     """Per folder day, rows credited to no workspace by either rule, and their bytes.
 
-    Rows group by the texts that decide attribution first, so each distinct
-    (key, URI) is tested once.
+    Rows of a workspace's key drop out first.  Of the rest, only requests that
+    list a name are told apart by URI; all others of a day are one group.
     """
-    lengths = name_lengths(workspaces)
-    groups = logs.where(F.col("requestid").isNotNull()).groupBy("log_date", "key", "request_uri").agg(
+    names = uri_candidates(F.col("request_uri"), name_lengths(workspaces))
+    lookup = workspace_lookup(workspaces)
+    rest = logs.where(F.col("requestid").isNotNull()).join(
+        lookup, key_candidate(F.col("key")) == lookup["workspace"], "left_anti")
+    groups = rest.groupBy("log_date", F.when(F.size(names) > 0, F.col("request_uri")).alias("request_uri")).agg(
         F.count("*").alias("n_rows"), F.sum("bytessent").alias("bytes"))
-    by_key = F.when(key_candidate(F.col("key")).isNotNull(), F.array(key_candidate(F.col("key"))))
-    names = F.array_distinct(F.concat(F.coalesce(by_key, F.array().cast("array<string>")),
-                                      uri_candidates(F.col("request_uri"), lengths)))
-    candidates = groups.select("log_date", "key", "request_uri", F.explode(names).alias("workspace"))
-    matched = candidates.join(workspace_lookup(workspaces), "workspace").select(
-        "log_date", "key", "request_uri").distinct()
-    keys = ["log_date", "key", "request_uri"]
-    cond = [groups[k].eqNullSafe(matched[k]) for k in keys]
-    unmatched = groups.join(matched, cond, "left_anti")
+    listed = groups.select("log_date", "request_uri", "n_rows", "bytes", F.explode_outer(names).alias("workspace"))
+    known = listed.join(lookup.withColumn("known", F.lit(True)), "workspace", "left")
+    unmatched = known.groupBy("log_date", "request_uri").agg(
+        F.first("n_rows").alias("n_rows"), F.first("bytes").alias("bytes"), F.max("known").alias("known")
+    ).where(F.col("known").isNull())
     return unmatched.groupBy("log_date").agg(
         F.sum("n_rows").cast("long").alias("n_rows"), F.coalesce(F.sum("bytes"), F.lit(0)).cast("long").alias("bytes"))
 

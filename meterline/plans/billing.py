@@ -40,13 +40,14 @@ class BillingRules:
     holdback: timedelta | None = None
 
 
+def lines_for(lines: DataFrame, periods: Periods) -> DataFrame:
+    """Raw lines from the day folders the periods read."""
+    return lines_in_day_folders(lines, periods.first, periods.end) if periods.count else lines.limit(0)
+
+
 def parsed_lines_for(lines: DataFrame, periods: Periods, extra: tuple[str, ...] = ()) -> DataFrame:
     """Typed log rows from the day folders the periods read, and only the metered columns."""
-    if periods.count == 0:
-        lines = lines.limit(0)
-    else:
-        lines = lines_in_day_folders(lines, periods.first, periods.end)
-    return parse_access_logs(lines, keep=extra).select(*extra, *METERED_LOG_COLUMNS)
+    return parse_access_logs(lines_for(lines, periods), keep=extra).select(*extra, *METERED_LOG_COLUMNS)
 
 
 def metered_requests(logs: DataFrame, workspaces: DataFrame, periods: Periods, rules: BillingRules,

@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterline.functions.timefmt import iso_utc
-from meterline.schemas import BILLING_EVENT_COLUMNS
+from meterline.schemas import BILLING_EVENT_COLUMNS, LEDGER_SCHEMA
 from meterline.settings import SKU_API_CALLS, utc
+from meterline.sources.sinks import read_sink
 
 LEDGER_COLUMNS = BILLING_EVENT_COLUMNS + ["written_at"]
 
@@ -22,7 +23,7 @@ LEDGER_COLUMNS = BILLING_EVENT_COLUMNS + ["written_at"]
 def first_copies(ledger: DataFrame) -> DataFrame:
     """One row per uuid: the earliest written copy, the smallest quantity on a tie.
 
-    A grouped ``min_by`` sends one row per uuid and task through the shuffle.
+    The grouped ``min_by`` combines copies before the shuffle, which gets one row per uuid and task.
     """
     best = F.min_by(F.struct(*LEDGER_COLUMNS), F.struct("written_at", "quantity"))
     return ledger.groupBy("uuid").agg(best.alias("r")).select(*[F.col(f"r.{c}").alias(c) for c in LEDGER_COLUMNS])
@@ -43,6 +44,28 @@ def new_events(events: DataFrame, ledger: DataFrame) -> DataFrame:
         *BILLING_EVENT_COLUMNS)
 
 
+def append_new_events(events: DataFrame, ledger: DataFrame, additions: str, written_at: datetime) -> DataFrame:
+    """Append the events that neither ``ledger`` nor its ``additions`` hold; returns all additions.
+
+    ``additions`` is the folder where runs add rows to the ledger, so the ledger
+    itself is never rewritten.  Running again appends nothing.
+    """
+    spark = events.sparkSession
+    known = ledger.select("uuid").union(read_sink(spark, additions, LEDGER_SCHEMA).select("uuid"))
+    fresh = new_events(events, known).withColumn("written_at", F.lit(utc(written_at)))
+    fresh.write.mode("append").parquet(additions)
+    return read_sink(spark, additions, LEDGER_SCHEMA)
+
+
+def store_ledger(ledger: DataFrame, path: str) -> DataFrame:
+    """Write a changed ledger to the new folder ``path`` and return it as stored.
+
+    The former ledger stays as it is, so readers move over when the write is done.
+    """
+    ledger.write.parquet(path)
+    return read_sink(ledger.sparkSession, path, LEDGER_SCHEMA)
+
+
 def merge_billing_events(ledger: DataFrame, events: DataFrame, written_at: datetime) -> DataFrame:
     """The ledger upserted with ``events`` by uuid: existing rows win, new ones are added."""
     kept = first_copies(ledger)

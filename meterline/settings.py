@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from datetime import datetime, timedelta, timezone
 
 # Billing SKUs, one per metered quantity.
@@ -36,18 +36,6 @@ GIB_DECIMALS = 6
 LOG_NO_VALUE = "-"
 
 
-def parse_duration(text: str) -> timedelta:
-    """Read a period such as ``1d``, ``6h``, ``30m`` or ``300s``."""
-    text = text.strip()
-    units = {"s": "seconds", "m": "minutes", "h": "hours", "d": "days"}
-    if not text or text[-1] not in units:
-        raise ValueError(f"period must end in one of s, m, h, d: {text!r}")
-    amount = int(text[:-1])
-    if amount <= 0:
-        raise ValueError(f"period must be positive: {text!r}")
-    return timedelta(**{units[text[-1]]: amount})
-
-
 def utc(text_or_dt) -> datetime:
     """An aware UTC datetime from ISO text or a datetime (naive means UTC)."""
     if isinstance(text_or_dt, str):
@@ -65,7 +53,7 @@ class MeteringSettings:
     ``home_region`` decides which egress is same-region.  ``since`` and
     ``as_of`` bound the periods to bill: periods start at ``since`` aligned to
     the grid and are billed once they ended more than ``delay`` before
-    ``as_of``.  ``strict`` switches on the corrected attribution rules.
+    ``as_of``.
     """
 
     bucket: str = "tenant-stores-prod"
@@ -76,10 +64,6 @@ class MeteringSettings:
     since: datetime = datetime(2025, 2, 1, tzinfo=timezone.utc)
     as_of: datetime = datetime(2025, 3, 1, 4, tzinfo=timezone.utc)
     backfill_periods: int = 3
-    strict: bool = False
-
-    def with_(self, **changes) -> "MeteringSettings":
-        return replace(self, **changes)
 
     @property
     def period_seconds(self) -> int:

@@ -8,16 +8,18 @@ or ``"..."`` with the quotes kept.
 
 from __future__ import annotations
 
+import uuid
 from datetime import datetime
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from meterline.functions.timefmt import request_time
-from meterline.schemas import ACCESS_LOG_COLUMNS, ACCESS_LOG_FIELDS, LONG_COLUMNS
+from meterline.schemas import ACCESS_LOG_COLUMNS, ACCESS_LOG_FIELDS, ACCESS_LOG_SCHEMA, LONG_COLUMNS
 from meterline.session import newest_time
 from meterline.settings import utc
+from meterline.sources.sinks import read_sink
 
 _TOKEN = {"bare": r"([^ ]*)", "bracketed": r"\[([^\]]*)\]", "quoted": r'(-|"[^"]*")'}
 
@@ -40,6 +42,15 @@ _URI_INDEX = ACCESS_LOG_COLUMNS.index("request_uri") + 1
 LINE_KEY = ["file_name", "line_no"]
 # Columns of a parsed log record, in order.
 PARSED_COLUMNS = LINE_KEY + ACCESS_LOG_COLUMNS + ["log_date", "request_ts"]
+REJECT_COLUMNS = LINE_KEY + ["log_day", "line"]
+
+# The ingested log table: records by day and batch, and the finished batches.
+INGESTED_SCHEMA = T.StructType(
+    [T.StructField("file_name", T.StringType()), T.StructField("line_no", T.IntegerType())]
+    + ACCESS_LOG_SCHEMA.fields
+    + [T.StructField("request_ts", T.TimestampType()), T.StructField("batch", T.StringType())]
+)
+BATCH_SCHEMA = T.StructType([T.StructField("batch", T.StringType()), T.StructField("delivered_until", T.TimestampType())])
 
 
 def _field_parts(line: Column) -> Column:
@@ -59,11 +70,13 @@ def split_log_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Add ``__parts`` (the captured fields) and ``__ok`` (whether the line is a record).
 
     The parse sits under an ``explode`` so filters on parsed fields cannot be
-    pushed below it and repeat the regex.
+    pushed below it and repeat the regex.  A record has a request URI; only a
+    record's own text can add further parts.
     """
     parts = _field_parts(F.col(line_col))
+    is_record = (F.size("__parts") > _N_FIELDS) | (F.element_at("__parts", _URI_INDEX) != "")
     return lines.select("*", F.explode(F.array(parts)).alias("__parts")).withColumn(
-        "__ok", F.coalesce(F.element_at("__parts", _URI_INDEX) != "", F.lit(False))
+        "__ok", F.coalesce(is_record, F.lit(False))
     )
 
 
@@ -98,11 +111,27 @@ def parse_access_logs(lines: DataFrame, keep: tuple[str, ...] = ("file_name", "l
 
 def rejected_log_lines(lines: DataFrame) -> DataFrame:
     """Lines that are not access-log records (empty, truncated or garbage), unchanged."""
-    return split_log_lines(lines).where(~F.col("__ok")).select("file_name", "line_no", "log_day", "line")
-
+    return split_log_lines(lines).where(~F.col("__ok")).select(*REJECT_COLUMNS)
 
 
+def store_log_lines(lines: DataFrame, path: str, columns: list[str] | None = None) -> tuple[DataFrame, DataFrame]:
+    """Parse raw lines once and store them at ``path``, records apart from rejected lines.
 
+    Returns the stored records with ``columns`` (by default all parsed ones), and
+    the rejected lines as :func:`rejected_log_lines` gives them.
+    """
+    columns = columns or PARSED_COLUMNS
+    split = split_log_lines(lines).select(
+        *LINE_KEY, "log_day", *_typed_fields("line"),
+        F.try_to_date(F.col("log_day"), "yyyy/MM/dd").alias("log_date"),
+        F.when(~F.col("__ok"), F.col("line")).alias("line"),
+        F.when(F.col("__ok"), "record").otherwise("rejected").alias("kind"),
+    )
+    parsed = split.withColumn("request_ts", request_time("requestdatetime"))
+    parsed = parsed.select(*dict.fromkeys([*columns, *REJECT_COLUMNS]), "kind")
+    parsed.write.partitionBy("kind").parquet(path)
+    stored = lines.sparkSession.read.schema(parsed.schema).parquet(path)
+    return stored.where("kind = 'record'").select(*columns), stored.where("kind = 'rejected'").select(*REJECT_COLUMNS)
 
 
 def lines_in_day_folders(lines: DataFrame, first_day: datetime, last_day: datetime) -> DataFrame:
@@ -134,43 +163,56 @@ def requests_in_range(logs: DataFrame, start: datetime, end: datetime) -> DataFr
 
 
 def register_log_table(spark: SparkSession, lines: DataFrame, table: str, path: str) -> DataFrame:
-    """Store the parsed lines as a ``log_date``-partitioned table named ``table``.
+    """Store the parsed lines in the new folder ``path`` as a ``log_date``-partitioned table named ``table``.
 
-    The table is replaced, never appended to, so running again leaves the
-    same rows.  Returns the table.
+    A table of that name from an earlier run is pointed to the new folder, so
+    running again leaves the same rows; its old files stay.  A table that owns
+    its files is refused.  Returns the table.
     """
-    (parse_access_logs(lines).write.mode("overwrite").partitionBy("log_date")
-     .option("path", path).saveAsTable(table))
+    replaced = spark.catalog.tableExists(table)
+    if replaced and spark.catalog.getTable(table).tableType != "EXTERNAL":
+        raise ValueError(f"{table} owns its files and is not replaced")
+    parse_access_logs(lines).hint("rebalance", "log_date").write.partitionBy("log_date").parquet(path)
+    if replaced:
+        spark.sql(f"DROP TABLE {table}")
+    spark.catalog.createTable(table, path, "parquet")
+    spark.catalog.recoverPartitions(table)
     return spark.table(table)
 
 
-def last_ingested(spark: SparkSession, table_path: str) -> datetime | None:
-    """Newest delivery time stored in the ingested log table, or None if it is empty or absent."""
-    try:
-        return newest_time(spark.read.parquet(table_path), "delivered_at")
-    except AnalysisException as err:
-        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return None
-        raise
+def read_ingested(spark: SparkSession, path: str) -> DataFrame:
+    """The ingested log table at ``path``: the records of every finished batch.
+
+    What a stopped run left behind belongs to no finished batch and is not read.
+    """
+    finished = read_sink(spark, f"{path}/batches", BATCH_SCHEMA).select("batch")
+    records = read_sink(spark, f"{path}/records", INGESTED_SCHEMA)
+    return records.join(F.broadcast(finished), "batch", "left_semi").drop("batch")
 
 
-def ingest_new_log_files(lines: DataFrame, table_path: str, start: datetime) -> tuple[DataFrame, datetime]:
+def ingest_new_log_files(lines: DataFrame, path: str, start: datetime) -> tuple[DataFrame, datetime]:
     """Append the records of files delivered after the last ingested point to a day-partitioned table.
 
-    The cursor is the newest ``delivered_at`` already in the table (or
-    ``start`` for a new table), so it advances with each append and a rerun
-    after a failure cannot ingest a file twice.  Delivery time decides, not
+    The records of a run are written first, under a batch name of their own, and
+    then the batch with the newest delivery time it covers.  That time is the
+    next run's cursor (``start`` for a new table), so a run that stops halfway is
+    repeated whole and no file is taken twice.  Delivery time decides, not
     request time or folder, so a late file with old requests is picked up.
-    Returns the appended records and the new cursor.
+    Returns the appended records and the new cursor; see :func:`read_ingested`.
     """
     spark = lines.sparkSession
-    cursor = max(filter(None, [utc(start), last_ingested(spark, table_path)]))
+    last = newest_time(read_sink(spark, f"{path}/batches", BATCH_SCHEMA), "delivered_until")
+    cursor = max(filter(None, [utc(start), last]))
     fresh = lines.where(F.col("delivered_at") > F.lit(cursor))
     newest = newest_time(fresh, "delivered_at")
     if newest is None:
         return parse_access_logs(fresh.limit(0)), cursor
     # Bound the batch by the cursor it will record, so files arriving while
     # this runs are left for the next run.
-    batch = parse_access_logs(fresh.where(F.col("delivered_at") <= F.lit(newest)), keep=("file_name", "line_no", "delivered_at"))
-    batch.write.mode("append").partitionBy("log_date").parquet(table_path)
-    return batch.drop("delivered_at"), newest
+    records = parse_access_logs(fresh.where(F.col("delivered_at") <= F.lit(newest)))
+    batch = uuid.uuid4().hex
+    (records.withColumn("batch", F.lit(batch)).hint("rebalance", "log_date")
+     .write.mode("append").partitionBy("log_date", "batch").parquet(f"{path}/records"))
+    finished = spark.createDataFrame([(batch, newest)], BATCH_SCHEMA).coalesce(1)
+    finished.write.mode("append").parquet(f"{path}/batches")
+    return records, newest

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 
 from meterline.operators.periods import Periods, billing_grid
 from meterline.plans.ledger import (
-    first_copies, merge_billing_events, new_events, pending_periods, replay_conflicts, restate_periods,
+    append_new_events, first_copies, merge_billing_events, new_events, pending_periods, replay_conflicts,
+    restate_periods, store_ledger,
 )
 from meterline.schemas import LEDGER_SCHEMA
 from meterline.session import fresh_dir
@@ -76,3 +77,22 @@ def test_sink_write_twice_keeps_one_copy(spark):
     rows = sink.collect()
     assert sorted(r.uuid for r in rows) == ["u1", "u2"]
     assert {r.uuid: str(r.event_date) for r in rows} == {"u1": "2025-02-01", "u2": "2025-02-02"}
+
+
+def test_stored_ledger_is_the_same_after_a_second_run(spark):
+    day1, day2, at = "2025-02-01T00:00:00+00:00", "2025-02-02T00:00:00+00:00", datetime(2025, 3, 1, 4)
+    ledger = _ledger(spark, [_row("a", day1, "AWS-S3-API-CALLS", "x", 5.0, datetime(2025, 2, 2))] * 2
+                     + [_row("b", day2, "AWS-S3-API-CALLS", "x", 1.0, datetime(2025, 2, 3))])
+    events = _ledger(spark, [_row("b", day2, "AWS-S3-API-CALLS", "x", 9.0, at),
+                             _row("c", day2, "AWS-S3-API-CALLS", "y", 2.0, at)]).drop("written_at")
+    additions = fresh_dir(spark, "additions")
+    for _ in range(2):
+        assert [r.uuid for r in append_new_events(events, ledger, additions, at).collect()] == ["c"]
+    merged = store_ledger(merge_billing_events(ledger, events, at), fresh_dir(spark, "ledger"))
+    assert {(r.uuid, r.quantity) for r in merged.collect()} == {("a", 5.0), ("b", 1.0), ("c", 2.0)}
+    again = store_ledger(merge_billing_events(merged, events, at), fresh_dir(spark, "ledger"))
+    assert sorted(again.drop("user").collect()) == sorted(merged.drop("user").collect())
+    starts = [datetime(2025, 2, 2, tzinfo=timezone.utc)]
+    for _ in range(2):
+        ledger = store_ledger(restate_periods(ledger, events, starts, at), fresh_dir(spark, "ledger"))
+        assert sorted((r.uuid, r.quantity) for r in ledger.collect()) == [("a", 5.0), ("a", 5.0), ("b", 9.0), ("c", 2.0)]

@@ -6,7 +6,9 @@ from datetime import date
 from pyspark.sql import functions as F
 
 from meterline.schemas import ACCESS_LOG_COLUMNS
-from meterline.sources.access_logs import LINE_PATTERN, parse_access_logs, rejected_log_lines
+from meterline.sources.access_logs import (
+    LINE_PATTERN, parse_access_logs, register_log_table, rejected_log_lines, store_log_lines,
+)
 
 PY_PATTERN = re.compile(LINE_PATTERN, re.S)
 
@@ -78,7 +80,7 @@ def test_every_line_of_the_tables(spark, data_dir):
 def test_incremental_ingest_advances_its_cursor(spark, data_dir, tmp_path):
     from datetime import datetime, timezone
 
-    from meterline.sources.access_logs import ingest_new_log_files
+    from meterline.sources.access_logs import ingest_new_log_files, read_ingested
 
     lines = spark.read.parquet(str(data_dir / "odd" / "log_lines.parquet"))
     table = str(tmp_path / "logs")
@@ -89,4 +91,41 @@ def test_incremental_ingest_advances_its_cursor(spark, data_dir, tmp_path):
     third, cursor3 = ingest_new_log_files(lines, table, start)
     assert third.count() == 0 and cursor3 == cursor2 and cursor1 <= cursor2
     expected = parse_access_logs(lines.where(F.col("delivered_at") > F.lit(start))).count()
-    assert first.count() + second.count() == expected == spark.read.parquet(table).count()
+    assert first.count() + second.count() == expected == read_ingested(spark, table).count()
+
+
+def test_ingest_repeats_a_stopped_run_and_accepts_an_empty_one(spark, tmp_path):
+    from datetime import datetime, timezone
+
+    from meterline.sources.access_logs import ingest_new_log_files, read_ingested
+
+    table, start = str(tmp_path / "logs"), datetime(2025, 2, 1, tzinfo=timezone.utc)
+    lines = _lines(spark, [REC] * 3).withColumn("delivered_at", F.lit(datetime(2025, 2, 3, tzinfo=timezone.utc)))
+    later = datetime(2025, 2, 4, tzinfo=timezone.utc)
+    assert ingest_new_log_files(lines, table, later)[1] == later
+    assert read_ingested(spark, table).count() == 0
+    # Records of a run that stopped before it recorded its batch.
+    part = parse_access_logs(lines.limit(2)).withColumn("batch", F.lit("stopped"))
+    part.write.partitionBy("log_date", "batch").parquet(f"{table}/records")
+    assert read_ingested(spark, table).count() == 0
+    for _ in range(2):
+        ingest_new_log_files(lines, table, start)
+        assert sorted(r.line_no for r in read_ingested(spark, table).collect()) == [1, 2, 3]
+
+
+def test_one_stored_parse_holds_records_and_rejects(spark, tmp_path):
+    # Made-up lines: a record, junk, a missing line, and a record with a separator character and no key.
+    odd = REC.replace("owner", "own\x1fer").replace(" ws1/a ", "  ")
+    lines = _lines(spark, [REC, "junk", None, odd])
+    records, rejects = store_log_lines(lines, str(tmp_path / "parsed"))
+    assert sorted(records.collect()) == sorted(parse_access_logs(lines).collect())
+    assert {r.line_no: (r.bucket_owner, r.key) for r in records.collect()} == {1: ("owner", "ws1/a"), 4: ("own\x1fer", "")}
+    assert {(r.line_no, r.line) for r in rejects.collect()} == {(2, "junk"), (3, None)}
+    empty = store_log_lines(lines.limit(0), str(tmp_path / "empty"))
+    assert [part.count() for part in empty] == [0, 0]
+
+
+def test_log_table_is_replaced(spark, tmp_path):
+    for run, texts in enumerate([[REC] * 3, [REC]]):
+        table = register_log_table(spark, _lines(spark, texts), "replaced_logs", str(tmp_path / str(run)))
+        assert table.count() == len(texts)

@@ -17,7 +17,7 @@ spark = (SparkSession.builder.master("local[4]").config("spark.ui.enabled", "fal
 from meterline import jobs
 from meterline.operators.storage import snapshot_times
 from meterline.session import fresh_dir
-from meterline.sources.access_logs import ingest_new_log_files
+from meterline.sources.access_logs import ingest_new_log_files, read_ingested
 t = jobs.Tables(spark, sys.argv[1])
 assert snapshot_times(t.object_inventory)[-1] == datetime(2025, 3, 1, 1, tzinfo=timezone.utc)
 path = fresh_dir(spark, "ingested")
@@ -28,7 +28,7 @@ for _ in range(2):
     ingest_new_log_files(t.log_lines, path, first)
 whole = fresh_dir(spark, "whole")
 ingest_new_log_files(t.log_lines, whole, first)
-assert spark.read.parquet(path).count() == spark.read.parquet(whole).count() > 0
+assert read_ingested(spark, path).count() == read_ingested(spark, whole).count() > 0
 print("events", jobs.catch_up_backfill(spark, sys.argv[1]).count())
 """
 
