@@ -41,8 +41,8 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold an item of ``benchmark``."""
-    return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
+    """Drop documents that hold an item of ``benchmark``, or held one before shared lines were cut."""
+    return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"), read_table(spark, sf_dir, "documents"))
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

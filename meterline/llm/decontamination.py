@@ -151,11 +151,17 @@ def find_benchmark_items(
     return found.groupBy("doc_id", "item_id").agg(F.min("distance").alias("distance"))
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options: float) -> DataFrame:
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, originals: DataFrame | None = None, **options: float) -> DataFrame:
     """The rows of ``docs`` whose text holds no item of ``benchmark``.
 
-    Takes the options of :func:`find_benchmark_items`.  Rows that share a
-    ``doc_id`` go together; rows without ``doc_id`` are judged as one document.
+    Takes the options of :func:`find_benchmark_items`.  Where earlier steps cut
+    parts out of the texts, ``originals`` gives them uncut: what is left of an
+    item may no longer be recognised, so a document also goes if its original
+    held one.  Rows that share a ``doc_id`` go together; rows without ``doc_id``
+    are judged as one document.
     """
-    held = find_benchmark_items(docs, benchmark, **options).select(F.col("doc_id").alias("held_doc")).distinct()
+    texts = docs.select("doc_id", "text")
+    if originals is not None:
+        texts = texts.union(originals.select("doc_id", "text"))
+    held = find_benchmark_items(texts, benchmark, **options).select(F.col("doc_id").alias("held_doc")).distinct()
     return docs.join(held, docs["doc_id"].eqNullSafe(held["held_doc"]), "left_anti")
