@@ -14,7 +14,7 @@ from itertools import combinations
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 # Language families by ISO 639-1 code; any other language is a family of its own.
@@ -109,20 +109,22 @@ class LanguageModel:
 def fit_languages(docs: DataFrame, max_rows: int = 3000) -> LanguageModel:
     """Fit a :class:`LanguageModel` to the columns ``text`` and ``lang`` of ``docs``.
 
-    At most ``max_rows`` documents are used: those with the smallest hash of
-    their ``doc_id``, in equal parts for each language as far as they go.  Rows
-    without ``lang`` or a letter in ``text`` are left out; without any row the
-    model answers ``und``.
+    Every language is learnt.  Each gives the same number of documents, as far
+    as they go: ``max_rows`` in all, but at least one for each language, those
+    with the smallest hash of their ``doc_id``.  Rows without ``lang``,
+    ``doc_id`` or a letter in ``text`` are left out; without any row the model
+    answers ``und``.  The pairs to fit grow with the square of the number of
+    families.
     """
-    labelled = docs.where("lang is not null and doc_id is not null").select("doc_id", "lang")
-    languages = [row["lang"] for row in labelled.groupBy("lang").count().orderBy(F.desc("count")).take(100)]
-    chosen = None
-    for language in languages:
-        own = labelled.where(F.col("lang") == language).orderBy(F.xxhash64("doc_id"), "doc_id")
-        own = own.limit(max(1, max_rows // len(languages)))
-        chosen = own if chosen is None else chosen.union(own)
-    if chosen is None:
+    labelled = docs.where("lang is not null and doc_id is not null").where(F.col("text").rlike(r"\p{L}"))
+    languages = labelled.select("lang").distinct().count()
+    if not languages:
         return LanguageModel(None, {})
+    chosen = labelled.select("doc_id", "lang", F.xxhash64("doc_id").alias("hash"), F.spark_partition_id().alias("part"))
+    # First within each partition, so that no task sorts all rows of a language.
+    for keys in (("lang", "part"), ("lang",)):
+        place = F.row_number().over(Window.partitionBy(*keys).orderBy("hash", "doc_id"))
+        chosen = chosen.withColumn("place", place).where(F.col("place") <= max(1, max_rows // languages))
     ids = F.broadcast(chosen.select(F.col("doc_id").alias("chosen_doc")).distinct())
     texts = docs.select("doc_id", "text", "lang").join(ids, F.col("doc_id") == F.col("chosen_doc"))
 

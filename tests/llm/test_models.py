@@ -4,6 +4,7 @@ import random
 
 from corpus import SCHEMA, documents, sentence
 
+from meterline.llm import language_id
 from meterline.llm.language_id import fit_languages, predict_languages
 from meterline.llm.toxicity import SeverityModel, fit_severity, score_severity
 
@@ -60,6 +61,16 @@ def test_languages_of_held_out_texts(spark):
     assert [r.lang_pred for r in predict_languages(odd, model).collect()] == ["und", "und", "und", "en"]
 
 
+def test_every_language_is_learnt(spark, monkeypatch):
+    """More languages than a hundred, in few families to keep the number of pairs small."""
+    rng = random.Random(5)
+    names = [f"l{at}" for at in range(130)]
+    monkeypatch.setattr(language_id, "FAMILY_OF", {name: f"family{at % 13}" for at, name in enumerate(names)})
+    rows = [(at, sentence(rng, 9), name) for at, name in enumerate(names * 2)] + [(900 + at, "12 #?", "l0") for at in range(40)]
+    model = fit_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"), max_rows=100)
+    assert sorted(name for vote in model.languages.values() for name in vote.classes) == sorted(names)
+
+
 def test_languages_without_labels(spark):
     docs = spark.createDataFrame(documents(), SCHEMA)
     model = fit_languages(docs.where("lang is null"))
