@@ -2,11 +2,13 @@
 
 An item of n characters may differ in k places.  Cut into k + 1 pieces, at least
 one piece of it is found unchanged, so an automaton over all pieces gives every
-candidate place; Myers' bit-parallel edit distance then decides.
+candidate place; Myers' bit-parallel edit distance then decides.  Short items
+must stand in a text unchanged and as whole words.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -17,6 +19,8 @@ from pyspark.sql import functions as F
 
 # Characters of benchmark text searched for in one pass over the documents.
 CHARS_PER_PASS = 20_000_000
+# Scripts written without spaces between words: Thai, Lao, Burmese, Khmer, Chinese and Japanese.
+UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u2e80-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
 
 
 def normal_text(text: str | None) -> str:
@@ -24,14 +28,24 @@ def normal_text(text: str | None) -> str:
     return " ".join((text or "").lower().split())
 
 
+def inside_word(text: str, at: int) -> bool:
+    """Whether the place before character ``at`` lies between two letters or digits of one word."""
+    pair = text[at - 1 : at + 1] if at else ""
+    return len(pair) == 2 and all(map(str.isalnum, pair)) and not UNSPACED.search(pair)
+
+
 class ApproximateFinder:
-    """Finds items in texts with at most ``max_error_share`` of their characters changed."""
+    """Finds items in texts with at most ``max_error_share`` of their characters changed.
 
-    def __init__(self, items: tuple[tuple[int, str], ...], max_error_share: float):
+    Items under ``exact_under`` characters are found unchanged and as whole words only.
+    """
+
+    def __init__(self, items: tuple[tuple[int, str], ...], max_error_share: float, exact_under: int = 0):
+        self.exact_under = exact_under
         self.items = []
         pieces: dict[str, list[tuple[int, int]]] = {}
         for item_id, text in items:
-            budget = int(len(text) * max_error_share)
+            budget = int(len(text) * max_error_share) if len(text) >= exact_under else 0
             cuts = [len(text) * at // (budget + 1) for at in range(budget + 2)]
             masks: dict[str, int] = {}
             for at, character in enumerate(text):
@@ -74,6 +88,10 @@ class ApproximateFinder:
                     continue
                 seen.add((item, start))
                 item_id, chars, budget, _ = self.items[item]
+                if chars < self.exact_under:
+                    if not inside_word(text, start) and not inside_word(text, end + 1):
+                        found[item_id] = 0
+                    continue
                 distance = self.distance(item, text[max(0, start - budget) : start + chars + budget])
                 if distance <= budget:
                     found[item_id] = min(distance, found.get(item_id, distance))
@@ -81,9 +99,9 @@ class ApproximateFinder:
 
 
 @lru_cache(maxsize=2)
-def finder_for(items: tuple[tuple[int, str], ...], max_error_share: float) -> ApproximateFinder:
+def finder_for(items: tuple[tuple[int, str], ...], max_error_share: float, exact_under: int) -> ApproximateFinder:
     """One finder per set of items and Python worker."""
-    return ApproximateFinder(items, max_error_share)
+    return ApproximateFinder(items, max_error_share, exact_under)
 
 
 def item_blocks(benchmark: DataFrame, min_chars: int, size: int) -> Iterator[tuple[tuple[int, str], ...]]:
@@ -105,15 +123,18 @@ def find_benchmark_items(
     docs: DataFrame,
     benchmark: DataFrame,
     max_error_share: float = 0.05,
-    min_chars: int = 50,
+    exact_under: int = 50,
+    min_chars: int = 1,
     chars_per_pass: int = CHARS_PER_PASS,
 ) -> DataFrame:
     """Every pair of a document and a benchmark item that its text holds.
 
     Texts are compared in lower case with single spaces.  Up to
     ``max_error_share`` of an item's characters may be added, dropped or
-    replaced.  Items under ``min_chars`` characters say too little and are
-    left out.  Returns ``doc_id``, ``item_id`` and ``distance`` (the fewest
+    replaced; items under ``exact_under`` characters must stand there unchanged
+    and as whole words.  Every item with a text is searched for, unless
+    ``min_chars`` leaves out shorter ones, such as single everyday words when
+    documents are to be dropped.  Returns ``doc_id``, ``item_id`` and ``distance`` (the fewest
     changed characters), once per pair.
 
     The items are handed to the tasks in blocks of ``chars_per_pass`` characters,
@@ -127,7 +148,7 @@ def find_benchmark_items(
         shared = docs.sparkSession.sparkContext.broadcast(block)
 
         def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            finder = finder_for(shared.value, max_error_share)
+            finder = finder_for(shared.value, max_error_share, exact_under)
             for batch in batches:
                 rows = [
                     (at, item_id, distance)

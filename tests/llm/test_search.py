@@ -52,6 +52,17 @@ def test_leaks_in_a_table_also_in_several_passes(spark):
     assert find_benchmark_items(docs, benchmark.limit(0)).count() == 0
 
 
+def test_short_items_are_found_as_whole_words(spark):
+    items = [(1, "Who wrote  it?"), (2, "art"), (3, "谁写的"), (4, "  ")]
+    texts = ["So: who\nwrote it? She.", "who wrote that?", "a party, smart", "Art", "state of the art.", "party art", "他问谁写的书", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    found = find_benchmark_items(docs, benchmark).collect()
+    assert sorted(map(tuple, found)) == [(0, 1, 0), (3, 2, 0), (4, 2, 0), (5, 2, 0), (6, 3, 0)]
+    assert [r.doc_id for r in drop_contaminated(docs, benchmark).orderBy("doc_id").collect()] == [1, 2, 7]
+    assert drop_contaminated(docs, benchmark, min_chars=10).count() == 7
+
+
 def test_the_longest_rule_of_a_url_decides(spark):
     rules = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("b.example.net", "/en/x", "block"), ("org", "/fr/", "allow"), ("a.org", "/", "block"), (None, "/", "block")]
     urls = [None, "", "no scheme/en/", "http://", "http://net/", "http://planet/", "HTTP://A.Example.NET/en/1?x://y", "https://example.net/EN/"]
