@@ -34,10 +34,17 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest ``doc_id`` of each group of near duplicates."""
-    groups = near_duplicates(docs, words_per_shingle=3, max_bits=3)
-    others = groups.where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    """Keep one row of each group of near duplicates: the one with the smallest ``doc_id``.
+
+    Rows are told apart by ``doc_id`` and text.  Different texts under one
+    ``doc_id`` are judged each on its own, a row that occurs several times stays
+    once, and rows without ``doc_id`` stay only if no row of their group has one.
+    """
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("body"))
+    rows = docs.withColumn("__row", row)
+    groups = near_duplicates(rows.select(F.col("__row").alias("doc_id"), "text"), words_per_shingle=3, max_bits=3)
+    others = groups.where("doc_id != component_id").select(F.col("doc_id").alias("__row")).distinct()
+    return rows.join(others, "__row", "left_anti").dropDuplicates(["__row"]).select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

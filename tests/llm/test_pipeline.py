@@ -26,3 +26,13 @@ def test_each_stage_takes_out_what_it_should(spark, tmp_path):
     kept = {r.doc_id for r in corpus_pipeline.run(spark, str(tmp_path)).collect()}
     assert kept & set(range(200)) == set(range(200))
     assert not kept & {*range(1000, 1003), *range(1100, 1104), *range(2000, 2060), 3000}
+
+
+def test_one_row_of_each_group_of_near_duplicates_stays(spark):
+    """Also where a ``doc_id`` is repeated or missing."""
+    rng = random.Random(13)
+    a, b, c, d = (sentence(rng, 60) for _ in range(4))
+    rows = [(1, a), (1, a), (2, a), (None, a), (3, b), (2, b), (2, c), (None, d), (None, d)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.keep_one_of_each_group(spark, docs, "").collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([(1, a), (2, b), (2, c), (None, d)], key=str)
