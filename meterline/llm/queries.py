@@ -17,6 +17,7 @@ from meterline.llm.bpe import encode_and_decode
 from meterline.llm.decontamination import find_benchmark_items
 from meterline.llm.language_id import fit_languages, predict_languages
 from meterline.llm.line_dedup import drop_repeated_lines
+from meterline.llm.minhash import similar_documents
 from meterline.llm.quality import judge_documents
 from meterline.llm.simhash import near_duplicates
 from meterline.llm.suffix_dedup import remove_repeated_passages
@@ -97,6 +98,11 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     return near_duplicates(read_table(spark, folder, "documents"), words_per_shingle=3, max_bits=3)
 
 
+def similar_document_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Shingles of each document and the smallest ``doc_id`` among those at least 85 % alike."""
+    return similar_documents(read_table(spark, folder, "documents"), words_per_shingle=3, min_percent=85)
+
+
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Counts behind the quality rules, and whether each document is kept."""
     judged = judge_documents(read_table(spark, folder, "documents").select("doc_id", "text", "source"))
