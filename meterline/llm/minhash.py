@@ -206,15 +206,18 @@ def pair_across_groups(
     )
     apart = F.least("our_both", "both") + F.least(F.col("ours") - F.col("our_both"), F.col("alike") - F.col("both"))
     most = F.when(F.col("our_hub") == F.col("hub"), apart).otherwise(F.least("ours", "alike"))
+    # Tokens are in one order everywhere, so a pair meets first in the list of its rarest common token.
+    common = F.array_intersect("own", "shared")
     fits = (
         (F.col("of") == F.col("token"))
         & (F.col("near") == F.col("band"))
         & (F.col("left") != F.col("component"))
         & ((F.col("component") == F.col("largest")) | (F.col("a") < F.col("node")))
         & (100 * most >= min_percent * (F.col("n") + F.col("n_shingles") - most))
-        & (F.size(F.array_intersect("own", "shared")) >= matches)
+        & (F.size(common) >= matches)
+        & (common[0] == F.col("token"))
     )
-    return outside.join(open_lists, fits).select("a", F.col("node").alias("b")).distinct()
+    return outside.join(open_lists, fits).select("a", F.col("node").alias("b"))
 
 
 def compare(pairs: DataFrame, shingles: DataFrame) -> DataFrame:
