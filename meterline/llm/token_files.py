@@ -28,10 +28,12 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from meterline.llm.bpe import Remembered, encode_by_piece
+from meterline.llm.bpe import REMEMBERED, SPACE_RUN, SPLIT, byte_characters
 
 # How a missing doc_id is written.
 NO_ID = -(2**63)
+TEXTS_AT_ONCE = 1000
+PIECES_AT_ONCE = 100_000
 
 
 def mounted_path(folder: str) -> str:
@@ -43,7 +45,7 @@ def mounted_path(folder: str) -> str:
 
 
 class LibraryEncoder:
-    """Whole texts to ids with the tokenizers library, which sees each distinct piece once."""
+    """Whole texts to ids with the tokenizers library, which gets the new pieces of many texts in one call."""
 
     def __init__(self, tokenizer_json: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -53,20 +55,56 @@ class LibraryEncoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
-        self.code, self.dtype = ("H", "<u2") if self.tokenizer.get_vocab_size() <= 1 << 16 else ("I", "<u4")
-        self.pieces = Remembered(self.encode_piece)
-        self.spaced_pieces = Remembered(lambda piece: self.encode_piece(" " + piece))
-
-    def encode_piece(self, text: str) -> bytes:
-        """The ids of a text, straight from the library."""
-        ids = self.tokenizer.encode(text, add_special_tokens=False).ids
-        return pack(f"<{len(ids)}{self.code}", *ids)
-
-    def encode(self, text: str) -> bytes:
-        """The ids of a text; one with special tokens goes to the library as a whole."""
+        vocabulary = self.tokenizer.get_vocab()
+        self.dtype = "<u2" if max(vocabulary.values()) < 1 << 16 else "<u4"
+        space = next(character for character, byte in byte_characters().items() if byte == ord(" "))
+        self.opens = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.opens[[at for token, at in vocabulary.items() if token[0] == space]] = True
+        self.plain: dict[str, bytes] = {}
+        self.spaced: dict[str, bytes] = {}
+
+    def cut(self, text: str) -> tuple[list[str], list[str]]:
+        """A text as pieces to encode as they are, and pieces that follow with a space before each.
+
+        No word of the split pattern crosses a cut.  A text with special tokens is
+        one piece.
+        """
         if any(content in text for content in self.special):
-            return self.encode_piece(text)
-        return encode_by_piece(text, self.pieces.__getitem__, self.spaced_pieces.__getitem__)
+            return [text], []
+        if SPACE_RUN.search(text):
+            return SPLIT.findall(text), []
+        pieces = text.split(" ")
+        return pieces[:1], pieces[1:]
+
+    def encode_once(self, texts: list[str]) -> list[np.ndarray]:
+        """The ids of each text, straight from the library."""
+        return [np.array(found.ids, self.dtype) for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def learn(self, plain: set[str], spaced: set[str]) -> None:
+        """Encode the pieces that are not known yet.
+
+        Pieces that follow a space are encoded as one text.  They hold no other
+        space, so each begins where a token does that starts with one.
+        """
+        for known in (self.plain, self.spaced):
+            if len(known) > REMEMBERED:
+                known.clear()
+        new = list(plain.difference(self.plain))
+        self.plain.update(zip(new, (ids.tobytes() for ids in self.encode_once(new))))
+        new = list(spaced.difference(self.spaced))
+        for low in range(0, len(new), PIECES_AT_ONCE):
+            part = new[low : low + PIECES_AT_ONCE]
+            [ids] = self.encode_once([" " + " ".join(part)])
+            edges = (ids.itemsize * np.append(np.flatnonzero(self.opens[ids]), len(ids))).tolist()
+            data = ids.tobytes()
+            self.spaced.update(zip(part, (data[start:end] for start, end in zip(edges, edges[1:]))))
+
+    def encode_all(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text."""
+        cuts = [self.cut(text) for text in texts]
+        self.learn(set().union(*(plain for plain, _ in cuts)), set().union(*(spaced for _, spaced in cuts)))
+        plain_ids, spaced_ids = self.plain.__getitem__, self.spaced.__getitem__
+        return [b"".join([*map(plain_ids, plain), *map(spaced_ids, spaced)]) for plain, spaced in cuts]
 
 
 @lru_cache(maxsize=2)
@@ -104,10 +142,11 @@ def write_token_files(docs: DataFrame, tokenizer_json: str, folder: str, end_id:
         ):
             for batch in batches:
                 lengths = []
-                for text in batch.column("text"):
-                    ids = encoder.encode(text.as_py() or "") + end
-                    ids_file.write(ids)
-                    lengths.append(len(ids) // len(end))
+                for low in range(0, batch.num_rows, TEXTS_AT_ONCE):
+                    texts = [text or "" for text in batch.column("text")[low : low + TEXTS_AT_ONCE].to_pylist()]
+                    for ids in encoder.encode_all(texts):
+                        ids_file.write(ids + end)
+                        lengths.append(len(ids) // len(end) + 1)
                 starts = place + np.concatenate([[0], np.cumsum(lengths, dtype="<i8")]).astype("<i8")
                 starts_file.write(starts[:-1].tobytes())
                 docs_file.write(batch.column("doc_id").fill_null(NO_ID).to_numpy().astype("<i8").tobytes())

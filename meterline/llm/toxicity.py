@@ -1,14 +1,17 @@
-"""Severity of toxic language by cumulative-link ordinal regression on words.
+"""Severity of toxic language by cumulative-link ordinal regression on words and their stems.
 
-The grades 0, 1, 2, ... share one weight per word; ordered thresholds cut the
+A feature is a word, or a beginning that several words of the text have in common:
+inflected words are rare one by one, but their stem is not.  The grades 0, 1, 2, ...
+share one weight per feature; ordered thresholds cut the
 weighted sum into grades: P(grade > k) = sigmoid(sum - threshold k).  The model
 is fitted on a bounded sample of graded documents with an L1 penalty, which
-leaves weights only on words that tell grades apart.
+leaves weights only on features that tell grades apart.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from zlib import crc32
@@ -20,11 +23,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 WORD = re.compile(r"[^\W\d_]+")
+STEM_LETTERS = (4, 5, 6, 7)
+SHARED_BY = (2, 3, 5, 8)
 
 
-def word_hashes(text: str | None) -> list[int]:
-    """32-bit hashes of the distinct words of a text, in lower case."""
-    return [crc32(word.encode()) for word in set(WORD.findall((text or "").lower()))]
+def feature_hashes(text: str | None) -> list[int]:
+    """32-bit hashes of the features of a text, in lower case.
+
+    These are its distinct words and, for each stem, how many of them begin with
+    it: at least 2, 3, 5 and 8.
+    """
+    words = set(WORD.findall((text or "").lower()))
+    features = [crc32(word.encode()) for word in words]
+    for length in STEM_LETTERS:
+        stems = Counter([word[:length] for word in words if len(word) >= length])
+        for stem, count in stems.items():
+            if count > 1:
+                features += [crc32(f"{stem}-{least}".encode()) for least in SHARED_BY if count >= least]
+    return features
 
 
 def sigmoid(x: np.ndarray) -> np.ndarray:
@@ -35,14 +51,14 @@ def sigmoid(x: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class SeverityModel:
-    """Word weights by hash and ascending thresholds, one fewer than there are grades."""
+    """Weights of features by hash and ascending thresholds, one fewer than there are grades."""
 
     weights: dict[int, float]
     thresholds: np.ndarray
 
     def above(self, text: str | None) -> np.ndarray:
         """For each threshold, the probability that the text's grade lies above it."""
-        total = sum(self.weights.get(word, 0.0) for word in word_hashes(text))
+        total = sum(self.weights.get(word, 0.0) for word in feature_hashes(text))
         return sigmoid(total - self.thresholds)
 
 
@@ -63,7 +79,7 @@ def sample_graded(docs: DataFrame, grades: DataFrame, max_rows: int) -> DataFram
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            words = [np.array(word_hashes(text), "<u4").tobytes() for text in batch.column("text").to_pylist()]
+            words = [np.array(feature_hashes(text), "<u4").tobytes() for text in batch.column("text").to_pylist()]
             yield pa.record_batch({"grade": batch.column("grade"), "words": pa.array(words, pa.binary())})
 
     return texts.select("grade", "text").mapInArrow(hashed, "grade int, words binary")
@@ -105,7 +121,7 @@ def fit_severity(
     grades: DataFrame,
     max_rows: int = 12_000,
     min_documents: int = 5,
-    penalty: float = 0.6,
+    penalty: float = 0.3,
     steps: int = 300,
 ) -> SeverityModel:
     """Fit a :class:`SeverityModel` to ``grades`` (``doc_id``, ``grade`` from 0 up).

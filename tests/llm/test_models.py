@@ -36,6 +36,22 @@ def test_severity_grades_follow_the_words(spark):
     assert all(sum(a) / len(a) < sum(b) / len(b) for a, b in zip(means, means[1:]))
 
 
+def test_severity_of_inflected_words(spark):
+    """An invented stem that toxic texts hold with many endings, each of them rare."""
+    rng = random.Random(6)
+    endings = [a + b + c for a in "aeiou" for b in "nrst" for c in "aeiou"]
+    rows = []
+    for at in range(1200):
+        toxic = at % 4 == 0
+        words = sentence(rng, rng.randint(20, 80)).split() + ["vilest" + end for end in rng.sample(endings, 6 if toxic else at % 2)]
+        rows.append((at, " ".join(rng.sample(words, len(words))), int(toxic)))
+    docs = spark.createDataFrame([row[:2] for row in rows], "doc_id long, text string")
+    grades = spark.createDataFrame([(at, toxic) for at, _, toxic in rows if at % 3], "doc_id long, grade int")
+    toxic = {r.doc_id: r.toxic for r in score_severity(docs, fit_severity(docs, grades)).collect()}
+    held_out = [(at, grade) for at, _, grade in rows if at % 3 == 0]
+    assert sum(toxic[at] == grade for at, grade in held_out) > 0.97 * len(held_out)
+
+
 def test_severity_without_labels_or_texts(spark):
     docs = spark.createDataFrame(documents(), SCHEMA)
     none = spark.createDataFrame([(None, 1), (1, None), (2, 0)], "doc_id long, grade int")
