@@ -20,7 +20,7 @@ from meterline.operators import attribution, egress, periods as periods_op, usag
 from meterline.operators import checks_sql as _sql
 from meterline.operators.storage import bucket_objects, latest_snapshot_time, snapshot_times
 from meterline.operators.storage import read_object_inventory as dedupe_inventory
-from meterline.plans import audits, billing, cycle, ledger, reports, storage
+from meterline.plans import audits, billing, cycle, evidence, ledger, reports, statement, storage
 from meterline.plans.billing import BillingRules
 from meterline.session import fresh_dir, use_utc
 from meterline.settings import (
@@ -349,10 +349,16 @@ def _events(t: Tables, rules: BillingRules = BillingRules(), period: timedelta |
                                          t.settings, rules)
 
 
-def _stored_records(t: Tables) -> DataFrame:
+def _stored_records(t: Tables, more: tuple[str, ...] = ()) -> DataFrame:
     """The billed days' log records, parsed once and stored beside the lines that are none."""
     lines = billing.lines_for(t.log_lines, t.periods())
-    return logs_src.store_log_lines(lines, fresh_dir(t.spark, "parsed-lines"), billing.METERED_LOG_COLUMNS)[0]
+    return logs_src.store_log_lines(lines, fresh_dir(t.spark, "parsed-lines"), [*more, *billing.METERED_LOG_COLUMNS])[0]
+
+
+def billing_evidence(spark: SparkSession, folder: str, settings: MeteringSettings = SETTINGS) -> DataFrame:
+    """The log records behind each billing event of :func:`access_billing_events`."""
+    t = Tables(spark, folder, settings)
+    return evidence.billing_evidence(_stored_records(t, tuple(logs_src.LINE_KEY)), t.workspaces(), _classifier(t), t.periods())
 
 
 def _events_from(records: DataFrame, t: Tables, rules: BillingRules = BillingRules()) -> DataFrame:
@@ -499,6 +505,13 @@ def storage_sample_series(spark: SparkSession, folder: str, settings: MeteringSe
     return _written_samples(t, snapshot_times(t.object_inventory)).drop("sample_date")
 
 
+def monthly_statement(spark: SparkSession, folder: str, settings: MeteringSettings = SETTINGS) -> DataFrame:
+    """What each workspace used in the billed month: written events by SKU, and storage in GiB-hours."""
+    t = Tables(spark, folder, settings)
+    samples = storage.storage_sample_series(t.object_inventory, t.workspaces(), t.settings.bucket)
+    return statement.monthly_statement(t.billing_ledger, samples, t.settings.since)
+
+
 def storage_growth(spark: SparkSession, folder: str, settings: MeteringSettings = SETTINGS) -> DataFrame:
     """Stored bytes per workspace and snapshot, with the change since the previous one."""
     t = Tables(spark, folder, settings)

@@ -43,6 +43,12 @@ def metering_cycle(lines: DataFrame, pages: DataFrame, ip_ranges: DataFrame, inv
     events = access_billing_events(lines, workspaces, ip_ranges, periods, settings)
     snapshot = latest_snapshot_time(inventory)
     samples = storage_samples(inventory, workspaces, settings.bucket, snapshot=snapshot)
+    return write_outputs(events, samples, periods, snapshot, billing_sink, sample_sink)
+
+
+def write_outputs(events: DataFrame, samples: DataFrame, periods: Periods, snapshot: datetime | None, billing_sink: str,
+                  sample_sink: str) -> DataFrame:
+    """Write a run's events and samples to their sinks; returns both, read back, as one record-tagged frame."""
     billed = write_billing_events(events, billing_sink, periods.start_days())
     sampled = write_storage_samples(samples, sample_sink, [snapshot.date()] if snapshot else [])
     starts = [s.isoformat() for s in periods.starts()]

@@ -20,12 +20,16 @@ from meterline.sources.sinks import read_sink
 LEDGER_COLUMNS = BILLING_EVENT_COLUMNS + ["written_at"]
 
 
+# Copies of one uuid in the order they were written; ties are settled by what they say.
+WRITTEN_ORDER = ("written_at", "quantity", "workspace", "sku", "event_start")
+
+
 def first_copies(ledger: DataFrame) -> DataFrame:
-    """One row per uuid: the earliest written copy, the smallest quantity on a tie.
+    """One row per uuid: the earliest written copy; on a tie the smallest quantity, workspace, SKU and start, in turn.
 
     The grouped ``min_by`` combines copies before the shuffle, which gets one row per uuid and task.
     """
-    best = F.min_by(F.struct(*LEDGER_COLUMNS), F.struct("written_at", "quantity"))
+    best = F.min_by(F.struct(*LEDGER_COLUMNS), F.struct(*WRITTEN_ORDER))
     return ledger.groupBy("uuid").agg(best.alias("r")).select(*[F.col(f"r.{c}").alias(c) for c in LEDGER_COLUMNS])
 
 
@@ -102,11 +106,9 @@ def replay_conflicts(ledger: DataFrame) -> DataFrame:
 
     Workspace, SKU and start come from the first written copy.
     """
-    order = F.struct("written_at", "quantity")
-    return ledger.groupBy("uuid").agg(
-        F.min_by("workspace", order).alias("workspace"), F.min_by("sku", order).alias("sku"),
-        F.min_by("event_start", order).alias("event_start"), F.count("*").alias("n_copies"),
-        F.count_distinct("quantity").alias("__n_quantities"),
-        F.min_by("quantity", order).alias("first_quantity"),
-        F.max_by("quantity", order).alias("last_quantity"),
-    ).where(F.col("__n_quantities") >= 2).drop("__n_quantities")
+    copies = ledger.groupBy("uuid").agg(
+        F.min(F.struct(*WRITTEN_ORDER)).alias("first"), F.max(F.struct("written_at", "quantity")).alias("last"), F.count("*").alias("n_copies"),
+        F.min("quantity").alias("low"), F.max("quantity").alias("high"))
+    return copies.where("low != high").select(
+        "uuid", "first.workspace", "first.sku", "first.event_start", "n_copies",
+        F.col("first.quantity").alias("first_quantity"), F.col("last.quantity").alias("last_quantity"))

@@ -31,6 +31,13 @@ LOG_LINE_SCHEMA = T.StructType([
     T.StructField("line", T.StringType()),
 ])
 
+INVENTORY_SCHEMA = T.StructType([
+    T.StructField("snapshot_time", T.TimestampType()),
+    T.StructField("bucket", T.StringType()),
+    T.StructField("key", T.StringType()),
+    T.StructField("size", T.LongType()),
+])
+
 BILLING_EVENT_COLUMNS = ["uuid", "event_start", "event_end", "sku", "user", "workspace", "quantity"]
 BILLING_EVENT_SCHEMA = T.StructType([
     T.StructField("uuid", T.StringType()),

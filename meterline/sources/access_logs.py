@@ -172,10 +172,13 @@ def register_log_table(spark: SparkSession, lines: DataFrame, table: str, path:
     replaced = spark.catalog.tableExists(table)
     if replaced and spark.catalog.getTable(table).tableType != "EXTERNAL":
         raise ValueError(f"{table} owns its files and is not replaced")
-    parse_access_logs(lines).hint("rebalance", "log_date").write.partitionBy("log_date").parquet(path)
+    records = parse_access_logs(lines)
+    records.hint("rebalance", "log_date").write.partitionBy("log_date").parquet(path)
     if replaced:
         spark.sql(f"DROP TABLE {table}")
-    spark.catalog.createTable(table, path, "parquet")
+    columns = ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in records.schema)
+    # Named columns, because a table without records has no files to take them from.
+    spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet PARTITIONED BY (log_date) LOCATION {{path}}", path=path)
     spark.catalog.recoverPartitions(table)
     return spark.table(table)
 

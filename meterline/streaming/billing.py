@@ -18,7 +18,7 @@ from dataclasses import dataclass
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
 from meterline.operators.egress import classifier_for
 from meterline.operators.events import format_billing_events
@@ -31,8 +31,10 @@ from meterline.settings import MeteringSettings
 from meterline.sources.access_logs import parse_access_logs
 from meterline.sources.sinks import BILLING_SINK_SCHEMA, read_sink, write_billing_events
 from meterline.streaming.landing import read_landing_stream
+from meterline.streaming.usage_windows import SUMS_SCHEMA
 
 
+PARTIALS_SCHEMA = StructType(SUMS_SCHEMA.fields + [StructField("newest_delivery", TimestampType())])
 CLOSED_SCHEMA = StructType([StructField("event_start", StringType())])
 
 
@@ -75,7 +77,10 @@ class StreamingBilling:
         """Emit every closed period whose events are not yet marked as written in full."""
         partials = self._partials()
         if partials is None:
-            return
+            if not final:
+                return
+            # Nothing was delivered, but idle workspaces are owed their zero events.
+            partials = self.spark.createDataFrame([], PARTIALS_SCHEMA)
         newest = newest_time(partials, "newest_delivery")
         marks = f"{self.paths.partials}-closed"
         billed = {row["event_start"] for row in read_sink(self.spark, marks, CLOSED_SCHEMA).collect()}

@@ -13,7 +13,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meterline.sources.access_logs import PARSED_COLUMNS, parse_access_logs, rejected_log_lines
+from meterline.sources.access_logs import INGESTED_SCHEMA, PARSED_COLUMNS, parse_access_logs, rejected_log_lines
+from meterline.sources.sinks import read_sink
 from meterline.streaming.landing import read_landing_stream
 
 
@@ -39,4 +40,4 @@ def run_ingest(spark: SparkSession, landing: str, paths: IngestPaths, max_files_
 
 def read_ingested(spark: SparkSession, paths: IngestPaths) -> DataFrame:
     """The log table as committed by the stream."""
-    return spark.read.parquet(paths.table).select(*PARSED_COLUMNS)
+    return read_sink(spark, paths.table, INGESTED_SCHEMA).select(*PARSED_COLUMNS)

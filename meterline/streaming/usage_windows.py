@@ -12,21 +12,31 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from meterline.operators.attribution import credit_requests
 from meterline.operators.egress import classifier_for
 from meterline.operators.usage import PERIOD_KEY, usage_totals
 from meterline.operators.workspaces import name_lengths
 from meterline.plans.billing import usage_from_totals
+from meterline.settings import GRID_ORIGIN
 from meterline.sources.access_logs import parse_access_logs
+from meterline.sources.sinks import read_sink
 from meterline.streaming.landing import read_landing_stream
 
+SUMS_SCHEMA = (
+    StructType().add("workspace", "string").add("interval_start", "timestamp").add("interval_end", "timestamp")
+    .add("via_key", "boolean").add("remoteip", "string").add("calls", "long").add("bytes", "long"))
+
 
 def run_usage_windows(spark: SparkSession, landing: str, workspaces: DataFrame, out: str, checkpoint: str,
                       period: timedelta = timedelta(days=1), max_files_per_trigger: int = 1) -> None:
     """Meter every file now in ``landing``, adding its sums under ``out``, then stop."""
     lengths = name_lengths(workspaces)
-    window = F.window("request_ts", f"{int(period.total_seconds())} seconds")
+    seconds = int(period.total_seconds())
+    # Windows lie on the billing grid, not on one that starts in 1970.
+    grid_offset = int(GRID_ORIGIN.timestamp()) % seconds
+    window = F.window("request_ts", f"{seconds} seconds", startTime=f"{grid_offset} seconds")
 
     def store_sums(lines: DataFrame, batch_id: int) -> None:
         logs = parse_access_logs(lines).where(F.col("request_ts").isNotNull()).select(
@@ -42,7 +52,7 @@ def run_usage_windows(spark: SparkSession, landing: str, workspaces: DataFrame,
 
 def read_usage_windows(spark: SparkSession, out: str, ip_ranges: DataFrame, home_region: str) -> DataFrame:
     """Calls and GiB per (workspace, window, sku) over all batches stored so far."""
-    totals = spark.read.parquet(out).groupBy(*PERIOD_KEY, "via_key", "remoteip").agg(
+    totals = read_sink(spark, out, SUMS_SCHEMA).groupBy(*PERIOD_KEY, "via_key", "remoteip").agg(
         F.sum("calls").alias("calls"), F.sum("bytes").alias("bytes"))
     usage = usage_from_totals(totals, classifier_for(ip_ranges, home_region)).usage
     return usage.select("workspace", F.col("interval_start").alias("window_start"),

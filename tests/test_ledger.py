@@ -40,6 +40,16 @@ def test_first_copy_and_conflicts(spark):
     assert conflicts == {"a": (2, 5.0, 7.0), "b": (2, 2.0, 3.0)}
 
 
+def test_tied_copies_are_ordered_by_what_they_say(spark):
+    at, day = datetime(2025, 2, 2), "2025-02-01T00:00:00+00:00"
+    tied = [_row("a", day, "S2", "x", 1.0, at), _row("a", day, "S1", "x", 1.0, at), _row("a", day, "S0", "y", 1.0, at),
+            _row("a", day, "S0", "x", 3.0, at), _row("a", "2025-01-01T00:00:00+00:00", "S1", "x", 1.0, at)]
+    for rows in (tied, tied[::-1]):
+        [got] = replay_conflicts(_ledger(spark, rows).coalesce(1)).collect()
+        assert tuple(got) == ("a", "x", "S1", "2025-01-01T00:00:00+00:00", 5, 1.0, 3.0)
+        assert [(r.sku, r.event_start[:7]) for r in first_copies(_ledger(spark, rows)).collect()] == [("S1", "2025-01")]
+
+
 def test_pending_merge_and_restate(spark):
     ws = spark.createDataFrame([("x",), ("y",)], "workspace string")
     periods = Periods(T0, timedelta(days=1), 3)
