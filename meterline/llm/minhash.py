@@ -163,16 +163,16 @@ def pair_across_groups(
 ) -> DataFrame:
     """Pairs of sets that share a list and enough tokens but are not linked yet.
 
-    ``compared`` has what each set ``a`` shares with its hub ``b`` (``both``) and
-    ``groups`` the ``component`` of linked sets.  Two sets with one hub have in
-    common at most what both share with it, and of the rest what both share with
-    any other set.
+    ``compared`` has how much each set ``a`` shares with its hub ``b`` (``both``)
+    and what it has beside it (``extra``); ``groups`` has the ``component`` of
+    linked sets.  Two sets with one hub have in common what their extras share, and
+    at most what both share with the hub.
     """
     similarity = min_percent / 100
     sizes = groups.groupBy(F.col("component").alias("sized")).agg(F.count(F.lit(1)).alias("members"))
     groups = groups.join(sizes, F.col("component") == F.col("sized")).select(F.col("node").alias("known"), "component", "members")
     # Similar sets lie in the same band of sizes or in neighbouring ones.
-    hubs = compared.select(F.col("a").alias("near_hub"), F.col("b").alias("hub"), "both")
+    hubs = compared.select(F.col("a").alias("near_hub"), F.col("b").alias("hub"), "both", "extra")
     grouped = posted.join(groups, F.col("node") == F.col("known"), "left").join(hubs, F.col("node") == F.col("near_hub"), "left")
     members = grouped.select(
         "token",
@@ -181,7 +181,8 @@ def pair_across_groups(
         "n_shingles",
         F.col("alike").cast("long").alias("alike"),
         "hub",
-        F.coalesce("both", F.lit(0)).alias("both"),
+        "both",
+        "extra",
         F.floor(F.log("n_shingles") / -log(similarity)).alias("band"),
         F.coalesce("component", "node").alias("component"),
         F.coalesce("members", F.lit(1)).alias("members"),
@@ -203,8 +204,9 @@ def pair_across_groups(
         F.col("alike").alias("ours"),
         F.col("hub").alias("our_hub"),
         F.col("both").alias("our_both"),
+        F.col("extra").alias("our_extra"),
     )
-    apart = F.least("our_both", "both") + F.least(F.col("ours") - F.col("our_both"), F.col("alike") - F.col("both"))
+    apart = F.least("our_both", "both") + F.size(F.array_intersect("our_extra", "extra"))
     most = F.when(F.col("our_hub") == F.col("hub"), apart).otherwise(F.least("ours", "alike"))
     # Tokens are in one order everywhere, so a pair meets first in the list of its rarest common token.
     common = F.array_intersect("own", "shared")
@@ -213,6 +215,9 @@ def pair_across_groups(
         & (F.col("near") == F.col("band"))
         & (F.col("left") != F.col("component"))
         & ((F.col("component") == F.col("largest")) | (F.col("a") < F.col("node")))
+        & ~F.col("our_hub").eqNullSafe(F.col("node"))
+        & ~F.col("hub").eqNullSafe(F.col("a"))
+        & (100 * F.least("ours", "alike") >= min_percent * F.greatest("n", "n_shingles"))
         & (100 * most >= min_percent * (F.col("n") + F.col("n_shingles") - most))
         & (F.size(common) >= matches)
         & (common[0] == F.col("token"))
@@ -221,12 +226,16 @@ def pair_across_groups(
 
 
 def compare(pairs: DataFrame, shingles: DataFrame) -> DataFrame:
-    """Add to pairs of sets how many shingles they have in common (``both``) and together (``either``)."""
+    """Add to pairs of sets how many shingles they have in common (``both``) and together (``either``).
+
+    ``extra`` has those of ``a`` that ``b`` lacks.
+    """
     left = shingles.select(F.col("node").alias("a"), F.col("shingles").alias("ours"))
     right = shingles.select(F.col("node").alias("b"), F.col("shingles").alias("theirs"))
     both = F.size(F.array_intersect("ours", "theirs"))
-    counted = pairs.join(left, "a").join(right, "b").select("a", "b", both.alias("both"), (F.size("ours") + F.size("theirs")).alias("sum"))
-    return counted.select("a", "b", "both", (F.col("sum") - F.col("both")).alias("either"))
+    extra = F.array_except("ours", "theirs").alias("extra")
+    counted = pairs.join(left, "a").join(right, "b").select("a", "b", both.alias("both"), F.size("theirs").alias("rest"), extra)
+    return counted.select("a", "b", "both", (F.col("rest") + F.size("extra")).alias("either"), "extra")
 
 
 def similar_documents(docs: DataFrame, words_per_shingle: int = 3, min_percent: int = 85) -> DataFrame:
