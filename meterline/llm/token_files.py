@@ -28,12 +28,14 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from meterline.llm.bpe import REMEMBERED, SPACE_RUN, SPLIT, byte_characters
+from meterline.llm.bpe import SPACE_RUN, SPLIT, byte_characters
 
 # How a missing doc_id is written.
 NO_ID = -(2**63)
 TEXTS_AT_ONCE = 1000
 PIECES_AT_ONCE = 100_000
+# Encoded pieces that a worker remembers, some 150 bytes each.
+PIECES_KEPT = 1_000_000
 
 
 def mounted_path(folder: str) -> str:
@@ -87,7 +89,7 @@ class LibraryEncoder:
         space, so each begins where a token does that starts with one.
         """
         for known in (self.plain, self.spaced):
-            if len(known) > REMEMBERED:
+            if len(known) > PIECES_KEPT:
                 known.clear()
         new = list(plain.difference(self.plain))
         self.plain.update(zip(new, (ids.tobytes() for ids in self.encode_once(new))))
