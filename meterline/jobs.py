@@ -18,16 +18,17 @@ from meterline.functions import timefmt, units
 from meterline.functions.timefmt import iso_utc
 from meterline.operators import attribution, egress, periods as periods_op, usage, workspaces as ws_op
 from meterline.operators import checks_sql as _sql
+from meterline.operators import storage as storage_op
 from meterline.operators.storage import bucket_objects, latest_snapshot_time, snapshot_times
 from meterline.operators.storage import read_object_inventory as dedupe_inventory
-from meterline.plans import audits, billing, cycle, evidence, ledger, reports, statement, storage
+from meterline.plans import audits, billing, cycle, evidence, ledger, reports, revisions, statement, storage
 from meterline.plans.billing import BillingRules
 from meterline.session import fresh_dir, use_utc
 from meterline.settings import (
     SKU_API_CALLS, SKU_TRANSFER_INTERNET, SKU_TRANSFER_INTERREGION, SKU_TRANSFER_REGION, MeteringSettings,
 )
 from meterline.sources import access_logs as logs_src
-from meterline.sources import sinks
+from meterline.sources import outbox, sinks
 from meterline.sources.tables import read_table
 
 SETTINGS = MeteringSettings()
@@ -342,6 +343,26 @@ def unattributed_requests(spark: SparkSession, folder: str, settings: MeteringSe
     return audits.unattributed_requests(t.access_logs, t.workspaces())
 
 
+def strict_unattributed_requests(spark: SparkSession, folder: str, settings: MeteringSettings = SETTINGS) -> DataFrame:
+    """Per folder day, requests that the strict rules credit to no workspace, and their bytes."""
+    t = Tables(spark, folder, settings)
+    return audits.unattributed_requests(t.access_logs, t.workspaces(strict=True), strict=True)
+
+
+def usage_revisions(spark: SparkSession, folder: str, settings: MeteringSettings = SETTINGS) -> DataFrame:
+    """Daily totals built up folder by folder: what each night added, and which metered days it revised."""
+    t = Tables(spark, folder, settings)
+    path, by_day = fresh_dir(spark, "usage-revisions"), fresh_dir(spark, "lines-by-day")
+    # Filed by folder once, so that each night reads its own lines only.
+    t.log_lines.withColumn("log_date", F.try_to_date("log_day", "yyyy/MM/dd")).write.partitionBy("log_date").parquet(by_day)
+    filed = sinks.read_sink(spark, by_day, logs_src.FILED_LINE_SCHEMA)
+    workspaces = cycle.cycle_workspaces(t.access_point_pages, t.settings)
+    for day in sorted(row[0] for row in filed.select("log_date").distinct().collect() if row[0]):
+        lines = filed.where(F.col("log_date") == F.lit(day))
+        revisions.add_log_folder(lines, day, workspaces, t.ip_ranges, t.settings.home_region, path)
+    return revisions.read_revisions(spark, path)
+
+
 # Billing from raw lines
 
 def _events(t: Tables, rules: BillingRules = BillingRules(), period: timedelta | None = None) -> DataFrame:
@@ -400,6 +421,18 @@ def write_billing_events(spark: SparkSession, folder: str, settings: MeteringSet
     return sinks.write_billing_events(_events(t), fresh_dir(spark, "billing-events"), t.periods().start_days())
 
 
+def publish_usage_messages(spark: SparkSession, folder: str, settings: MeteringSettings = SETTINGS) -> DataFrame:
+    """Events the ledger does not hold and the latest storage samples, as messages in an outbox."""
+    t = Tables(spark, folder, settings)
+    unsent = _events_from(_stored_records(t), t).join(t.billing_ledger.select("uuid"), "uuid", "left_anti")
+    newest = latest_snapshot_time(t.object_inventory)
+    samples = storage.storage_samples(t.object_inventory, t.workspaces(), t.settings.bucket, snapshot=newest)
+    path = fresh_dir(spark, "outbox")
+    outbox.publish(outbox.event_messages(unsent), path, outbox.EVENT_TOPIC, t.periods().start_days())
+    outbox.publish(outbox.sample_messages(samples), path, outbox.SAMPLE_TOPIC, [newest.date()] if newest else [])
+    return outbox.read_outbox(spark, path)
+
+
 def billing_mode_differences(spark: SparkSession, folder: str, settings: MeteringSettings = SETTINGS) -> DataFrame:
     """Events whose quantity differs between the default and the strict rules."""
     t = Tables(spark, folder, settings)
@@ -512,6 +545,11 @@ def monthly_statement(spark: SparkSession, folder: str, settings: MeteringSettin
     return statement.monthly_statement(t.billing_ledger, samples, t.settings.since)
 
 
+def inventory_changes(spark: SparkSession, folder: str, settings: MeteringSettings = SETTINGS) -> DataFrame:
+    """Objects that each inventory snapshot added, changed or removed against the one before."""
+    return storage_op.inventory_changes(Tables(spark, folder, settings).object_inventory)
+
+
 def storage_growth(spark: SparkSession, folder: str, settings: MeteringSettings = SETTINGS) -> DataFrame:
     """Stored bytes per workspace and snapshot, with the change since the previous one."""
     t = Tables(spark, folder, settings)
@@ -699,6 +737,23 @@ UNATTRIBUTED_REQUESTS_SQL = _W + (
     "AND instr(substr(l.request_uri, instr(l.request_uri, 'prefix=' || w.workspace) + length('prefix=' || w.workspace)), "
     "'/') > 0)) GROUP BY l.log_date")
 
+STRICT_UNATTRIBUTED_REQUESTS_SQL = _W_STRICT + (
+    "SELECT l.log_date, CAST(count(*) AS BIGINT) AS n_rows, CAST(coalesce(sum(l.bytessent), 0) AS BIGINT) AS bytes "
+    "FROM access_logs l WHERE l.requestid IS NOT NULL AND NOT EXISTS (SELECT 1 FROM workspaces w "
+    "WHERE starts_with(l.key, w.workspace || '/') OR contains(l.request_uri, 'prefix=' || w.workspace || '/') "
+    "OR regexp_matches(l.request_uri, 'prefix=' || regexp_escape(w.workspace) || '%2[Ff].*/')) GROUP BY l.log_date")
+
+# Credited lines by folder and request day, summed per SKU, with running totals over the folders.
+USAGE_REVISIONS_SQL = _sql.events_sql_prefix(periods_cte=_sql.DAY_WINDOWS_CTE, placed_cte=_sql.TIME_ONLY_PLACED_CTE) + (
+    ", changes AS (SELECT log_date, workspace, CAST(interval_start AS DATE) AS usage_date, 'AWS-S3-API-CALLS' AS sku, "
+    "count(*) AS added FROM placed GROUP BY ALL "
+    "UNION ALL SELECT p.log_date, p.workspace, CAST(p.interval_start AS DATE), "
+    "'AWS-S3-DATA-TRANSFER-OUT-' || c.egress_class, coalesce(sum(p.bytessent), 0) FROM placed p "
+    "JOIN classes c ON c.remoteip = p.remoteip WHERE p.rule = 'key' AND c.egress_class IS NOT NULL GROUP BY ALL) "
+    "SELECT log_date, workspace, usage_date, sku, CAST(added AS BIGINT) AS added, "
+    "CAST(sum(added) OVER seen AS BIGINT) AS total, row_number() OVER seen > 1 AS revised "
+    "FROM changes WINDOW seen AS (PARTITION BY workspace, usage_date, sku ORDER BY log_date)")
+
 LATE_DELIVERY_SHARE_SQL = _sql.with_ctes(
     _sql.PERIODS_CTE, _sql.PARSED_LINES_CTE,
     "counts AS (SELECT p.interval_start, count(*) AS n, "

@@ -35,18 +35,17 @@ def uri_candidates(uri: Column, lengths: list[int], strict: bool = False) -> Col
     """Distinct names that follow ``prefix=`` in a request URI.
 
     A name qualifies when a ``/`` occurs anywhere after it (so the ``/`` of
-    ``HTTP/1.1`` counts).  ``strict`` instead wants the name followed directly
-    by ``/`` or ``%2F`` (any hex case).
+    ``HTTP/1.1`` counts).  ``strict`` also wants the name followed directly by
+    ``/`` or ``%2F`` (any hex case).
     """
     tails = F.regexp_extract_all(uri, F.lit("(?s)prefix=(?=(.*))"), 1)
 
     def names(tail: Column) -> Column:
         def fits(n: Column) -> Column:
             after = F.substring(tail, n + 1, 1 << 30)
+            follows = F.instr(after, "/") > 0
             if strict:
-                follows = (F.substring(after, 1, 1) == "/") | (F.upper(F.substring(after, 1, 3)) == "%2F")
-            else:
-                follows = F.instr(after, "/") > 0
+                follows &= (F.substring(after, 1, 1) == "/") | (F.upper(F.substring(after, 1, 3)) == "%2F")
             return (F.length(tail) > n) & (F.instr(F.substring(tail, F.lit(1), n), "/") == 0) & follows
 
         return F.transform(F.filter(_lengths(lengths), fits), lambda n: F.substring(tail, F.lit(1), n))

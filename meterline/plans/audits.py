@@ -67,13 +67,13 @@ def repeated_log_records(lines: DataFrame) -> DataFrame:
         F.count("*").alias("copies"), F.count_distinct("file_name").alias("files")).where(F.col("copies") > 1)
 
 
-def unattributed_requests(logs: DataFrame, workspaces: DataFrame) -> DataFrame:
+def unattributed_requests(logs: DataFrame, workspaces: DataFrame, strict: bool = False) -> DataFrame:
     """Per folder day, rows credited to no workspace by either rule, and their bytes.
 
     Rows of a workspace's key drop out first.  Of the rest, only requests that
     list a name are told apart by URI; all others of a day are one group.
     """
-    names = uri_candidates(F.col("request_uri"), name_lengths(workspaces))
+    names = uri_candidates(F.col("request_uri"), name_lengths(workspaces), strict)
     lookup = workspace_lookup(workspaces)
     rest = logs.where(F.col("requestid").isNotNull()).join(
         lookup, key_candidate(F.col("key")) == lookup["workspace"], "left_anti")

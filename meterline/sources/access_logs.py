@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from meterline.functions.timefmt import request_time
-from meterline.schemas import ACCESS_LOG_COLUMNS, ACCESS_LOG_FIELDS, ACCESS_LOG_SCHEMA, LONG_COLUMNS
+from meterline.schemas import ACCESS_LOG_COLUMNS, ACCESS_LOG_FIELDS, ACCESS_LOG_SCHEMA, LOG_LINE_SCHEMA, LONG_COLUMNS
 from meterline.session import newest_time
 from meterline.settings import utc
 from meterline.sources.sinks import read_sink
@@ -44,6 +44,9 @@ LINE_KEY = ["file_name", "line_no"]
 PARSED_COLUMNS = LINE_KEY + ACCESS_LOG_COLUMNS + ["log_date", "request_ts"]
 REJECT_COLUMNS = LINE_KEY + ["log_day", "line"]
 
+# Raw lines filed by the date of their day folder.
+FILED_LINE_SCHEMA = T.StructType([*LOG_LINE_SCHEMA.fields, T.StructField("log_date", T.DateType())])
+
 # The ingested log table: records by day and batch, and the finished batches.
 INGESTED_SCHEMA = T.StructType(
     [T.StructField("file_name", T.StringType()), T.StructField("line_no", T.IntegerType())]

@@ -29,9 +29,9 @@ def read_sink(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
         raise
 
 
-def _append_new(rows: DataFrame, path: str, schema: StructType, partition: str,
-                days: list[date] | None) -> DataFrame:
-    """Append rows whose uuid the sink lacks.
+def append_new(rows: DataFrame, path: str, schema: StructType, partition: str, days: list[date] | None,
+               key: str = "uuid") -> DataFrame:
+    """Append rows whose ``key`` the sink lacks.
 
     A uuid fixes its event or sample time, hence its day, so only the day
     partitions being written (``days``, found from the rows if not given) are
@@ -41,7 +41,7 @@ def _append_new(rows: DataFrame, path: str, schema: StructType, partition: str,
     if days is None:
         days = [r[0] for r in rows.select(partition).distinct().collect()]
     existing = read_sink(spark, path, schema).where(F.col(partition).isin(*days))
-    fresh = rows.dropDuplicates(["uuid"]).join(existing.select("uuid"), "uuid", "left_anti")
+    fresh = rows.dropDuplicates([key]).join(existing.select(key), key, "left_anti")
     fresh.select(*schema.fieldNames()).write.mode("append").partitionBy(partition).parquet(path)
     return read_sink(spark, path, schema)
 
@@ -50,11 +50,11 @@ def write_billing_events(events: DataFrame, path: str, days: list[date] | None =
     """Append new billing events to the sink at ``path``, partitioned by the UTC day of
     ``event_start``; returns the sink's content."""
     dated = events.withColumn("event_date", F.to_date(F.to_timestamp(F.col("event_start"))))
-    return _append_new(dated, path, BILLING_SINK_SCHEMA, "event_date", days)
+    return append_new(dated, path, BILLING_SINK_SCHEMA, "event_date", days)
 
 
 def write_storage_samples(samples: DataFrame, path: str, days: list[date] | None = None) -> DataFrame:
     """Append new storage samples to their own sink, partitioned by the UTC day of
     ``sample_time``; returns the sink's content."""
     dated = samples.withColumn("sample_date", F.to_date(F.to_timestamp(F.col("sample_time"))))
-    return _append_new(dated, path, SAMPLE_SINK_SCHEMA, "sample_date", days)
+    return append_new(dated, path, SAMPLE_SINK_SCHEMA, "sample_date", days)

@@ -4,7 +4,7 @@ import pytest
 
 from compare import assert_same_bag, duck, rows_of
 from meterline import jobs
-from meterline.operators import attribution, egress, periods, usage, workspaces
+from meterline.operators import attribution, egress, periods, storage as storage_operators, usage, workspaces
 from meterline.plans import storage
 
 CASES = {
@@ -74,6 +74,9 @@ CASES = {
     "restate_periods": jobs.RESTATE_PERIODS_SQL,
     "catch_up_backfill": jobs.CATCH_UP_BACKFILL_SQL,
     "metering_cycle": jobs.METERING_CYCLE_SQL,
+    "strict_unattributed_requests": jobs.STRICT_UNATTRIBUTED_REQUESTS_SQL,
+    "inventory_changes": storage_operators.INVENTORY_CHANGES_SQL,
+    "usage_revisions": jobs.USAGE_REVISIONS_SQL,
 }
 
 
