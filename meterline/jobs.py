@@ -352,14 +352,8 @@ def strict_unattributed_requests(spark: SparkSession, folder: str, settings: Met
 def usage_revisions(spark: SparkSession, folder: str, settings: MeteringSettings = SETTINGS) -> DataFrame:
     """Daily totals built up folder by folder: what each night added, and which metered days it revised."""
     t = Tables(spark, folder, settings)
-    path, by_day = fresh_dir(spark, "usage-revisions"), fresh_dir(spark, "lines-by-day")
-    # Filed by folder once, so that each night reads its own lines only.
-    t.log_lines.withColumn("log_date", F.try_to_date("log_day", "yyyy/MM/dd")).write.partitionBy("log_date").parquet(by_day)
-    filed = sinks.read_sink(spark, by_day, logs_src.FILED_LINE_SCHEMA)
-    workspaces = cycle.cycle_workspaces(t.access_point_pages, t.settings)
-    for day in sorted(row[0] for row in filed.select("log_date").distinct().collect() if row[0]):
-        lines = filed.where(F.col("log_date") == F.lit(day))
-        revisions.add_log_folder(lines, day, workspaces, t.ip_ranges, t.settings.home_region, path)
+    path = fresh_dir(spark, "usage-revisions")
+    revisions.add_new_folders(t.log_lines, t.workspaces(), t.ip_ranges, t.settings.home_region, path)
     return revisions.read_revisions(spark, path)
 
 

@@ -39,8 +39,9 @@ def write_attempt(spark: SparkSession, path: str, task: str, at: datetime, make_
     attempt = uuid.uuid4().hex
 
     def record(error: str | None) -> None:
-        outcome = spark.createDataFrame([(attempt, task, utc(at), error)], OUTCOME_SCHEMA)
-        outcome.coalesce(1).write.mode("append").parquet(f"{path}/outcomes")
+        values = zip(OUTCOME_SCHEMA, (attempt, task, utc(at), error))
+        outcome = spark.range(1, numPartitions=1).select(*[F.lit(v).cast(f.dataType).alias(f.name) for f, v in values])
+        outcome.write.mode("append").parquet(f"{path}/outcomes")
 
     try:
         make_rows().write.parquet(f"{path}/rows/attempt={attempt}")
