@@ -78,9 +78,8 @@ def _metered_logs(t: Tables, strict: bool = False, folder_rule: bool = True) ->
     return attribution.credit_requests(placed, w, ws_op.name_lengths(w), strict)
 
 
-def _totals(t: Tables, grid: bool) -> DataFrame:
-    g = periods_op.billing_grid(t.workspaces(), t.periods(), t.settings.bucket) if grid else None
-    return usage.usage_totals(_metered_logs(t), g)
+def _totals(t: Tables) -> DataFrame:
+    return usage.usage_totals(_metered_logs(t))
 
 
 def _classifier(t: Tables) -> egress.EgressClassifier:
@@ -257,8 +256,8 @@ def api_call_counts_strict(spark: SparkSession, folder: str, settings: MeteringS
 def zero_fill_usage(spark: SparkSession, folder: str, settings: MeteringSettings = SETTINGS) -> DataFrame:
     """Calls for every workspace and day, zero where there were none."""
     t = Tables(spark, folder, settings)
-    grid = periods_op.billing_grid(t.workspaces(), t.periods(), t.settings.bucket)
-    return usage.zero_fill_usage(usage.count_calls(_metered_logs(t)), grid)
+    calls = usage.count_calls(_metered_logs(t))
+    return usage.zero_fill_usage(calls, t.workspaces(), t.periods(), t.settings.bucket)
 
 
 def weekly_api_call_counts(spark: SparkSession, folder: str, settings: MeteringSettings = SETTINGS) -> DataFrame:
@@ -268,25 +267,25 @@ def weekly_api_call_counts(spark: SparkSession, folder: str, settings: MeteringS
     weeks = t.periods(timedelta(days=7))
     placed = periods_op.assign_periods(t.logs(), weeks)
     metered = attribution.credit_requests(placed, w, ws_op.name_lengths(w))
-    return usage.zero_fill_usage(usage.count_calls(metered), periods_op.billing_grid(w, weeks, t.settings.bucket))
+    return usage.zero_fill_usage(usage.count_calls(metered), w, weeks, t.settings.bucket)
 
 
 def transfer_by_ip(spark: SparkSession, folder: str, settings: MeteringSettings = SETTINGS) -> DataFrame:
     """Bytes per workspace, day and remote address for key-credited requests."""
-    return usage.transfer_by_ip(_totals(Tables(spark, folder, settings), grid=False))
+    return usage.transfer_by_ip(_totals(Tables(spark, folder, settings)))
 
 
 def billable_transfers(spark: SparkSession, folder: str, settings: MeteringSettings = SETTINGS) -> DataFrame:
     """Per-address transfer that can be billed, with its egress class."""
     t = Tables(spark, folder, settings)
-    rows = usage.billable_transfers(usage.transfer_by_ip(_totals(t, grid=False)), _classifier(t))
+    rows = usage.billable_transfers(usage.transfer_by_ip(_totals(t)), _classifier(t))
     return rows.select("workspace", "interval_start", "remoteip", "bytes", "egress_class")
 
 
 def transfer_by_sku(spark: SparkSession, folder: str, settings: MeteringSettings = SETTINGS) -> DataFrame:
     """Transfer per workspace, day and egress class as its SKU, in GiB."""
     t = Tables(spark, folder, settings)
-    rows = usage.transfer_by_sku(usage.billable_transfers(usage.transfer_by_ip(_totals(t, grid=False)), _classifier(t)))
+    rows = usage.transfer_by_sku(usage.billable_transfers(usage.transfer_by_ip(_totals(t)), _classifier(t)))
     return rows.select("workspace", "interval_start", "sku", "bytes", "quantity")
 
 

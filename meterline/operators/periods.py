@@ -51,6 +51,10 @@ class Periods:
     def start_col(self, k: Column) -> Column:
         return F.timestamp_micros(F.lit(self.first_micros) + k.cast("long") * F.lit(self.length_micros))
 
+    def number_col(self, start: Column) -> Column:
+        """The number of the period that starts at ``start``, as an int."""
+        return ((F.unix_micros(start) - F.lit(self.first_micros)) / F.lit(self.length_micros)).cast("int")
+
     def frame(self, spark: SparkSession) -> DataFrame:
         """The periods as rows ``(interval_start, interval_end)``."""
         k = F.col("id")
@@ -76,21 +80,27 @@ def billing_periods(since: datetime, as_of: datetime, period: timedelta = timede
     return Periods(first, period, count)
 
 
-def billing_grid(workspaces: DataFrame, periods: Periods, bucket: str) -> DataFrame:
+def billing_grid(workspaces: DataFrame, periods: Periods, bucket: str, counted: str | None = None) -> DataFrame:
     """Every workspace paired with every period; empty if either side is.
 
     Built by exploding the period numbers on each workspace row, so no join.
+    ``counted`` names an array column of ``(k, n)``, a count for some period
+    numbers; each pair then has its ``n`` too, zero for the other periods.
     """
     if periods.count == 0:
-        k = F.explode(F.array().cast("array<long>"))
+        numbers = F.array().cast("array<int>")
     else:
-        k = F.explode(F.sequence(F.lit(0), F.lit(periods.count - 1)))
-    expanded = workspaces.select("workspace", k.alias("__k"))
+        numbers = F.sequence(F.lit(0), F.lit(periods.count - 1))
+    known = F.col(counted) if counted else F.array().cast("array<struct<k: int, n: bigint>>")
+    others = F.transform(F.array_except(numbers, known["k"]),
+                         lambda k: F.struct(k.alias("k"), F.lit(0).cast("long").alias("n")))
+    expanded = workspaces.select("workspace", F.inline(F.concat(known, others)).alias("__k", "n"))
     return expanded.select(
         "workspace",
         F.lit(bucket).alias("bucket_name"),
         periods.start_col(F.col("__k")).alias("interval_start"),
         periods.start_col(F.col("__k") + 1).alias("interval_end"),
+        *(["n"] if counted else []),
     )
 
 

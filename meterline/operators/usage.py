@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from meterline.functions.units import bytes_to_gib
 from meterline.operators import checks_sql as _sql
+from meterline.operators.periods import Periods, billing_grid
 from meterline.settings import SKU_API_CALLS, TRANSFER_SKUS
 
 PERIOD_KEY = ["workspace", "interval_start", "interval_end"]
@@ -19,12 +20,11 @@ def call_weight(strict: bool):
     return F.col("by_key").cast("long") + F.col("by_uri").cast("long")
 
 
-def usage_totals(metered: DataFrame, grid: DataFrame | None, strict: bool = False) -> DataFrame:
+def usage_totals(metered: DataFrame, strict: bool = False) -> DataFrame:
     """Calls and key-rule bytes per workspace, period and remote address, in one aggregation.
 
     ``metered`` holds credited rows already placed in periods.  Key-rule rows
-    group by their ``remoteip`` (``via_key``); other rows only add calls.  The
-    grid rows add zero calls, so every billed pair is present without a join.
+    group by their ``remoteip`` (``via_key``); other rows only add calls.
     Partial aggregation runs before the shuffle, so a hot workspace or address
     costs one row per task, not one per request.
     """
@@ -35,16 +35,12 @@ def usage_totals(metered: DataFrame, grid: DataFrame | None, strict: bool = Fals
         call_weight(strict).alias("calls"),
         F.when(F.col("by_key"), F.coalesce(F.col("bytessent"), F.lit(0))).alias("bytes"),
     )
-    if grid is not None:
-        rows = rows.unionByName(grid.select(
-            *PERIOD_KEY, F.lit(False).alias("via_key"), F.lit(None).cast("string").alias("remoteip"),
-            F.lit(0).cast("long").alias("calls"), F.lit(None).cast("long").alias("bytes")))
     return rows.groupBy(*PERIOD_KEY, "via_key", "remoteip").agg(
         F.sum("calls").alias("calls"), F.sum("bytes").alias("bytes"))
 
 
 def api_call_counts(totals: DataFrame) -> DataFrame:
-    """Calls per workspace and period (zero where the grid had no requests)."""
+    """Calls per workspace and period, for pairs with requests."""
     return totals.groupBy(*PERIOD_KEY).agg(F.sum("calls").cast("long").alias("total_api_calls"))
 
 
@@ -83,11 +79,18 @@ def usage_by_sku(calls: DataFrame, transfer: DataFrame) -> DataFrame:
     return call_rows.unionByName(transfer.select(*PERIOD_KEY, "sku", "quantity"))
 
 
-def zero_fill_usage(calls: DataFrame, grid: DataFrame) -> DataFrame:
-    """Calls for every grid row, zero where there were none (a union and an aggregate, no join)."""
-    zeros = grid.select(*PERIOD_KEY, F.lit(0).cast("long").alias("total_api_calls"))
-    return calls.select(*PERIOD_KEY, "total_api_calls").unionByName(zeros).groupBy(*PERIOD_KEY).agg(
-        F.sum("total_api_calls").cast("long").alias("total_api_calls"))
+def zero_fill_usage(calls: DataFrame, workspaces: DataFrame, periods: Periods, bucket: str) -> DataFrame:
+    """Calls for every row of the billing grid, zero where there were none.
+
+    ``calls`` has one row per workspace and period with calls.  They are
+    gathered by workspace before the periods are laid out, so no shuffle or
+    aggregate has to hold the grid, which is much larger than either side.
+    """
+    count = F.struct(periods.number_col(F.col("interval_start")).alias("k"), F.col("total_api_calls").alias("n"))
+    rows = calls.select("workspace", count.alias("counted")).unionByName(
+        workspaces.select("workspace", F.lit(None).cast("struct<k: int, n: bigint>").alias("counted")))
+    gathered = rows.groupBy("workspace").agg(F.collect_list("counted").alias("counted"))
+    return billing_grid(gathered, periods, bucket, "counted").select(*PERIOD_KEY, F.col("n").alias("total_api_calls"))
 
 
 def count_calls(metered: DataFrame, strict: bool = False) -> DataFrame:

@@ -3,13 +3,14 @@
 The plan is one scan of the logs for all workspaces and periods:
 
     logs -> day folders -> periods by arithmetic -> credit (candidate equi-join)
-         -> one aggregate per (workspace, period, address), with the grid's zeros
-         -> calls per pair | transfer: classify addresses, sum per class
+         -> one aggregate per (workspace, period, address)
+         -> calls per pair, with the grid's zeros | transfer: classify addresses, sum per class
          -> billing events
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import timedelta
 
@@ -19,9 +20,10 @@ from pyspark.sql import functions as F
 from meterline.operators.attribution import credit_requests
 from meterline.operators.egress import EgressClassifier, classifier_for
 from meterline.operators.events import format_billing_events
-from meterline.operators.periods import Periods, assign_periods, billing_grid
+from meterline.operators.periods import Periods, assign_periods
 from meterline.operators.usage import (
     api_call_counts, billable_transfers, transfer_by_ip, transfer_by_sku, usage_by_sku, usage_totals,
+    zero_fill_usage,
 )
 from meterline.operators.workspaces import name_lengths
 from meterline.session import shared_dir
@@ -71,9 +73,10 @@ class Usage:
     usage: DataFrame
 
 
-def usage_from_totals(totals: DataFrame, classifier: EgressClassifier) -> Usage:
-    """Calls and transfer per SKU from per-address totals that already hold the grid's zeros."""
-    calls = api_call_counts(totals)
+def usage_from_totals(totals: DataFrame, classifier: EgressClassifier,
+                      fill: Callable[[DataFrame], DataFrame] = lambda calls: calls) -> Usage:
+    """Calls and transfer per SKU from per-address totals; ``fill`` may add pairs without calls."""
+    calls = fill(api_call_counts(totals))
     transfer = transfer_by_sku(billable_transfers(transfer_by_ip(totals), classifier))
     return Usage(totals, calls, transfer, usage_by_sku(calls, transfer))
 
@@ -81,12 +84,12 @@ def usage_from_totals(totals: DataFrame, classifier: EgressClassifier) -> Usage:
 def usage_from_logs(logs: DataFrame, workspaces: DataFrame, ip_ranges: DataFrame, periods: Periods,
                     settings: MeteringSettings, rules: BillingRules = BillingRules()) -> Usage:
     metered = metered_requests(logs, workspaces, periods, rules)
-    grid = billing_grid(workspaces, periods, settings.bucket)
     # The aggregate feeds both the call and the transfer branch; checkpoint it
     # so the logs are scanned once and a lost executor does not rescan them.
     shared_dir(logs.sparkSession)
-    totals = usage_totals(metered, grid, strict=rules.strict).checkpoint()
-    return usage_from_totals(totals, classifier_for(ip_ranges, settings.home_region))
+    totals = usage_totals(metered, strict=rules.strict).checkpoint()
+    return usage_from_totals(totals, classifier_for(ip_ranges, settings.home_region),
+                             lambda calls: zero_fill_usage(calls, workspaces, periods, settings.bucket))
 
 
 def billing_events_from_logs(logs: DataFrame, workspaces: DataFrame, ip_ranges: DataFrame, periods: Periods,

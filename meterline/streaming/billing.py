@@ -22,8 +22,8 @@ from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
 from meterline.operators.egress import classifier_for
 from meterline.operators.events import format_billing_events
-from meterline.operators.periods import Periods, billing_grid
-from meterline.operators.usage import PERIOD_KEY, usage_totals
+from meterline.operators.periods import Periods
+from meterline.operators.usage import PERIOD_KEY, usage_totals, zero_fill_usage
 from meterline.operators.workspaces import name_lengths
 from meterline.plans.billing import BillingRules, metered_requests, usage_from_totals
 from meterline.session import newest_time
@@ -64,7 +64,7 @@ class StreamingBilling:
     def _store_batch(self, lines: DataFrame, batch_id: int) -> None:
         logs = parse_access_logs(lines, keep=("delivered_at",))
         metered = metered_requests(logs, self.workspaces, self.periods, self.rules, self.lengths)
-        totals = usage_totals(metered, None).withColumn(
+        totals = usage_totals(metered).withColumn(
             "newest_delivery", F.lit(None).cast("timestamp"))
         # One extra row per batch carries its newest delivery time: how far the
         # stream has got, which decides the periods that have closed.
@@ -96,12 +96,14 @@ class StreamingBilling:
         span = Periods(self.periods.start(first), self.periods.length, last - first + 1)
         wanted = [self.periods.start(k) for k in due]
         rows = partials.where(F.col("workspace").isNotNull() & F.col("interval_start").isin(*wanted))
-        grid = billing_grid(self.workspaces, span, self.settings.bucket).where(F.col("interval_start").isin(*wanted))
-        zeros = grid.select(*PERIOD_KEY, F.lit(False).alias("via_key"), F.lit(None).cast("string").alias("remoteip"),
-                            F.lit(0).cast("long").alias("calls"), F.lit(None).cast("long").alias("bytes"))
-        totals = rows.select(*PERIOD_KEY, "via_key", "remoteip", "calls", "bytes").unionByName(zeros).groupBy(
-            *PERIOD_KEY, "via_key", "remoteip").agg(F.sum("calls").alias("calls"), F.sum("bytes").alias("bytes"))
-        events = format_billing_events(usage_from_totals(totals, self.classifier).usage)
+        totals = rows.groupBy(*PERIOD_KEY, "via_key", "remoteip").agg(
+            F.sum("calls").alias("calls"), F.sum("bytes").alias("bytes"))
+
+        def fill(calls: DataFrame) -> DataFrame:
+            filled = zero_fill_usage(calls, self.workspaces, span, self.settings.bucket)
+            return filled.where(F.col("interval_start").isin(*wanted))
+
+        events = format_billing_events(usage_from_totals(totals, self.classifier, fill).usage)
         write_billing_events(events, self.paths.sink, span.start_days())
         # Marked only now: a write that stopped halfway is completed by the next run.
         done = [(start.isoformat(),) for start in wanted]

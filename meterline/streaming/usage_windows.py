@@ -42,7 +42,7 @@ def run_usage_windows(spark: SparkSession, landing: str, workspaces: DataFrame,
         logs = parse_access_logs(lines).where(F.col("request_ts").isNotNull()).select(
             "key", "request_uri", "remoteip", "bytessent",
             window.start.alias("interval_start"), window.end.alias("interval_end"))
-        sums = usage_totals(credit_requests(logs, workspaces, lengths), None)
+        sums = usage_totals(credit_requests(logs, workspaces, lengths))
         sums.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
 
     query = (read_landing_stream(spark, landing, max_files_per_trigger).writeStream.foreachBatch(store_sums)
