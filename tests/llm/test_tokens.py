@@ -9,7 +9,7 @@ from corpus import SCHEMA, documents
 
 from meterline.llm.bpe import BytePairCodec, encode_and_decode
 from meterline.llm.queries import tokenizer_json
-from meterline.llm.token_files import read_token_files, write_token_files
+from meterline.llm.token_files import LibraryEncoder, read_token_files, write_token_files
 from meterline.session import fresh_dir
 
 CHARACTERS = [*"ab 'sStrelL\n\t\u00a0\u3000\x1c\x85 é中1٣!?%_-\r\x0b\x00😀", "<|endoftext|>", "  ", " \n", "'ve"]
@@ -58,6 +58,27 @@ def test_token_files_hold_the_corpus_in_order(spark, library):
             assert crc32(r.token_ids) == crc32(ids.tobytes())
 
 
+class CountedLookups(dict):
+    """A dictionary that counts how often a value is taken from it."""
+
+    taken = 0
+
+    def __getitem__(self, key):
+        self.taken += 1
+        return super().__getitem__(key)
+
+
+def test_repeated_words_are_looked_up_once(library):
+    encoder = LibraryEncoder(tokenizer_json())
+    encoder.spaced = CountedLookups()
+    texts = ["one two two two", "", " two", "\ntwo one", "two  one ", "<|endoftext|> two", "\u00e9 two,\ntwo one"] * 20
+    got = encoder.encode_all(texts)
+    assert [np.frombuffer(ids, encoder.dtype).tolist() for ids in got] == [
+        library.encode(text, add_special_tokens=False).ids for text in texts]
+    assert encoder.spaced.taken == len(encoder.spaced) == 3
+    assert encoder.encode_all([]) == [] and encoder.encode_all(["a  b"]) == [encoder.encode_once(["a  b"])[0].tobytes()]
+
+
 def test_token_files_of_an_empty_table_and_a_remote_folder(spark):
     folder = fresh_dir(spark, "tokens")
     write_token_files(spark.createDataFrame([], SCHEMA), tokenizer_json(), folder)
